@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.workspace import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -53,10 +55,12 @@ def with_row_index(
     """Add the 1-based position of every row in the total order ``order``.
 
     Rows equal in every ordering column get distinct, adjacent positions in an
-    arbitrary order. The cost is one range shuffle plus a tiny aggregate.
+    arbitrary order. The cost is one range shuffle plus a tiny aggregate; the
+    numbered rows are checkpointed once, so every later reader (and every
+    retried task) sees the same positions.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = _ranged(df, order_cols, num_partitions)
+    ranged = cut_lineage(_ranged(df, order_cols, num_partitions))
     offsets = _earlier_partitions(ranged, {"rows": F.count(F.lit(1))})
     return (
         ranged.join(F.broadcast(offsets), "_cw_part", "left")

@@ -95,7 +95,7 @@ def replicate_samples(
         if int(t) < 1:
             raise ValueError("replication counts must be positive")
         times = F.when(F.col(action_col) == F.lit(code), F.lit(int(t))).otherwise(times)
-    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), times)).cast("int"))
+    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn("copy", F.col("copy").cast("int"))
 
 
 def add_bias(samples: DataFrame, features_col: str = "features") -> DataFrame:

@@ -158,6 +158,30 @@ def training_round(sharded: DataFrame, model: DataFrame, params: FtrlParams) ->
     return cut_lineage(new_model)
 
 
+def fit_sharded(
+    sharded: DataFrame,
+    params: FtrlParams,
+    init_model: DataFrame | None = None,
+    shuffle_seed: int | None = None,
+    rank_col: str = "ord",
+) -> DataFrame:
+    """Train pre-sharded samples (``shard``, ``ord``, ``label``, ``features``) for ``params.passes`` passes.
+
+    Every pass learns each shard in ``ord`` order, or, with ``shuffle_seed``,
+    in a reproducible order drawn from ``(seed, pass, rank_col)``.
+    """
+    model = init_model if init_model is not None else empty_model(sharded.sparkSession)
+    cols = ["shard", "ord", "label", "features"] + ([rank_col] if rank_col not in ("shard", "ord", "label", "features") else [])
+    data = sharded.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for pass_no in range(params.passes):
+            this_pass = data if shuffle_seed is None else shuffle_order(data, shuffle_seed, pass_no, rank_col)
+            model = training_round(this_pass, model, params)
+    finally:
+        data.unpersist()
+    return model
+
+
 def fit(
     samples: DataFrame,
     params: FtrlParams,
@@ -169,24 +193,16 @@ def fit(
     """Train on one batch for ``params.passes`` passes and return the model.
 
     ``samples`` needs ``label`` and ``features`` (bias already added) and
-    either a 1-based ``rank_col`` or an ``order`` to rank by. Shard membership
-    is fixed by the rank; each pass learns in rank order, or in a fresh
-    reproducible order per pass when ``shuffle_seed`` is given. The model
-    holds every feature of ``init_model`` plus every feature ever touched.
+    either a 1-based ``rank_col`` or an ``order`` to rank by. Rank ``r`` goes
+    to shard ``(r - 1) mod k``, so membership is fixed for every pass; each
+    pass learns in rank order, or in a fresh reproducible order per pass when
+    ``shuffle_seed`` is given. The model holds every feature of
+    ``init_model`` plus every feature ever touched.
     """
-    spark = samples.sparkSession
-    model = init_model if init_model is not None else empty_model(spark)
     if order is not None:
         samples = rank_samples(samples, order, "rank")
         rank_col = "rank"
     if rank_col is None or rank_col not in samples.columns:
         raise ValueError("fit needs a rank column or an order to rank the samples by")
     sharded = assign_shards(samples.select(rank_col, "label", "features"), params.num_shards, rank_col)
-    sharded = sharded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for pass_no in range(params.passes):
-            this_pass = sharded if shuffle_seed is None else shuffle_order(sharded, shuffle_seed, pass_no, rank_col)
-            model = training_round(this_pass, model, params)
-    finally:
-        sharded.unpersist()
-    return model
+    return fit_sharded(sharded, params, init_model, shuffle_seed, rank_col)
