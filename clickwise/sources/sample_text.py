@@ -92,28 +92,36 @@ def write_sample_lines(lines: DataFrame, path: str, line_col: str = "line") -> N
     lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
 
 
-def lines_from_folder(spark: SparkSession, folder: str, num_partitions: int | None = None) -> DataFrame:
-    """Read every line of the files of ``folder`` as ``(path, line_no, line)``.
+def number_lines(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """``(path, line_no, line)`` from rows ``(path, _cw_block, _cw_seq, line)`` of a text scan.
 
-    Only the folder's own files are read (hidden files such as ``_SUCCESS``
-    are skipped by Spark, and sub-folders are not descended). ``line_no`` is
-    the 1-based line number within its file, computed without gathering a file
-    into one task.
+    ``_cw_block`` is the split's start offset and ``_cw_seq`` a per-task row
+    counter, so ``(path, _cw_block, _cw_seq)`` is file order. ``line_no`` is
+    the 1-based line number within the file, computed with a range-partitioned
+    index rather than by gathering a file into one task.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "false")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("_cw_block"),
-            F.monotonically_increasing_id().alias("_cw_seq"),
-            F.col("value").alias("line"),
-        )
-    )
     indexed = with_row_index(raw, ["path", "_cw_block", "_cw_seq"], "_cw_global", num_partitions)
     firsts = indexed.groupBy("path").agg(F.min("_cw_global").alias("_cw_first"))
     # One row per file: the driver already holds the file listing, so this is bounded.
-    return (
-        indexed.join(F.broadcast(firsts), "path")
-        .select("path", (F.col("_cw_global") - F.col("_cw_first") + 1).alias("line_no"), "line")
+    return indexed.join(F.broadcast(firsts), "path").select(
+        "path", (F.col("_cw_global") - F.col("_cw_first") + 1).alias("line_no"), "line"
+    )
+
+
+def text_scan_columns(text: DataFrame) -> DataFrame:
+    """The columns ``number_lines`` needs, from a ``text`` source DataFrame (batch or stream)."""
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_cw_block"),
+        F.col("value").alias("line"),
     )
+
+
+def lines_from_folder(spark: SparkSession, folder: str, num_partitions: int | None = None) -> DataFrame:
+    """Read every line of the files of ``folder`` as ``(path, line_no, line)``.
+
+    Only the folder's own files are read (hidden files such as ``_SUCCESS``
+    are skipped by Spark, and sub-folders are not descended).
+    """
+    raw = text_scan_columns(spark.read.option("recursiveFileLookup", "false").text(folder))
+    return number_lines(raw.withColumn("_cw_seq", F.monotonically_increasing_id()), num_partitions)
