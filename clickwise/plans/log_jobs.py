@@ -131,3 +131,35 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(distinct_rows, "date", "left").select(
         "date", "rows", "distinct_rows", "requests", "null_pos", "invalid_item", "invalid_user", "empty_item", "late"
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the jobs above.
+
+# One day of the log, six columns, rows unchanged.
+SCAN_LOG_ROWS_SQL = """
+SELECT request_id, pos, item_feat, user_feat, action_type, date
+FROM impression_log WHERE date = '2026-03-05'
+"""
+
+# Label 1 exactly for the click and purchase codes.
+LABELLED_IMPRESSIONS_SQL = """
+SELECT request_id, pos, action_type,
+       CAST(CASE WHEN action_type IN ('2', '21', '3', '7', '18') THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM impression_log
+"""
+
+# Purchases (3, 7, 18) twice, everything else once.
+REPLICATED_IMPRESSIONS_SQL = """
+SELECT request_id, pos, action_type, CAST(copy AS INTEGER) AS copy
+FROM (SELECT request_id, pos, action_type,
+             unnest(range(1, CASE WHEN action_type IN ('3', '7', '18') THEN 3 ELSE 2 END)) AS copy
+      FROM impression_log)
+"""
+
+# Impressions, clicks and click rate per day and position.
+LABEL_RATES_SQL = """
+SELECT date, pos, count(*) AS impressions,
+       CAST(sum(CASE WHEN action_type IN ('2', '21', '3', '7', '18') THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       sum(CASE WHEN action_type IN ('2', '21', '3', '7', '18') THEN 1 ELSE 0 END) / count(*) AS rate
+FROM impression_log GROUP BY date, pos
+"""

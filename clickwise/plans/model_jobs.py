@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import slot_of
-from clickwise.plans.tables import read_table, saved_model
+from clickwise.plans.tables import SAVED_MODEL_SQL, read_table, saved_model
 from clickwise.sources.model_text import model_with_source, write_model
 from clickwise.workspace import new_run_dir
 
@@ -84,3 +84,43 @@ def top_weights(spark: SparkSession, folder: str, per_slot: int = 10) -> DataFra
     return ranked.select(
         "slot", F.col("rank").cast("int").alias("rank"), F.col("e.feature_id").alias("feature_id"), F.col("e.w").alias("w")
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the jobs above.
+
+# The saved model, one row per id.
+LOAD_SAVED_MODEL_SQL = SAVED_MODEL_SQL
+
+# The saved model with the winning line's origin and the number of lines per id.
+MODEL_TABLE_WITH_SOURCES_SQL = """
+SELECT feature_id, w, z, n, path AS source_path, line_no AS source_line_no, CAST(copies AS INTEGER) AS copies FROM (
+  SELECT CAST(string_split(trim(line), ' ')[1] AS BIGINT) AS feature_id,
+         CAST(string_split(trim(line), ' ')[2] AS DOUBLE) AS w,
+         CAST(string_split(trim(line), ' ')[3] AS DOUBLE) AS z,
+         CAST(string_split(trim(line), ' ')[4] AS DOUBLE) AS n,
+         path, line_no,
+         count(*) OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)) AS copies,
+         row_number() OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)
+                            ORDER BY path DESC, line_no DESC) AS rn
+  FROM model_lines
+) WHERE rn = 1
+"""
+
+# Features with a non-zero weight and their slot.
+SERVING_WEIGHTS_SQL = f"SELECT feature_id, feature_id >> 32 AS slot, w FROM ({SAVED_MODEL_SQL}) WHERE w <> 0"
+
+# Per slot: size, sparsity and weight magnitude.
+SLOT_SUMMARY_SQL = f"""
+SELECT feature_id >> 32 AS slot, count(*) AS n_features, CAST(sum(CASE WHEN w <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_nonzero,
+       sum(abs(w)) AS sum_abs_w, max(abs(w)) AS max_abs_w, avg(n) AS mean_n
+FROM ({SAVED_MODEL_SQL}) GROUP BY feature_id >> 32
+"""
+
+# The ten largest |w| per slot, ties by id.
+TOP_WEIGHTS_SQL = f"""
+SELECT slot, CAST(rank AS INTEGER) AS rank, feature_id, w FROM (
+  SELECT feature_id >> 32 AS slot, feature_id, w,
+         row_number() OVER (PARTITION BY feature_id >> 32 ORDER BY abs(w) DESC, feature_id) AS rank
+  FROM ({SAVED_MODEL_SQL}) WHERE w <> 0
+) WHERE rank <= 10
+"""

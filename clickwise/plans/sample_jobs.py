@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.features import slot_of
 from clickwise.operators.batches import plan_file_batches
 from clickwise.operators.samples import add_bias, denied_slot_list, drop_slots
-from clickwise.plans.tables import denied_slots, read_table, samples_of
+from clickwise.plans.tables import DENIED_SLOTS_SQL, TRAIN_SAMPLES_SQL, denied_slots, read_table, samples_of
 from clickwise.sources.sample_text import parse_sample_lines, read_samples, sample_line, write_sample_lines
 from clickwise.workspace import new_run_dir
 
@@ -188,3 +188,69 @@ def hot_features(spark: SparkSession, folder: str, min_share: float = 0.01) -> D
     ids = samples.select(F.explode(F.array_distinct(F.transform("features", lambda f: f["id"]))).alias("feature_id"))
     counts = ids.groupBy("feature_id").agg(F.count(F.lit(1)).alias("n_samples"))
     return counts.where(F.col("n_samples") >= F.lit(threshold))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the jobs above.
+
+# The denied slots.
+DENIED_SLOT_SET_SQL = DENIED_SLOTS_SQL
+
+# One file per batch, eligible files in path order.
+FILE_BATCHES_SQL = """
+SELECT path, bytes, CAST(row_number() OVER (ORDER BY path) - 1 AS BIGINT) AS batch_id, CAST(0 AS INTEGER) AS file_order
+FROM train_files WHERE NOT is_dir AND bytes > 0
+"""
+
+# Per eligible training file: line, validity, positive and feature-token counts.
+INGEST_REPORT_SQL = f"""
+WITH v AS ({TRAIN_SAMPLES_SQL}),
+     f AS (SELECT path, bytes FROM train_files WHERE NOT is_dir AND bytes > 0),
+     nl AS (SELECT path, count(*) AS n_lines FROM train_lines GROUP BY path),
+     nv AS (SELECT path, count(*) AS n_valid, sum(label) AS n_pos, sum(len(features)) AS n_features
+            FROM v GROUP BY path)
+SELECT f.path, f.bytes,
+       CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(n_valid, 0) AS BIGINT) AS n_valid,
+       CAST(coalesce(n_lines, 0) - coalesce(n_valid, 0) AS BIGINT) AS n_invalid,
+       CAST(coalesce(n_pos, 0) AS BIGINT) AS n_pos,
+       CAST(coalesce(n_features, 0) AS BIGINT) AS n_features
+FROM f LEFT JOIN nl USING (path) LEFT JOIN nv USING (path)
+"""
+
+_TRAIN_OCCURRENCES_SQL = f"""
+SELECT path, line_no, label, f.id AS feature_id, f.id >> 32 AS slot
+FROM (SELECT path, line_no, label, unnest(features) AS f FROM ({TRAIN_SAMPLES_SQL}))
+"""
+
+# Per slot: tokens, distinct ids, samples with the slot, positives among them.
+SLOT_PROFILE_SQL = f"""
+SELECT slot, count(*) AS occurrences, count(DISTINCT feature_id) AS distinct_ids,
+       count(DISTINCT (path, line_no)) AS samples_with,
+       count(DISTINCT CASE WHEN label = 1 THEN (path, line_no) END) AS positives_with
+FROM ({_TRAIN_OCCURRENCES_SQL}) GROUP BY slot
+"""
+
+# Per feature id: samples carrying it, tokens, positives among those samples.
+FEATURE_COUNTS_SQL = f"""
+SELECT feature_id, count(DISTINCT (path, line_no)) AS n_samples, count(*) AS n_occurrences,
+       count(DISTINCT CASE WHEN label = 1 THEN (path, line_no) END) AS n_pos
+FROM ({_TRAIN_OCCURRENCES_SQL}) GROUP BY feature_id
+"""
+
+# What the denylist removes, per denied slot and in total (slot null).
+DENYLIST_EFFECT_SQL = f"""
+WITH s AS ({TRAIN_SAMPLES_SQL}),
+     d AS ({DENIED_SLOTS_SQL}),
+     o AS ({_TRAIN_OCCURRENCES_SQL}),
+     per AS (SELECT d.slot, count(o.slot) AS removed,
+                    count(DISTINCT CASE WHEN o.slot IS NOT NULL THEN (o.path, o.line_no) END) AS samples_hit
+             FROM d LEFT JOIN o ON o.slot = d.slot GROUP BY d.slot),
+     hits AS (SELECT o.path, o.line_no, count(*) AS k FROM o JOIN d ON o.slot = d.slot
+              GROUP BY o.path, o.line_no)
+SELECT slot, CAST(removed AS BIGINT) AS removed, CAST(samples_hit AS BIGINT) AS samples_hit,
+       CAST(NULL AS BIGINT) AS emptied FROM per
+UNION ALL
+SELECT CAST(NULL AS BIGINT), CAST(coalesce(sum(h.k), 0) AS BIGINT), CAST(count(h.k) AS BIGINT),
+       CAST(coalesce(sum(CASE WHEN h.k = len(s.features) AND len(s.features) > 0 THEN 1 ELSE 0 END), 0) AS BIGINT)
+FROM s LEFT JOIN hits h USING (path, line_no)
+"""

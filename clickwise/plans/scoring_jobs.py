@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
 from clickwise.operators.samples import add_bias, build_samples
 from clickwise.operators.scoring import attach_state, predict
-from clickwise.plans.tables import read_table, samples_of, saved_model
+from clickwise.plans.tables import SAVED_MODEL_SQL, TEST_SAMPLES_WITH_BIAS_SQL, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
 from clickwise.sources.sample_text import parse_sample_lines
 from clickwise.workspace import new_run_dir
@@ -120,3 +120,73 @@ def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.join(rejected, "date", "left").select(
         "date", *METRIC_COLUMNS, F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected")
     )
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the jobs above.
+
+# Every feature occurrence of the test samples with its saved state, zeros when unknown.
+TEST_FEATURE_STATE_SQL = f"""
+WITH s AS ({TEST_SAMPLES_WITH_BIAS_SQL}), m AS ({SAVED_MODEL_SQL}),
+     o AS (SELECT path, line_no, unnest(features) AS f,
+                  CAST(unnest(generate_series(0, len(features) - 1)) AS INTEGER) AS idx FROM s)
+SELECT o.path, o.line_no, o.idx, o.f.id AS feature_id, o.f.value AS value,
+       coalesce(m.w, 0.0) AS w, coalesce(m.z, 0.0) AS z, coalesce(m.n, 0.0) AS n
+FROM o LEFT JOIN m ON m.feature_id = o.f.id
+"""
+
+# Margin (added in feature order) and click probability of every valid test sample.
+TEST_SCORES_SQL = f"""
+WITH s AS ({TEST_SAMPLES_WITH_BIAS_SQL}), m AS ({SAVED_MODEL_SQL}),
+     o AS (SELECT path, line_no, label, unnest(features) AS f,
+                  unnest(generate_series(0, len(features) - 1)) AS idx FROM s),
+     t AS (SELECT o.path, o.line_no, o.label, o.idx, coalesce(m.w, 0.0) * o.f.value AS term
+           FROM o LEFT JOIN m ON m.feature_id = o.f.id),
+     g AS (SELECT path, line_no, any_value(label) AS label,
+                  list_reduce(list_prepend(CAST(0.0 AS DOUBLE), list(term ORDER BY idx)), lambda a, b: a + b) AS margin
+           FROM t GROUP BY path, line_no)
+SELECT path, line_no, label, margin, 1.0 / (1.0 + exp(-greatest(-50.0, least(50.0, margin)))) AS p FROM g
+"""
+
+# Negatives and positives per distinct score.
+TEST_SCORE_COUNTS_SQL = f"""
+SELECT p, CAST(sum(1 - label) AS BIGINT) AS neg, CAST(sum(label) AS BIGINT) AS pos
+FROM ({TEST_SCORES_SQL}) GROUP BY p
+"""
+
+# Running totals over scores from high to low.
+TEST_ROC_POINTS_SQL = f"""
+SELECT p, neg, pos,
+       CAST(sum(neg) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cum_neg,
+       CAST(sum(pos) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cum_pos
+FROM ({TEST_SCORE_COUNTS_SQL})
+"""
+
+# AUC, O/E and MAE (corrected and as originally computed) and class totals.
+TEST_METRICS_SQL = f"""
+SELECT sum(neg * (cum_pos - pos + pos / 2.0)) / NULLIF(CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE), 0) AS auc,
+       sum(pos) / NULLIF(sum(p * (neg + pos)), 0) AS oe,
+       sum(abs(p - pos / (neg + pos)) * (neg + pos)) / NULLIF(sum(neg + pos), 0) AS mae,
+       sum(pos) / NULLIF(sum(p), 0) AS oe_compat,
+       sum(abs(p - pos // (neg + pos)) * (neg + pos)) / NULLIF(sum(neg + pos), 0) AS mae_compat,
+       CAST(coalesce(sum(pos), 0) AS BIGINT) AS n_pos,
+       CAST(coalesce(sum(neg), 0) AS BIGINT) AS n_neg
+FROM ({TEST_ROC_POINTS_SQL})
+"""
+
+TEST_AUC_SQL = f"SELECT auc, n_pos, n_neg FROM ({TEST_METRICS_SQL})"
+TEST_OBSERVED_EXPECTED_SQL = f"SELECT oe, oe_compat FROM ({TEST_METRICS_SQL})"
+TEST_MEAN_ABS_ERROR_SQL = f"SELECT mae, mae_compat FROM ({TEST_METRICS_SQL})"
+
+# The three lines of the metrics file.
+TEST_METRICS_FILE_SQL = f"""
+SELECT 1 AS line_no, 'auc' AS name, auc AS value FROM ({TEST_METRICS_SQL})
+UNION ALL SELECT 2, 'oe', oe_compat FROM ({TEST_METRICS_SQL})
+UNION ALL SELECT 3, 'mae', mae_compat FROM ({TEST_METRICS_SQL})
+"""
+
+# The metrics plus the number of invalid test lines.
+EVALUATE_SAVED_MODEL_SQL = f"""
+SELECT m.*, CAST((SELECT count(*) FROM test_lines) - (SELECT count(*) FROM ({TEST_SAMPLES_WITH_BIAS_SQL})) AS BIGINT)
+       AS n_invalid
+FROM ({TEST_METRICS_SQL}) m
+"""

@@ -37,3 +37,53 @@ def saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def denied_slots(spark: SparkSession, folder: str) -> DataFrame:
     return read_denylist(read_table(spark, folder, "slot_denylist"))
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# what the jobs compute. Tests run it beside the Spark jobs and compare.
+
+_SAMPLE_LINE_REGEX = r"[01](?: [+-]?[0-9]+:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)* *"
+
+
+def _valid_samples_sql(table: str, bias: bool) -> str:
+    features = (
+        "list_prepend({'id': 0::BIGINT, 'value': 1.0::DOUBLE}, features)" if bias else "features"
+    )
+    return f"""
+    SELECT path, line_no, label, {features} AS features FROM (
+      SELECT path, line_no, CAST(substr(line, 1, 1) AS INTEGER) AS label, features,
+             coalesce(list_bool_and(list_transform(features, lambda f:
+                 f.id IS NOT NULL AND f.value IS NOT NULL AND isfinite(f.value))), true) AS values_ok
+      FROM (
+        SELECT path, line_no, line,
+               list_transform(string_split(rtrim(line, ' '), ' ')[2:], lambda t: {{
+                   'id': TRY_CAST(split_part(t, ':', 1) AS BIGINT),
+                   'value': TRY_CAST(split_part(t, ':', 2) AS DOUBLE)}}) AS features
+        FROM {table}
+        WHERE regexp_full_match(line, '{_SAMPLE_LINE_REGEX}')
+      )
+    ) WHERE values_ok
+    """
+
+
+# Valid training samples, without and with the bias feature.
+TRAIN_SAMPLES_SQL = _valid_samples_sql("train_lines", bias=False)
+TRAIN_SAMPLES_WITH_BIAS_SQL = _valid_samples_sql("train_lines", bias=True)
+# Valid test samples with the bias feature.
+TEST_SAMPLES_WITH_BIAS_SQL = _valid_samples_sql("test_lines", bias=True)
+
+# The saved model: one row per id, the line last in (path, line_no) order wins.
+SAVED_MODEL_SQL = """
+    SELECT feature_id, w, z, n FROM (
+      SELECT CAST(string_split(trim(line), ' ')[1] AS BIGINT) AS feature_id,
+             CAST(string_split(trim(line), ' ')[2] AS DOUBLE) AS w,
+             CAST(string_split(trim(line), ' ')[3] AS DOUBLE) AS z,
+             CAST(string_split(trim(line), ' ')[4] AS DOUBLE) AS n,
+             row_number() OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)
+                                ORDER BY path DESC, line_no DESC) AS rn
+      FROM model_lines
+    ) WHERE rn = 1
+"""
+
+# The denied slots: one row per distinct trimmed integer line.
+DENIED_SLOTS_SQL = "SELECT DISTINCT CAST(trim(line) AS BIGINT) AS slot FROM slot_denylist"
