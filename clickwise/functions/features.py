@@ -52,16 +52,15 @@ def _to_bigint(s: Column) -> Column:
     return F.coalesce(as_long, integral)
 
 
-def parse_named_features(json_col: Column | str) -> Column:
-    """Parse a JSON feature list into ``array<struct<key, id, value>>``.
-
-    Ids and values may be JSON numbers or numeric strings. Returns null when
-    the text is null or not a JSON array, or when any object lacks a key, an
-    integral id or a numeric value; ``[]`` gives an empty array.
-    """
+def raw_named_features(json_col: Column | str) -> Column:
+    """``from_json`` of a feature list with string fields (step one of parsing)."""
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    raw = F.from_json(c, _RAW_NAMED)
-    typed = F.transform(
+    return F.from_json(c, _RAW_NAMED)
+
+
+def typed_named_features(raw: Column) -> Column:
+    """Cast the string fields of parsed features: ids to ``bigint``, values to ``double`` (step two)."""
+    return F.transform(
         raw,
         lambda f: F.struct(
             f["key"].alias("key"),
@@ -69,11 +68,31 @@ def parse_named_features(json_col: Column | str) -> Column:
             f["value"].try_cast("double").alias("value"),
         ),
     )
+
+
+def complete_named_features(typed: Column) -> Column:
+    """The typed list when every object has a key, an integral id and a numeric value; else null (step three).
+
+    A null or unparsable list is already null here.
+    """
     complete = F.forall(
         typed,
         lambda f: f.isNotNull() & f["key"].isNotNull() & f["id"].isNotNull() & f["value"].isNotNull(),
     )
-    return F.when(c.isNotNull() & raw.isNotNull() & F.coalesce(complete, F.lit(False)), typed)
+    return F.when(F.coalesce(complete, F.lit(False)), typed)
+
+
+def parse_named_features(json_col: Column | str) -> Column:
+    """Parse a JSON feature list into ``array<struct<key, id, value>>``.
+
+    Ids and values may be JSON numbers or numeric strings. Returns null when
+    the text is null or not a JSON array, or when any object lacks a key, an
+    integral id or a numeric value; ``[]`` gives an empty array. Inside one
+    expression the steps may be evaluated more than once (higher-order
+    functions are interpreted); ``operators.samples`` runs them as separate
+    projections instead.
+    """
+    return complete_named_features(typed_named_features(raw_named_features(json_col)))
 
 
 def drop_city_rates(features: Column | str) -> Column:

@@ -17,26 +17,54 @@ from clickwise.functions.features import (
     drop_city_rates,
     drop_key_prefixes,
     ids_and_values,
-    parse_named_features,
+    complete_named_features,
     position_feature_id,
+    raw_named_features,
     slot_of,
+    typed_named_features,
     with_bias,
 )
+from clickwise.operators.selection import rows_where
 from clickwise.schemas import FEATURES
 
 # A denylist is configuration: it is gathered into the plan as a literal set.
 MAX_DENIED_SLOTS = 100_000
+# Distinct positions hashed once and broadcast back, up to this many.
+MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 def parse_log_features(log: DataFrame) -> DataFrame:
-    """Add ``item`` and ``user`` (parsed JSON lists) and ``valid`` to the log rows."""
+    """Add ``item`` and ``user`` (parsed JSON lists) and ``valid`` to the log rows.
+
+    Each parsing step is its own projection, so the JSON is parsed and cast
+    once per row even though the interpreted higher-order functions would
+    otherwise re-evaluate shared inputs.
+    """
     return (
-        log.withColumn("item", parse_named_features("item_feat"))
-        .withColumn("user", parse_named_features("user_feat"))
+        log.withColumn("_cw_item", raw_named_features("item_feat"))
+        .withColumn("_cw_user", raw_named_features("user_feat"))
+        .withColumn("_cw_item", typed_named_features(F.col("_cw_item")))
+        .withColumn("_cw_user", typed_named_features(F.col("_cw_user")))
+        .withColumn("item", complete_named_features(F.col("_cw_item")))
+        .withColumn("user", complete_named_features(F.col("_cw_user")))
+        .drop("_cw_item", "_cw_user")
         .withColumn("valid", F.col("item").isNotNull() & F.col("user").isNotNull())
     )
 
 
+def position_ids(log: DataFrame, pos_col: str = "pos") -> DataFrame | None:
+    """``(pos, _cw_pos_id)`` for every distinct position, or None when there are too many to broadcast.
+
+    Positions are few, so hashing each distinct value once and joining the
+    ids back is far cheaper than hashing every row; the count check bounds
+    what is broadcast.
+    """
+    distinct = log.select(pos_col).distinct()
+    if distinct.limit(MAX_BROADCAST_POSITIONS + 1).count() > MAX_BROADCAST_POSITIONS:
+        return None
+    return distinct.select(F.col(pos_col), position_feature_id(pos_col).alias("_cw_pos_id"))
+
+
 def _reject_reason() -> Column:
     item_bad = F.col("item").isNull()
     user_bad = F.col("user").isNull()
@@ -47,9 +75,8 @@ def _reject_reason() -> Column:
     )
 
 
-def sample_features(item: Column, user: Column, pos_col: str = "pos") -> Column:
-    """Kept item features, then kept user features, then the position feature."""
-    pos_id = position_feature_id(pos_col)
+def sample_features(item: Column, user: Column, pos_id: Column) -> Column:
+    """Kept item features, then kept user features, then the position feature (if ``pos_id`` is not null)."""
     pos_feature = F.when(
         pos_id.isNotNull(),
         F.array(F.struct(pos_id.alias("id"), F.lit(1.0).alias("value"))),
@@ -72,13 +99,21 @@ def build_samples(
     ``reason`` (which list failed) for the other rows.
     """
     parsed = parse_log_features(log)
-    samples = parsed.where(F.col("valid")).select(
+    ids = position_ids(log)
+    valid = rows_where(parsed, "valid", keep=True)
+    if ids is None:
+        valid = valid.withColumn("_cw_pos_id", position_feature_id("pos"))
+    else:
+        ids = ids.withColumnRenamed("pos", "_cw_pos")
+        valid = valid.join(F.broadcast(ids), F.col("pos").eqNullSafe(F.col("_cw_pos")), "left").drop("_cw_pos")
+    samples = valid.select(
         *keep_cols,
         click_label("action_type").alias("label"),
-        sample_features(F.col("item"), F.col("user")).alias("features"),
+        sample_features(F.col("item"), F.col("user"), F.col("_cw_pos_id")).alias("features"),
     )
     reject_cols = [c for c in ("request_id", "pos", "date") if c in log.columns]
-    rejects = parsed.where(~F.col("valid")).select(*reject_cols, _reject_reason().alias("reason"))
+    rejects = parsed.select(*reject_cols, "item", "user", "valid")
+    rejects = rows_where(rejects, "valid", keep=False).select(*reject_cols, _reject_reason().alias("reason"))
     return samples, rejects
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.features import click_label, drop_city_rates, drop_key_prefixes, position_feature_id
 from clickwise.operators.samples import build_samples, parse_log_features, replicate_samples
+from clickwise.operators.selection import rows_where
 from clickwise.plans.tables import DEFAULT_DATE, read_table
 from clickwise.sources.impression_log import scan_log
 from clickwise.sources.sample_text import sample_line, write_sample_lines
@@ -35,14 +36,16 @@ def parsed_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_features_without_city_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Item features of valid rows with the city click and conversion rates removed."""
-    parsed = parse_log_features(read_table(spark, folder, "impression_log")).where(F.col("valid"))
-    return parsed.select("request_id", "pos", drop_city_rates("item").alias("item"))
+    parsed = parse_log_features(read_table(spark, folder, "impression_log"))
+    valid = rows_where(parsed.select("request_id", "pos", "item", "valid"), "valid")
+    return valid.select("request_id", "pos", drop_city_rates("item").alias("item"))
 
 
 def user_features_without_interests(spark: SparkSession, folder: str) -> DataFrame:
     """User features of valid rows without price, short- and long-term interest features."""
-    parsed = parse_log_features(read_table(spark, folder, "impression_log")).where(F.col("valid"))
-    return parsed.select("request_id", "pos", drop_key_prefixes("user").alias("user"))
+    parsed = parse_log_features(read_table(spark, folder, "impression_log"))
+    valid = rows_where(parsed.select("request_id", "pos", "user", "valid"), "valid")
+    return valid.select("request_id", "pos", drop_key_prefixes("user").alias("user"))
 
 
 def position_feature_ids(spark: SparkSession, folder: str) -> DataFrame:

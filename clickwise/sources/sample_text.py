@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_row_index
+from clickwise.operators.selection import rows_where
 
 _ID = r"[+-]?[0-9]+"
 _VALUE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -69,8 +70,8 @@ def read_samples(
     """
     parsed = parse_sample_lines(lines, line_col)
     keys = list(key_cols)
-    samples = parsed.where(F.col("valid")).select(*keys, "label", "features")
-    rejects = parsed.where(~F.col("valid")).select(*keys, F.col(line_col).alias("line"))
+    samples = rows_where(parsed.select(*keys, "label", "features", "valid"), "valid")
+    rejects = rows_where(parsed.select(*keys, F.col(line_col).alias("line"), "valid"), "valid", keep=False)
     return samples, rejects
 
 

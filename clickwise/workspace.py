@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,8 +53,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return it.
 
-    The result keeps its physical partitioning, so a model hash-partitioned by
-    feature id stays co-located with the next round's updates.
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (a reliable checkpoint otherwise computes its input a second time to write
+    it). The result keeps its physical partitioning, so a model
+    hash-partitioned by feature id stays co-located with the next round's
+    updates.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
