@@ -15,7 +15,9 @@ Formulas, with ``cnt = neg + pos`` per distinct score ``p``, class totals
     mae        = sum(|p - pos / cnt| * cnt) / (N + P)
     mae_compat = sum(|p - (pos div cnt)| * cnt) / (N + P)
 
-``oe_compat`` and ``mae_compat`` reproduce the original job's arithmetic.
+``oe_compat`` counts each distinct score once and ``mae_compat`` takes the
+positive rate by integer division; both are kept for comparison with
+reports computed that way.
 Divisions by zero give null.
 """
 
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_running_sums
+from clickwise.workspace import cut_lineage
 
 # A per-group table with at most this many groups is broadcast back to the scores.
 MAX_BROADCAST_GROUPS = 100_000
@@ -112,8 +115,10 @@ def approx_auc(scored: DataFrame, bins: int = 2000, p_col: str = "p", label_col:
     Each bin holds about ``1 / bins`` of the samples, and pairs inside one bin
     count one half, so the error is at most about the share of pairs that fall
     in the same bin. Equal scores always share a bin, so ties count as in the
-    exact AUC. Cost: one pass for the quantile sketch, one partial aggregate.
+    exact AUC. The scores are materialised once; then one pass builds the
+    quantile sketch and one partial aggregate counts the bins.
     """
+    scored = cut_lineage(scored.select(F.col(p_col).cast("double").alias(p_col), F.col(label_col)))
     qs = [i / bins for i in range(1, bins)]
     cuts = scored.agg(F.percentile_approx(F.col(p_col), qs, 10 * bins).alias("q")).collect()[0]["q"] or []
     edges = sorted(set(float(x) for x in cuts))

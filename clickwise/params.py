@@ -41,6 +41,6 @@ class FtrlParams:
         return replace(self, **changes)
 
 
-# The settings of the example configuration shipped with the original job:
+# The example configuration:
 # alpha 0.15, beta 1, L1 1, L2 1, bias on, reconcile off, one pass.
 EXAMPLE_PARAMS = FtrlParams(alpha=0.15, beta=1.0, l1=1.0, l2=1.0, fit_bias=True, reconcile=False, passes=1)

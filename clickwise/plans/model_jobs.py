@@ -10,7 +10,7 @@ from clickwise.plans.tables import SAVED_MODEL_SQL, read_table, saved_model
 from clickwise.sources.model_text import model_with_source, write_model
 from clickwise.workspace import new_run_dir
 
-# The original job always wrote its model as this many files.
+# Default number of text files a saved model is written as.
 MODEL_FILES = 100
 
 

@@ -53,7 +53,7 @@ def test_mean_abs_error(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_lines(metrics: DataFrame) -> DataFrame:
-    """The three lines of the metrics file: AUC, then O/E, then MAE, as the original job wrote them."""
+    """The three lines of the metrics file: AUC, then O/E (``oe_compat``), then MAE (``mae_compat``)."""
     return metrics.select(
         F.inline(
             F.array(
@@ -68,7 +68,7 @@ def metrics_lines(metrics: DataFrame) -> DataFrame:
 def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     """Write the metrics as one text file of three lines and return the lines.
 
-    An undefined metric is written as ``NaN``, the way the original job printed it.
+    An undefined metric is written as ``NaN``.
     """
     lines = metrics_lines(metrics)
     text = lines.orderBy("line_no").select(F.coalesce(F.col("value").cast("string"), F.lit("NaN")).alias("value"))
@@ -161,7 +161,7 @@ SELECT p, neg, pos,
 FROM ({TEST_SCORE_COUNTS_SQL})
 """
 
-# AUC, O/E and MAE (corrected and as originally computed) and class totals.
+# AUC, O/E and MAE (both variants of each) and class totals.
 TEST_METRICS_SQL = f"""
 SELECT sum(neg * (cum_pos - pos + pos / 2.0)) / NULLIF(CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE), 0) AS auc,
        sum(pos) / NULLIF(sum(p * (neg + pos)), 0) AS oe,

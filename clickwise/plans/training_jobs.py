@@ -51,6 +51,11 @@ def log_order() -> list:
     ]
 
 
+def with_bias_if(samples: DataFrame, params: FtrlParams) -> DataFrame:
+    """Prepend the bias feature when ``params.fit_bias`` is set."""
+    return add_bias(samples) if params.fit_bias else samples
+
+
 def _ranked_training(spark: SparkSession, folder: str) -> DataFrame:
     samples = samples_of(spark, folder, bias=True)
     return rank_samples(samples, SAMPLE_ORDER)
@@ -233,10 +238,10 @@ def train_and_evaluate(
         "errorifexists"
     ).parquet(rejects_dir)
     plan = plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch)
-    batched = tag_batches(add_bias(drop_slots(samples, denied_slots(spark, folder))), plan)
+    batched = tag_batches(with_bias_if(drop_slots(samples, denied_slots(spark, folder)), params), plan)
     model = fit_batches(batched, params, saved_model(spark, folder), SAMPLE_ORDER)
     write_model(model, model_path or new_run_dir(spark, "final-model"))
-    metrics = evaluate_scored(predict(add_bias(test_samples), model)).cache()
+    metrics = evaluate_scored(predict(with_bias_if(test_samples, params), model)).cache()
     write_metrics(metrics, metrics_path or new_run_dir(spark, "metrics"))
     return metrics.select(*METRIC_COLUMNS)
 
@@ -256,11 +261,11 @@ def daily_train_from_log(
         day, keep_cols=("log_time", "request_id", "pos", "item_feat", "user_feat", "action_type")
     )
     rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "log-rejects"))
-    samples = add_bias(drop_slots(samples, denied_slots(spark, folder)))
+    samples = with_bias_if(drop_slots(samples, denied_slots(spark, folder)), params)
     ranked = rank_samples(samples, log_order())
     model = fit(ranked, params, saved_model(spark, folder), rank_col="rank")
     write_model(model, model_path or new_run_dir(spark, "daily-model"))
-    test = samples_of(spark, folder, "test_lines", bias=True)
+    test = samples_of(spark, folder, "test_lines", bias=params.fit_bias)
     metrics = evaluate_scored(predict(test, model)).cache()
     write_metrics(metrics, metrics_path or new_run_dir(spark, "metrics"))
     return metrics.select(*METRIC_COLUMNS)
@@ -280,5 +285,5 @@ def learn_click_model(
     test_rows = log.where(F.col("date") == F.lit(test_date))
     train, _ = build_samples(train_rows, keep_cols=keep)
     test, _ = build_samples(test_rows, keep_cols=("request_id",))
-    model = fit(rank_samples(add_bias(train), log_order()), params, empty_model(spark), rank_col="rank")
-    return evaluate_scored(predict(add_bias(test), model)).select(*METRIC_COLUMNS)
+    model = fit(rank_samples(with_bias_if(train, params), log_order()), params, empty_model(spark), rank_col="rank")
+    return evaluate_scored(predict(with_bias_if(test, params), model)).select(*METRIC_COLUMNS)

@@ -92,7 +92,7 @@ def write_model(model: DataFrame, path: str, num_files: int | None = None) -> Da
     """Write every feature, ``w = 0`` included, as ``id w z n`` text to a new folder.
 
     Refuses to overwrite an existing folder. ``num_files`` fixes the number of
-    output files (the original job always wrote 100); by default the model's
+    output files (100 is customary); by default the model's
     own partitioning decides. Returns the written ``(feature_id, line)`` rows.
     """
     lines = model_line(model)
