@@ -107,7 +107,7 @@ def shard_kernel(alpha: float, beta: float, l1: float, l2: float):
             return pd.DataFrame({c: pd.Series(dtype="float64") for c in STATE_COLUMNS}).astype(
                 {"shard": "int32", "feature_id": "int64"}
             )
-        shard = int(key[0])
+        shard = int(samples["shard"].iloc[0])
         fids, w, z, n = run_shard(samples, state, alpha, beta, l1, l2)
         return pd.DataFrame(
             {

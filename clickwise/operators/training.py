@@ -98,18 +98,48 @@ def state_slices(sharded: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+# Keys per shard count; Spark's partitioning hash is fixed, so they never change.
+_SHARD_KEYS: dict[int, list[int]] = {}
+
+
+def shard_partition_keys(spark: SparkSession, num_shards: int) -> list[int]:
+    """One integer key per shard such that hash-partitioning the keys into
+    ``num_shards`` partitions puts every shard in its own partition.
+
+    Hashing the shard numbers themselves lets several shards collide in one
+    task (8 shards fill only 5 of 8 partitions), which serialises their
+    learners. The keys are found by hashing a small range of candidates with
+    Spark's own partitioning hash; the result has ``num_shards`` entries.
+    """
+    k = int(num_shards)
+    if k in _SHARD_KEYS:
+        return _SHARD_KEYS[k]
+    candidates = spark.range(0, 64 * k).select(F.col("id").cast("int").alias("key"))
+    parts = candidates.select("key", F.pmod(F.hash("key"), F.lit(k)).alias("part"))
+    firsts = {r["part"]: r["key"] for r in parts.groupBy("part").agg(F.min("key").alias("key")).collect()}
+    keys = list(range(k)) if len(firsts) < k else [int(firsts[s]) for s in range(k)]
+    _SHARD_KEYS[k] = keys
+    return keys
+
+
 def train_shards(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> DataFrame:
     """One sequential pass per shard from the same starting model.
 
-    ``sharded`` needs ``shard``, ``ord``, ``label`` and ``features``. Returns
+    ``sharded`` needs ``shard`` (``0 .. num_shards - 1``), ``ord``, ``label``
+    and ``features``. Samples and state are partitioned into exactly one
+    partition per shard (explicit repartitions, which adaptive execution does
+    not merge), so all learners run in parallel. Returns
     ``(shard, feature_id, w, z, n)`` for every feature each shard touched.
     """
+    k = params.num_shards
+    keys = shard_partition_keys(sharded.sparkSession, k)
+    key_of = F.element_at(F.array(*[F.lit(x) for x in keys]), F.col("shard") + 1)
     kernel = shard_kernel(params.alpha, params.beta, params.l1, params.l2)
-    learner = _learner_input(sharded)
-    state = state_slices(sharded, model)
+    learner = _learner_input(sharded).withColumn("_cw_pkey", key_of).repartition(k, "_cw_pkey")
+    state = state_slices(sharded, model).withColumn("_cw_pkey", key_of).repartition(k, "_cw_pkey")
     return (
-        learner.groupBy("shard")
-        .cogroup(state.groupBy("shard"))
+        learner.groupBy("_cw_pkey")
+        .cogroup(state.groupBy("_cw_pkey"))
         .applyInPandas(kernel, schema=SHARD_STATE_SCHEMA)
     )
 
