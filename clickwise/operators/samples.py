@@ -117,6 +117,39 @@ def build_samples(
     return samples, rejects
 
 
+def build_and_store_samples(
+    log: DataFrame, path: str, keep_cols: Sequence[str] = ("request_id", "pos", "date")
+) -> tuple[DataFrame, DataFrame]:
+    """Build samples and rejects in one pass and store both under ``path``.
+
+    Every row is parsed once and written with a ``valid`` partition column, so
+    the JSON is not parsed a second time for the rejects; the returned
+    ``(samples, rejects)`` read the two partitions back (partition pruning).
+    """
+    parsed = parse_log_features(log)
+    ids = position_ids(log)
+    if ids is None:
+        parsed = parsed.withColumn("_cw_pos_id", position_feature_id("pos"))
+    else:
+        ids = ids.withColumnRenamed("pos", "_cw_pos")
+        parsed = parsed.join(F.broadcast(ids), F.col("pos").eqNullSafe(F.col("_cw_pos")), "left").drop("_cw_pos")
+    reject_cols = [c for c in ("request_id", "pos", "date") if c in log.columns]
+    extra = [c for c in reject_cols if c not in keep_cols]
+    stored = parsed.select(
+        *keep_cols,
+        *extra,
+        click_label("action_type").alias("label"),
+        F.when(F.col("valid"), sample_features(F.col("item"), F.col("user"), F.col("_cw_pos_id"))).alias("features"),
+        F.when(~F.col("valid"), _reject_reason()).alias("reason"),
+        F.col("valid"),
+    )
+    stored.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    back = log.sparkSession.read.schema(stored.schema).parquet(path)
+    samples = back.where(F.col("valid")).select(*keep_cols, "label", "features")
+    rejects = back.where(~F.col("valid")).select(*reject_cols, "reason")
+    return samples, rejects
+
+
 def replicate_samples(
     df: DataFrame, times_by_action: Mapping[str, int] | None = None, action_col: str = "action_type"
 ) -> DataFrame:

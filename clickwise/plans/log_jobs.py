@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import click_label, drop_city_rates, drop_key_prefixes, position_feature_id
-from clickwise.operators.samples import build_samples, parse_log_features, replicate_samples
+from clickwise.operators.samples import build_and_store_samples, parse_log_features, replicate_samples
 from clickwise.operators.selection import rows_where
 from clickwise.plans.tables import DEFAULT_DATE, read_table
 from clickwise.sources.impression_log import scan_log
@@ -70,12 +70,14 @@ def replicated_impressions(spark: SparkSession, folder: str, times_by_action: di
     return replicate_samples(log, times)
 
 
-def samples_from_log(
-    spark: SparkSession, folder: str, rejects_path: str | None = None
-) -> DataFrame:
-    """Samples of every log row with two valid feature lists; the others are written as rejects."""
-    samples, rejects = build_samples(read_table(spark, folder, "impression_log"))
-    rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "log-rejects"))
+def samples_from_log(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Samples of every log row with two valid feature lists.
+
+    Samples and rejected rows (with the list that failed) are stored together
+    under ``output_path``, partitioned by validity, in one pass over the log.
+    """
+    log = read_table(spark, folder, "impression_log")
+    samples, _ = build_and_store_samples(log, output_path or new_run_dir(spark, "log-samples"))
     return samples
 
 
@@ -89,13 +91,13 @@ def daily_sample_lines(
     """The daily sample job: one day of the log becomes sample text files.
 
     Reads only ``date`` (the predicate reaches the scan), writes the sample
-    lines to ``output_path`` and rows with an invalid list to ``rejects_path``,
-    and returns ``(request_id, pos, label, line)``.
+    lines to ``output_path``, keeps the parsed rows with the rejected ones
+    (and their reason) under ``rejects_path``, and returns
+    ``(request_id, pos, label, line)``.
     """
     day = scan_log(read_table(spark, folder, "impression_log"), date)
-    samples, rejects = build_samples(day, keep_cols=("request_id", "pos"))
+    samples, _ = build_and_store_samples(day, rejects_path or new_run_dir(spark, "daily-parsed"), ("request_id", "pos"))
     lines = samples.select("request_id", "pos", "label", sample_line("label", "features").alias("line"))
-    rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "daily-rejects"))
     write_sample_lines(lines, output_path or new_run_dir(spark, "daily-samples"))
     return lines
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
-from clickwise.operators.samples import add_bias, build_samples
+from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples
 from clickwise.operators.scoring import attach_state, predict
 from clickwise.plans.tables import SAVED_MODEL_SQL, TEST_SAMPLES_WITH_BIAS_SQL, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
@@ -113,7 +113,7 @@ def impression_scores(spark: SparkSession, folder: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per log date: the metrics of the saved model on that day's rows, and the rows rejected."""
     log = read_table(spark, folder, "impression_log")
-    samples, rejects = build_samples(log)
+    samples, rejects = build_and_store_samples(log, new_run_dir(spark, "log-samples"))
     scored = predict(add_bias(samples), saved_model(spark, folder))
     metrics = evaluate_scored(scored, ["date"])
     rejected = rejects.groupBy("date").agg(F.count(F.lit(1)).alias("n_rejected"))

@@ -14,7 +14,7 @@ from clickwise.functions.features import slot_of
 from clickwise.operators.batch_training import fit_batches
 from clickwise.operators.batches import plan_file_batches, tag_batches
 from clickwise.operators.metrics import evaluate_scored
-from clickwise.operators.samples import add_bias, build_samples, drop_slots
+from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples, drop_slots
 from clickwise.operators.scoring import predict
 from clickwise.operators.training import (
     assign_shards,
@@ -257,10 +257,11 @@ def daily_train_from_log(
 ) -> DataFrame:
     """Daily refresh: one day's log rows become samples that continue the saved model."""
     day = read_table(spark, folder, "impression_log").where(F.col("date") == F.lit(date))
-    samples, rejects = build_samples(
-        day, keep_cols=("log_time", "request_id", "pos", "item_feat", "user_feat", "action_type")
+    samples, _ = build_and_store_samples(
+        day,
+        rejects_path or new_run_dir(spark, "daily-parsed"),
+        keep_cols=("log_time", "request_id", "pos", "item_feat", "user_feat", "action_type"),
     )
-    rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "log-rejects"))
     samples = with_bias_if(drop_slots(samples, denied_slots(spark, folder)), params)
     ranked = rank_samples(samples, log_order())
     model = fit(ranked, params, saved_model(spark, folder), rank_col="rank")
