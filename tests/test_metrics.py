@@ -115,3 +115,21 @@ def test_row_index_and_running_sums(spark):
     for k in sorted(totals):
         running += totals[k]
         assert got[k] == running
+
+
+def test_hot_id_split_lookup_matches_broadcast(spark):
+    from clickwise.operators.lookup import lookup_state
+
+    rng = random.Random(6)
+    # Made-up occurrences: id 0 in every row, id 1 in a third of them, the rest spread thin.
+    occ_rows = []
+    for i in range(3000):
+        occ_rows.append((i, 0, 1.0))
+        if i % 3 == 0:
+            occ_rows.append((i, 1, 2.0))
+        occ_rows.append((i, rng.randint(2, 400), 0.5))
+    occ = spark.createDataFrame(occ_rows, "sid bigint, feature_id bigint, value double")
+    model = spark.createDataFrame([(i, i / 10.0, 0.0, 0.0) for i in range(0, 300)], MODEL_SCHEMA)
+    small = sorted(tuple(r) for r in lookup_state(occ, model, ("w",), broadcast_rows=10).collect())
+    large = sorted(tuple(r) for r in lookup_state(occ, model, ("w",)).collect())
+    assert small == large and len(small) == len(occ_rows)
