@@ -32,11 +32,12 @@ STATE_COLUMNS = ["shard", "feature_id", "w", "z", "n"]
 def run_shard(samples: pd.DataFrame, state: pd.DataFrame, alpha: float, beta: float, l1: float, l2: float) -> tuple:
     """Learn one shard in ``ord`` order; return ``(feature_ids, w, z, n)`` of the touched features.
 
-    ``samples`` has ``ord``, ``label``, ``ids`` and ``vals`` (arrays);
+    ``samples`` has ``ord``, ``label``, ``ids`` and ``vals`` (arrays), and
+    optionally ``tie``, which orders samples sharing an ``ord``;
     ``state`` has ``feature_id``, ``w``, ``z``, ``n`` (nulls mean a new feature)
     and must cover every id in ``samples``.
     """
-    samples = samples.sort_values("ord", kind="stable")
+    samples = samples.sort_values(["ord", "tie"] if "tie" in samples.columns else ["ord"], kind="stable")
     fids = state["feature_id"].to_numpy(dtype=np.int64)
     order = np.argsort(fids, kind="stable")
     sorted_ids = fids[order]

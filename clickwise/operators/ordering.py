@@ -60,7 +60,10 @@ def with_row_index(
     retried task) sees the same positions.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = cut_lineage(_ranged(df, order_cols, num_partitions))
+    # A per-row tiebreak lets the range partitioner split a run of equal keys
+    # (for example many copies of one row) over several partitions.
+    tagged = df.withColumn("_cw_tie", F.monotonically_increasing_id())
+    ranged = cut_lineage(_ranged(tagged, order_cols + [F.col("_cw_tie")], num_partitions)).drop("_cw_tie")
     offsets = _earlier_partitions(ranged, {"rows": F.count(F.lit(1))})
     return (
         ranged.join(F.broadcast(offsets), "_cw_part", "left")

@@ -75,9 +75,12 @@ def shuffle_order(samples: DataFrame, seed: int, pass_no: int, rank_col: str = "
 
 
 def _learner_input(samples: DataFrame) -> DataFrame:
+    # ``tie`` orders samples that share an ``ord`` by content, so the learning
+    # order never depends on the order rows arrive from the shuffle.
     return samples.select(
         "shard",
         F.col("ord").cast("bigint").alias("ord"),
+        F.xxhash64("label", "features").alias("tie"),
         F.col("label").cast("int").alias("label"),
         F.transform("features", lambda f: f["id"]).alias("ids"),
         F.transform("features", lambda f: f["value"]).alias("vals"),
