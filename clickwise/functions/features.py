@@ -95,20 +95,26 @@ def parse_named_features(json_col: Column | str) -> Column:
     return complete_named_features(typed_named_features(raw_named_features(json_col)))
 
 
-def drop_city_rates(features: Column | str) -> Column:
-    """Drop features whose key starts with ``CITY#`` and ends with ``CTR`` or ``CVR`` (case-sensitive)."""
+def drop_by_prefix_suffix(features: Column | str, prefix: str, suffixes: Iterable[str]) -> Column:
+    """Drop features whose key starts with ``prefix`` and ends with any of ``suffixes`` (case-sensitive)."""
     c = F.col(features) if isinstance(features, str) else features
+    suffixes = list(suffixes)
 
     def keep(f: Column) -> Column:
         key = f["key"]
-        is_rate = key.startswith(CITY_RATE_PREFIX) & (
-            key.endswith(CITY_RATE_SUFFIXES[0]) | key.endswith(CITY_RATE_SUFFIXES[1])
-        )
-        return ~F.coalesce(is_rate, F.lit(False))
+        ends = F.lit(False)
+        for sfx in suffixes:
+            ends = ends | key.endswith(sfx)
+        return ~F.coalesce(key.startswith(prefix) & ends, F.lit(False))
 
     return F.filter(c, keep)
 
 
+def drop_city_rates(features: Column | str) -> Column:
+    """Drop features whose key starts with ``CITY#`` and ends with ``CTR`` or ``CVR`` (case-sensitive)."""
+    return drop_by_prefix_suffix(features, CITY_RATE_PREFIX, CITY_RATE_SUFFIXES)
+
+
 def drop_key_prefixes(features: Column | str, prefixes: Iterable[str] = USER_DROP_PREFIXES) -> Column:
     """Drop features whose key starts with any of ``prefixes`` (case-sensitive)."""
     c = F.col(features) if isinstance(features, str) else features
@@ -123,10 +129,16 @@ def drop_key_prefixes(features: Column | str, prefixes: Iterable[str] = USER_DRO
     return F.filter(c, keep)
 
 
+def hashed_feature_id(col_name: str, prefix: str, seed: int, buckets: int) -> Column:
+    """``unsigned_murmur3_32(prefix + value, seed) mod buckets`` of a string column; null stays null."""
+    quoted = prefix.replace("'", "\\'")
+    h = murmur3_32(f"concat('{quoted}', `{col_name}`)", seed)
+    return F.when(F.col(col_name).isNotNull(), F.pmod(h, F.lit(int(buckets))))
+
+
 def position_feature_id(pos_col: str = "pos") -> Column:
     """Hashed id of the displayed position; null position gives null (no feature)."""
-    h = murmur3_32(f"concat('{POSITION_PREFIX}', {pos_col})", POSITION_SEED)
-    return F.when(F.col(pos_col).isNotNull(), F.pmod(h, F.lit(POSITION_BUCKETS)))
+    return hashed_feature_id(pos_col, POSITION_PREFIX, POSITION_SEED, POSITION_BUCKETS)
 
 
 def click_label(action_col: Column | str = "action_type", positive: Iterable[str] = POSITIVE_ACTIONS) -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_running_sums
+from clickwise.operators.scoring import predict
 from clickwise.workspace import cut_lineage
 
 # A per-group table with at most this many groups is broadcast back to the scores.
@@ -105,8 +106,39 @@ def evaluate_scored(scored: DataFrame, group_cols: Sequence[str] = (), p_col: st
     return metrics_from_points(points, group_cols)
 
 
-def auc_only(metrics: DataFrame) -> DataFrame:
-    return metrics.select("auc", "n_pos", "n_neg")
+def auc(points: DataFrame) -> DataFrame:
+    """Exact AUC (ties count one half) and class totals from ``roc_points``."""
+    return metrics_from_points(points).select("auc", "n_pos", "n_neg")
+
+
+def observed_expected(counts: DataFrame) -> DataFrame:
+    """``oe = P / sum(p * cnt)`` and ``oe_compat = P / sum(p)`` (each distinct score once) from ``score_counts``."""
+    cnt = F.col("neg") + F.col("pos")
+    agg = counts.agg(F.sum("pos").alias("_cw_p"), F.sum(F.col("p") * cnt).alias("_cw_e"), F.sum("p").alias("_cw_once"))
+    return agg.select(
+        F.try_divide(F.col("_cw_p").cast("double"), F.col("_cw_e")).alias("oe"),
+        F.try_divide(F.col("_cw_p").cast("double"), F.col("_cw_once")).alias("oe_compat"),
+    )
+
+
+def mean_abs_error(counts: DataFrame) -> DataFrame:
+    """Count-weighted ``|p - positive rate|``: ``mae`` and ``mae_compat`` (rate by integer division)."""
+    cnt = F.col("neg") + F.col("pos")
+    rate = F.col("pos") / cnt
+    agg = counts.agg(
+        F.sum(F.abs(F.col("p") - rate) * cnt).alias("_cw_a"),
+        F.sum(F.abs(F.col("p") - rate.cast("bigint")) * cnt).alias("_cw_c"),
+        F.sum(cnt).cast("double").alias("_cw_n"),
+    )
+    return agg.select(
+        F.try_divide(F.col("_cw_a"), F.col("_cw_n")).alias("mae"),
+        F.try_divide(F.col("_cw_c"), F.col("_cw_n")).alias("mae_compat"),
+    )
+
+
+def evaluate(samples: DataFrame, model: DataFrame) -> DataFrame:
+    """Score ``samples`` (bias already added) with ``model`` and return the one-row metrics."""
+    return evaluate_scored(predict(samples, model))
 
 
 def approx_auc(scored: DataFrame, bins: int = 2000, p_col: str = "p", label_col: str = "label") -> DataFrame:

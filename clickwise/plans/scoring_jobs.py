@@ -10,6 +10,7 @@ from clickwise.operators.samples import add_bias, build_and_store_samples, build
 from clickwise.operators.scoring import attach_state, predict
 from clickwise.plans.tables import SAVED_MODEL_SQL, TEST_SAMPLES_WITH_BIAS_SQL, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
+from clickwise.sources.metrics_text import write_metrics
 from clickwise.sources.sample_text import parse_sample_lines
 from clickwise.workspace import new_run_dir
 
@@ -52,30 +53,6 @@ def test_mean_abs_error(spark: SparkSession, folder: str) -> DataFrame:
     return test_metrics(spark, folder).select("mae", "mae_compat")
 
 
-def metrics_lines(metrics: DataFrame) -> DataFrame:
-    """The three lines of the metrics file: AUC, then O/E (``oe_compat``), then MAE (``mae_compat``)."""
-    return metrics.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("line_no"), F.lit("auc").alias("name"), F.col("auc").alias("value")),
-                F.struct(F.lit(2).alias("line_no"), F.lit("oe").alias("name"), F.col("oe_compat").alias("value")),
-                F.struct(F.lit(3).alias("line_no"), F.lit("mae").alias("name"), F.col("mae_compat").alias("value")),
-            )
-        )
-    )
-
-
-def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
-    """Write the metrics as one text file of three lines and return the lines.
-
-    An undefined metric is written as ``NaN``.
-    """
-    lines = metrics_lines(metrics)
-    text = lines.orderBy("line_no").select(F.coalesce(F.col("value").cast("string"), F.lit("NaN")).alias("value"))
-    text.coalesce(1).write.mode("errorifexists").text(path)
-    return lines
-
-
 def test_metrics_file(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     metrics = test_metrics(spark, folder).cache()
     lines = write_metrics(metrics, output_path or new_run_dir(spark, "metrics"))

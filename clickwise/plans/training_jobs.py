@@ -28,9 +28,9 @@ from clickwise.operators.training import (
     upsert_model,
 )
 from clickwise.params import EXAMPLE_PARAMS, FtrlParams
-from clickwise.plans.scoring_jobs import write_metrics
 from clickwise.plans.tables import DEFAULT_DATE, denied_slots, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
+from clickwise.sources.metrics_text import write_metrics
 from clickwise.sources.model_text import write_model
 from clickwise.sources.sample_text import read_samples
 from clickwise.workspace import new_run_dir
@@ -215,6 +215,46 @@ def shard_count_sensitivity(spark: SparkSession, folder: str, ks=(1, 2, 4, 8, 16
     return out
 
 
+def train_and_evaluate_frames(
+    train: DataFrame,
+    test: DataFrame | None = None,
+    init_model: DataFrame | None = None,
+    denylist=None,
+    params: FtrlParams = EXAMPLE_PARAMS,
+    batch_col: str | None = "batch_id",
+    model_path: str | None = None,
+    metrics_path: str | None = None,
+    order=SAMPLE_ORDER,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Filter, train, save and evaluate, on DataFrames.
+
+    ``train`` holds valid samples (``label``, ``features``, the ``order``
+    columns and, for batch training, ``batch_col``). Denied slots are dropped
+    from the training samples only, the bias is added (``params.fit_bias``),
+    and the model is trained batch by batch (or as one batch when
+    ``batch_col`` is None) from ``init_model``. The model, every feature
+    included, is written to ``model_path`` and the metrics of ``test``
+    (scored without the denylist) to ``metrics_path``. With no training rows
+    the initial model is written back unchanged.
+    """
+    spark = train.sparkSession
+    samples = train if denylist is None else drop_slots(train, denylist)
+    samples = with_bias_if(samples, params)
+    start = init_model if init_model is not None else empty_model(spark)
+    if batch_col is None:
+        model = fit(samples, params, start, rank_col=None, order=list(order))
+    else:
+        model = fit_batches(samples, params, start, order, batch_col=batch_col)
+    if model_path is not None:
+        write_model(model, model_path)
+    if test is None:
+        return model, None
+    metrics = evaluate_scored(predict(with_bias_if(test, params), model)).cache()
+    if metrics_path is not None:
+        write_metrics(metrics, metrics_path)
+    return model, metrics.select(*METRIC_COLUMNS)
+
+
 def train_and_evaluate(
     spark: SparkSession,
     folder: str,
@@ -224,12 +264,13 @@ def train_and_evaluate(
     metrics_path: str | None = None,
     rejects_path: str | None = None,
 ) -> DataFrame:
-    """The whole training job.
+    """The whole training job over a folder of tables.
 
-    Training lines are validated (invalid ones written as rejects), denied
-    slots dropped, the bias added, and the saved model warm-started over the
-    file batches. The final model (every feature) and the test metrics are
-    written; the test samples are scored without the denylist.
+    Training and test lines are validated (invalid ones written as rejects),
+    denied slots dropped from training, the bias added, and the saved model
+    warm-started over the file batches. The final model (every feature) and
+    the test metrics are written; the test samples are scored without the
+    denylist.
     """
     samples, rejects = read_samples(read_table(spark, folder, "train_lines"))
     test_samples, test_rejects = read_samples(read_table(spark, folder, "test_lines"))
@@ -238,12 +279,16 @@ def train_and_evaluate(
         "errorifexists"
     ).parquet(rejects_dir)
     plan = plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch)
-    batched = tag_batches(with_bias_if(drop_slots(samples, denied_slots(spark, folder)), params), plan)
-    model = fit_batches(batched, params, saved_model(spark, folder), SAMPLE_ORDER)
-    write_model(model, model_path or new_run_dir(spark, "final-model"))
-    metrics = evaluate_scored(predict(with_bias_if(test_samples, params), model)).cache()
-    write_metrics(metrics, metrics_path or new_run_dir(spark, "metrics"))
-    return metrics.select(*METRIC_COLUMNS)
+    _, metrics = train_and_evaluate_frames(
+        tag_batches(samples, plan),
+        test_samples,
+        saved_model(spark, folder),
+        denied_slots(spark, folder),
+        params,
+        model_path=model_path or new_run_dir(spark, "final-model"),
+        metrics_path=metrics_path or new_run_dir(spark, "metrics"),
+    )
+    return metrics
 
 
 def daily_train_from_log(

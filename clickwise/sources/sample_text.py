@@ -93,6 +93,17 @@ def write_sample_lines(lines: DataFrame, path: str, line_col: str = "line") -> N
     lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_samples(samples: DataFrame, path: str, key_cols: Sequence[str] = ()) -> DataFrame:
+    """Write samples as ``label id:value ...`` text lines to a new folder.
+
+    Returns ``key_cols`` and the written ``line`` of every sample; reading the
+    folder back with ``read_samples`` gives the same labels and features.
+    """
+    lines = samples.select(*key_cols, sample_line("label", "features").alias("line"))
+    write_sample_lines(lines, path)
+    return lines
+
+
 def number_lines(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """``(path, line_no, line)`` from rows ``(path, _cw_block, _cw_seq, line)`` of a text scan.
 

@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from clickwise.functions.features import position_feature_id
 from clickwise.functions.murmur3 import murmur3_32
 from clickwise.operators.samples import add_bias, build_samples, drop_slots, replicate_samples
@@ -135,3 +137,21 @@ def test_build_samples_has_no_python_in_plan(spark):
     samples, _ = build_samples(_log(spark, [("r", "1", "[]", "[]", "2", "d")]))
     plan = samples._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_daily_lines_read_back_as_built(spark, sf001):
+    from clickwise.plans.log_jobs import daily_sample_lines
+    from clickwise.plans.tables import read_table
+
+    lines = daily_sample_lines(spark, sf001, "2026-03-05")
+    parsed, rejects = read_samples(
+        lines.select(F.col("request_id").alias("path"), F.monotonically_increasing_id().alias("line_no"), "line")
+    )
+    assert rejects.count() == 0
+    day = read_table(spark, sf001, "impression_log").where(F.col("date") == "2026-03-05")
+    built, _ = build_samples(day)
+
+    def bag(df):
+        return sorted((r.label, tuple((f.id, f.value) for f in r.features)) for r in df.collect())
+
+    assert bag(parsed) == bag(built)
