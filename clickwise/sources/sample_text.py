@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.ordering import with_row_index
 from clickwise.operators.selection import rows_where
 
 _ID = r"[+-]?[0-9]+"
@@ -104,19 +103,26 @@ def write_samples(samples: DataFrame, path: str, key_cols: Sequence[str] = ()) -
     return lines
 
 
-def number_lines(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """``(path, line_no, line)`` from rows ``(path, _cw_block, _cw_seq, line)`` of a text scan.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` from a text scan with ``path``, ``_cw_block``, ``line``.
 
-    ``_cw_block`` is the split's start offset and ``_cw_seq`` a per-task row
-    counter, so ``(path, _cw_block, _cw_seq)`` is file order. ``line_no`` is
-    the 1-based line number within the file, computed with a range-partitioned
-    index rather than by gathering a file into one task.
+    A file split is read in order by one task, so a row's position inside its
+    split is its task-local counter (``monotonically_increasing_id``) minus the
+    split's first counter. Adding the lines of the earlier splits of the same
+    file gives the line number. Both offsets come from a table with one row per
+    split, which is as small as the split list Spark already keeps on the
+    driver, so it is broadcast; the lines themselves are never shuffled.
     """
-    indexed = with_row_index(raw, ["path", "_cw_block", "_cw_seq"], "_cw_global", num_partitions)
-    firsts = indexed.groupBy("path").agg(F.min("_cw_global").alias("_cw_first"))
-    # One row per file: the driver already holds the file listing, so this is bounded.
-    return indexed.join(F.broadcast(firsts), "path").select(
-        "path", (F.col("_cw_global") - F.col("_cw_first") + 1).alias("line_no"), "line"
+    tagged = raw.withColumn("_cw_seq", F.monotonically_increasing_id())
+    splits = tagged.groupBy("path", "_cw_block").agg(
+        F.min("_cw_seq").alias("_cw_first"), F.count(F.lit(1)).alias("_cw_n")
+    )
+    earlier = Window.partitionBy("path").orderBy("_cw_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_cw_before", F.coalesce(F.sum("_cw_n").over(earlier), F.lit(0)))
+    return tagged.join(F.broadcast(splits.drop("_cw_n")), ["path", "_cw_block"]).select(
+        "path",
+        (F.col("_cw_before") + F.col("_cw_seq") - F.col("_cw_first") + 1).alias("line_no"),
+        "line",
     )
 
 
@@ -129,11 +135,11 @@ def text_scan_columns(text: DataFrame) -> DataFrame:
     )
 
 
-def lines_from_folder(spark: SparkSession, folder: str, num_partitions: int | None = None) -> DataFrame:
+def lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every line of the files of ``folder`` as ``(path, line_no, line)``.
 
     Only the folder's own files are read (hidden files such as ``_SUCCESS``
-    are skipped by Spark, and sub-folders are not descended).
+    are skipped by Spark, and sub-folders are not descended). Line numbers
+    are 1-based within each file.
     """
-    raw = text_scan_columns(spark.read.option("recursiveFileLookup", "false").text(folder))
-    return number_lines(raw.withColumn("_cw_seq", F.monotonically_increasing_id()), num_partitions)
+    return number_lines(text_scan_columns(spark.read.option("recursiveFileLookup", "false").text(folder)))

@@ -49,7 +49,14 @@ def test_lines_from_folder_numbers_lines(spark, tmp_path):
     (folder / "b").write_text("b1\nb2\n")
     (folder / "empty").write_text("")
     (folder / "_SUCCESS").write_text("")
-    got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in lines_from_folder(spark, str(folder), 4).collect()}
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = lines_from_folder(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 2
+        got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == 502
     assert all(got[("a", i)] == f"a{i}" for i in range(1, 501))
     assert got[("b", 2)] == "b2"
