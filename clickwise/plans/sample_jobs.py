@@ -10,9 +10,11 @@ from clickwise.operators.batches import plan_file_batches
 from clickwise.operators.samples import add_bias, denied_slot_list, drop_slots
 from clickwise.plans.tables import DENIED_SLOTS_SQL, TRAIN_SAMPLES_SQL, denied_slots, read_table, samples_of
 from clickwise.sources.sample_text import parse_sample_lines, read_samples, sample_line, write_sample_lines
-from clickwise.workspace import new_run_dir
+from clickwise.workspace import cut_lineage, new_run_dir
 
 KEYS = ["path", "line_no"]
+# Slot lists up to this size are broadcast.
+MAX_BROADCAST_SLOTS = 1_000_000
 
 
 def parse_training_lines(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
@@ -167,11 +169,34 @@ def _slot_occurrences(samples: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_per_slot(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per slot: HyperLogLog++ distinct ids (about 1% error) and exact occurrences, in one aggregate."""
+def approx_distinct_per_slot(
+    spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Per slot: distinct ids (HyperLogLog++, exact for small slots) and exact occurrences.
+
+    A sketch with ``rsd`` relative error estimates every slot in one partially
+    aggregated pass. Small slots, where a single register collision is already
+    a large relative error, are then counted exactly: only their ids take part
+    in a distinct aggregate, so that pass stays small (at most
+    ``exact_below`` ids per small slot).
+    """
     occ = _slot_occurrences(samples_of(spark, folder))
-    return occ.groupBy("slot").agg(
-        F.approx_count_distinct("feature_id", rsd).alias("distinct_ids"), F.count(F.lit(1)).alias("occurrences")
+    sketch = occ.groupBy("slot").agg(
+        F.approx_count_distinct("feature_id", rsd).alias("approx_ids"), F.count(F.lit(1)).alias("occurrences")
+    )
+    sketch = cut_lineage(sketch)
+    small = sketch.where(F.col("approx_ids") < F.lit(exact_below)).select("slot")
+    # One row per slot: slots are few (the high 32 bits of an id), and the count bounds them.
+    small = F.broadcast(small) if small.count() <= MAX_BROADCAST_SLOTS else small
+    exact = (
+        occ.join(small, "slot")
+        .select("slot", "feature_id")
+        .distinct()
+        .groupBy("slot")
+        .agg(F.count(F.lit(1)).alias("exact_ids"))
+    )
+    return sketch.join(exact, "slot", "left").select(
+        "slot", F.coalesce("exact_ids", "approx_ids").alias("distinct_ids"), "occurrences"
     )
 
 
