@@ -92,15 +92,15 @@ def top_weights(spark: SparkSession, folder: str, per_slot: int = 10) -> DataFra
 LOAD_SAVED_MODEL_SQL = SAVED_MODEL_SQL
 
 # The saved model with the winning line's origin and the number of lines per id.
-MODEL_TABLE_WITH_SOURCES_SQL = """
+MODEL_TABLE_WITH_SOURCES_SQL = r"""
 SELECT feature_id, w, z, n, path AS source_path, line_no AS source_line_no, CAST(copies AS INTEGER) AS copies FROM (
-  SELECT CAST(string_split(trim(line), ' ')[1] AS BIGINT) AS feature_id,
-         CAST(string_split(trim(line), ' ')[2] AS DOUBLE) AS w,
-         CAST(string_split(trim(line), ' ')[3] AS DOUBLE) AS z,
-         CAST(string_split(trim(line), ' ')[4] AS DOUBLE) AS n,
+  SELECT CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[1] AS BIGINT) AS feature_id,
+         CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[2] AS DOUBLE) AS w,
+         CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[3] AS DOUBLE) AS z,
+         CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[4] AS DOUBLE) AS n,
          path, line_no,
-         count(*) OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)) AS copies,
-         row_number() OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)
+         count(*) OVER (PARTITION BY CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[1] AS BIGINT)) AS copies,
+         row_number() OVER (PARTITION BY CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[1] AS BIGINT)
                             ORDER BY path DESC, line_no DESC) AS rn
   FROM model_lines
 ) WHERE rn = 1

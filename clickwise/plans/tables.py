@@ -83,17 +83,17 @@ TRAIN_SAMPLES_WITH_BIAS_SQL = _valid_samples_sql("train_lines", bias=True)
 TEST_SAMPLES_WITH_BIAS_SQL = _valid_samples_sql("test_lines", bias=True)
 
 # The saved model: one row per id, the line last in (path, line_no) order wins.
-SAVED_MODEL_SQL = """
+SAVED_MODEL_SQL = r"""
     SELECT feature_id, w, z, n FROM (
-      SELECT CAST(string_split(trim(line), ' ')[1] AS BIGINT) AS feature_id,
-             CAST(string_split(trim(line), ' ')[2] AS DOUBLE) AS w,
-             CAST(string_split(trim(line), ' ')[3] AS DOUBLE) AS z,
-             CAST(string_split(trim(line), ' ')[4] AS DOUBLE) AS n,
-             row_number() OVER (PARTITION BY CAST(string_split(trim(line), ' ')[1] AS BIGINT)
+      SELECT CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[1] AS BIGINT) AS feature_id,
+             CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[2] AS DOUBLE) AS w,
+             CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[3] AS DOUBLE) AS z,
+             CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[4] AS DOUBLE) AS n,
+             row_number() OVER (PARTITION BY CAST(string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ' ')[1] AS BIGINT)
                                 ORDER BY path DESC, line_no DESC) AS rn
       FROM model_lines
     ) WHERE rn = 1
 """
 
 # The denied slots: one row per distinct trimmed integer line.
-DENIED_SLOTS_SQL = "SELECT DISTINCT CAST(trim(line) AS BIGINT) AS slot FROM slot_denylist"
+DENIED_SLOTS_SQL = r"SELECT DISTINCT CAST(regexp_replace(line, '^\s+|\s+$', '', 'g') AS BIGINT) AS slot FROM slot_denylist"

@@ -22,7 +22,7 @@ def parse_model_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Leading and trailing white space is removed first. Keeps the other input
     columns (for example ``path`` and ``line_no``).
     """
-    body = F.trim(F.col(line_col))
+    body = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
     toks = F.split(body, " ")
     fid = toks.getItem(0).try_cast("bigint")
     w = toks.getItem(1).try_cast("double")
