@@ -63,6 +63,7 @@ def _log(spark, rows):
 
 
 def test_build_samples_worked_rows(spark):
+    # Made-up impression rows for the worked examples.
     rows = [
         ("r1", "1", _named(("CITY#1_CTR", 11, 0.3), ("CITY#1", 12, 1.0), ("SHOP#CTR", 13, 0.2)),
          _named(("PRICE#avg", 21, 9.5), ("AGE#30", 22, 1.0)), "2", "d"),
@@ -99,6 +100,7 @@ def test_build_samples_rejects_and_json_forms(spark):
 
 
 def test_replicate_samples(spark):
+    # Made-up request ids and action codes.
     df = spark.createDataFrame([("a", "3"), ("b", "1"), ("c", None), ("a", "3")], "request_id string, action_type string")
     out = replicate_samples(df, {"3": 2, "7": 2, "18": 2})
     assert sorted((r.request_id, r.copy) for r in out.collect()) == [
@@ -106,6 +108,7 @@ def test_replicate_samples(spark):
     ]
 
 
+# A made-up sample line with features in slots 0, 1, 2 and -1.
 LINE = "1 5:1 4294967297:2 8589934593:3 -1:4"
 
 

@@ -22,6 +22,7 @@ AVERAGED = [
 
 
 def test_predict_worked_rows(spark):
+    # Made-up sample lines for the worked scoring examples.
     rows = [("A", 1, "1 1:1 2:2"), ("A", 2, "1 1:1"), ("B", 1, "0 2:1 3:1"), ("B", 2, "1 1:0.5"), ("C", 1, "0 9:1")]
     samples, _ = read_samples(spark.createDataFrame(rows, LINES_SCHEMA))
     model = spark.createDataFrame(AVERAGED, MODEL_SCHEMA)

@@ -32,6 +32,7 @@ def _brute_batches(rows, files_per_batch, byte_limit):
 @pytest.mark.parametrize("files_per_batch, byte_limit", [(1, None), (2, None), (3, 250), (10, 100), (2, 1)])
 def test_file_batches_match_brute_force(spark, files_per_batch, byte_limit):
     rng = random.Random(files_per_batch * 7 + (byte_limit or 0))
+    # A made-up folder listing with empty files, a marker and sub-folders.
     rows = [(f"d/part-{i:03d}", rng.choice([0, 10, 60, 120, 300]), False) for i in range(17)]
     rows += [("d/_SUCCESS", 0, False), ("d/_temporary", 0, True), ("d/x-dir", 50, True)]
     rng.shuffle(rows)

@@ -42,6 +42,7 @@ def _close(got, want, tol=1e-8):
             assert a == pytest.approx(b, abs=tol), (k, got[k], want[k])
 
 
+# Made-up sample lines of two files, A and B.
 A = [("A", 1, "1 1:1 2:2"), ("A", 2, "1 1:1")]
 B = [("B", 1, "0 2:1 3:1"), ("B", 2, "1 1:0.5")]
 
