@@ -28,18 +28,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def fits_broadcast(state: DataFrame, broadcast_rows: int = BROADCAST_MODEL_ROWS) -> bool:
+    """Whether a model table is within the broadcast bound (a count capped at the bound)."""
+    return state.limit(broadcast_rows + 1).count() <= broadcast_rows
+
+
 def lookup_state(
     occurrences: DataFrame,
     model: DataFrame,
     state_cols: Sequence[str] = ("w", "z", "n"),
     broadcast_rows: int = BROADCAST_MODEL_ROWS,
+    broadcastable: bool | None = None,
 ) -> DataFrame:
     """Left-join ``occurrences`` (with a ``feature_id`` column) to the model's state.
 
     Unknown ids get nulls in ``state_cols``; callers coalesce them to 0.
+    ``broadcastable`` passes on a size check the caller already made.
     """
     state = model.select("feature_id", *state_cols)
-    if state.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if broadcastable is None:
+        broadcastable = fits_broadcast(state, broadcast_rows)
+    if broadcastable:
         return occurrences.join(F.broadcast(state), "feature_id", "left")
 
     # Both routes below read the occurrences; materialise them once so every

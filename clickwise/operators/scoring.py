@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.lookup import lookup_state
+from clickwise.operators.lookup import fits_broadcast, lookup_state
 
 MARGIN_LIMIT = 50.0
 
@@ -56,14 +56,23 @@ def predict(samples: DataFrame, model: DataFrame, features_col: str = "features"
     """Score every sample: all input columns but the features, plus ``margin`` and ``p``.
 
     ``margin`` is the sum of ``w * value`` over the feature array (unknown ids
-    count 0, repeated ids count every time), added in array order. The other
-    columns travel with the occurrences, so the input is read once.
+    count 0, repeated ids count every time), added in array order.
+
+    When the non-zero weights fit the broadcast bound, the samples are
+    hash-partitioned by a row id first; exploding and the broadcast join keep
+    that partitioning, so the regrouping needs no second shuffle and only the
+    sample rows (not every feature occurrence) cross the network. Otherwise
+    the occurrences take the hot-id-aware lookup and are regrouped by row id.
     """
     carry = [c for c in samples.columns if c != features_col]
+    weights = model.where(F.col("w") != 0).select("feature_id", "w")
+    small = fits_broadcast(weights)
     tagged = samples.withColumn("_cw_sid", F.monotonically_increasing_id())
+    if small:
+        parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        tagged = tagged.repartition(parts, "_cw_sid")
     occ = feature_occurrences(tagged, ["_cw_sid", *carry], features_col)
-    weights = model.where(F.col("w") != 0).select("feature_id", "w")
-    joined = lookup_state(occ, weights, ("w",))
+    joined = lookup_state(occ, weights, ("w",), broadcastable=small)
     term = F.when(
         F.col("idx").isNotNull(),
         F.struct(F.col("idx"), (F.coalesce(F.col("w"), F.lit(0.0)) * F.col("value")).alias("t")),

@@ -43,8 +43,10 @@ def parse_sample_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     feats = _parsed_features(line)
-    shaped = F.coalesce(line.rlike(SAMPLE_LINE_PATTERN), F.lit(False))
-    parsed = lines.withColumn("_cw_feats", F.when(shaped, feats))
+    # The shape test is its own column so the regular expression runs once per line.
+    lines_shaped = lines.withColumn("_cw_shaped", F.coalesce(line.rlike(SAMPLE_LINE_PATTERN), F.lit(False)))
+    shaped = F.col("_cw_shaped")
+    parsed = lines_shaped.withColumn("_cw_feats", F.when(shaped, feats))
     values_ok = F.forall(
         F.col("_cw_feats"),
         lambda f: f["id"].isNotNull() & f["value"].isNotNull() & (F.abs(f["value"]) <= F.lit(_MAX_DOUBLE)),
