@@ -7,9 +7,10 @@ rows to one task. The lookup therefore takes one of two exact routes:
 * the model (only the columns needed) is broadcast when a count shows it is
   within ``BROADCAST_MODEL_ROWS``;
 * otherwise ids holding more than ``1 / (2 * partitions)`` of the occurrences
-  are found with a partially aggregated count. There are at most
-  ``2 * partitions`` of them, so their model rows are broadcast, while all
-  other occurrences take an ordinary shuffle join.
+  are found with a partially aggregated count (there are at most
+  ``2 * partitions`` of them) and salted: their occurrences are spread over
+  ``partitions`` salt values and their state rows copied once per salt, so a
+  single shuffle join on ``(feature_id, salt)`` keeps every task small.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.workspace import cut_lineage
 
 BROADCAST_MODEL_ROWS = 2_000_000
 
@@ -51,20 +51,26 @@ def lookup_state(
     if broadcastable:
         return occurrences.join(F.broadcast(state), "feature_id", "left")
 
-    # Both routes below read the occurrences; materialise them once so every
-    # row is seen identically by the split.
-    occurrences = cut_lineage(occurrences)
+    # Ids holding at least 1 / (2 * partitions) of the occurrences: at most
+    # 2 * partitions of them, found with a partially aggregated count.
     parts = _partitions(occurrences)
     per_id = occurrences.groupBy("feature_id").agg(F.count(F.lit(1)).alias("_cw_cnt"))
     total = per_id.agg(F.sum("_cw_cnt")).collect()[0][0] or 0
     threshold = max(1, -(-total // (2 * parts)))
-    # At most total / threshold <= 2 * partitions ids can reach the threshold.
     hot_ids = per_id.where(F.col("_cw_cnt") >= threshold).select("feature_id", F.lit(True).alias("_cw_hot"))
-    hot_state = state.join(F.broadcast(hot_ids), "feature_id").drop("_cw_hot")
-
-    flagged = occurrences.join(F.broadcast(hot_ids), "feature_id", "left")
-    hot = flagged.where(F.col("_cw_hot").isNotNull()).drop("_cw_hot")
-    cold = flagged.where(F.col("_cw_hot").isNull()).drop("_cw_hot")
-    return cold.join(state, "feature_id", "left").unionByName(
-        hot.join(F.broadcast(hot_state), "feature_id", "left")
+    # Each hot id's occurrences are spread over ``parts`` salts, and its state
+    # row is copied once per salt (at most 2 * parts * parts small rows); any
+    # salt finds the same state, so the salt may be drawn at random.
+    salted_occ = occurrences.join(F.broadcast(hot_ids), "feature_id", "left").withColumn(
+        "_cw_salt",
+        F.when(F.col("_cw_hot").isNotNull(), F.floor(F.rand(17) * F.lit(parts)).cast("int")).otherwise(F.lit(0)),
+    )
+    salted_state = state.join(F.broadcast(hot_ids), "feature_id", "left").withColumn(
+        "_cw_salt",
+        F.explode(
+            F.when(F.col("_cw_hot").isNotNull(), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+    return salted_occ.drop("_cw_hot").join(salted_state.drop("_cw_hot"), ["feature_id", "_cw_salt"], "left").drop(
+        "_cw_salt"
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.lookup import fits_broadcast, lookup_state
+from clickwise.operators.lookup import BROADCAST_MODEL_ROWS, fits_broadcast, lookup_state
 
 MARGIN_LIMIT = 50.0
 
@@ -52,7 +52,9 @@ def attach_state(samples: DataFrame, model: DataFrame, key_cols: Sequence[str],
     )
 
 
-def predict(samples: DataFrame, model: DataFrame, features_col: str = "features") -> DataFrame:
+def predict(
+    samples: DataFrame, model: DataFrame, features_col: str = "features", broadcast_rows: int = BROADCAST_MODEL_ROWS
+) -> DataFrame:
     """Score every sample: all input columns but the features, plus ``margin`` and ``p``.
 
     ``margin`` is the sum of ``w * value`` over the feature array (unknown ids
@@ -66,7 +68,7 @@ def predict(samples: DataFrame, model: DataFrame, features_col: str = "features"
     """
     carry = [c for c in samples.columns if c != features_col]
     weights = model.where(F.col("w") != 0).select("feature_id", "w")
-    small = fits_broadcast(weights)
+    small = fits_broadcast(weights, broadcast_rows)
     tagged = samples.withColumn("_cw_sid", F.monotonically_increasing_id())
     if small:
         parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

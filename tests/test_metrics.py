@@ -134,3 +134,13 @@ def test_hot_id_split_lookup_matches_broadcast(spark):
     small = sorted(tuple(r) for r in lookup_state(occ, model, ("w",), broadcast_rows=10).collect())
     large = sorted(tuple(r) for r in lookup_state(occ, model, ("w",)).collect())
     assert small == large and len(small) == len(occ_rows)
+
+
+def test_predict_large_model_route_matches(spark, sf001):
+    from clickwise.plans.tables import samples_of, saved_model
+
+    samples = samples_of(spark, sf001, "test_lines", bias=True)
+    model = saved_model(spark, sf001)
+    small = sorted(tuple(r) for r in predict(samples, model).collect())
+    large = sorted(tuple(r) for r in predict(samples, model, broadcast_rows=5).collect())
+    assert small == large
