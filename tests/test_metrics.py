@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
 from clickwise.operators.ordering import with_row_index, with_running_sums
@@ -144,3 +145,15 @@ def test_predict_large_model_route_matches(spark, sf001):
     small = sorted(tuple(r) for r in predict(samples, model).collect())
     large = sorted(tuple(r) for r in predict(samples, model, broadcast_rows=5).collect())
     assert small == large
+
+
+def test_auc_agrees_with_mllib_exact_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from clickwise.plans.tables import samples_of, saved_model
+
+    scored = predict(samples_of(spark, sf001, "test_lines", bias=True), saved_model(spark, sf001))
+    ours = evaluate_scored(scored).collect()[0].auc
+    frame = scored.select(F.col("p").alias("rawPrediction"), F.col("label").cast("double").alias("label"))
+    theirs = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(frame)
+    assert ours == pytest.approx(theirs, abs=1e-12)
