@@ -60,11 +60,13 @@ def position_feature_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log row with its click label (1 for the click and purchase codes, else 0)."""
     log = read_table(spark, folder, "impression_log")
     return log.select("request_id", "pos", "action_type", click_label("action_type").alias("label"))
 
 
 def replicated_impressions(spark: SparkSession, folder: str, times_by_action: dict | None = None) -> DataFrame:
+    """Every log row repeated per its action code (purchases twice by default), with a copy number."""
     log = read_table(spark, folder, "impression_log").select("request_id", "pos", "action_type")
     times = PURCHASE_TWICE if times_by_action is None else times_by_action
     return replicate_samples(log, times)

@@ -15,6 +15,7 @@ MODEL_FILES = 100
 
 
 def load_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model, one state row per feature (the last line of an id wins)."""
     return saved_model(spark, folder)
 
 

@@ -25,14 +25,17 @@ def parse_training_lines(spark: SparkSession, folder: str, rejects_path: str | N
 
 
 def training_samples_with_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid training samples with the bias feature (id 0, value 1) in front."""
     return add_bias(samples_of(spark, folder))
 
 
 def training_samples_without_denied_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid training samples with the features of denied slots removed (no bias yet)."""
     return drop_slots(samples_of(spark, folder), denied_slots(spark, folder))
 
 
 def denied_slot_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct denied slots of the denylist table."""
     return denied_slots(spark, folder)
 
 
@@ -45,6 +48,7 @@ def rewrite_training_samples(spark: SparkSession, folder: str, output_path: str
 
 
 def file_batches(spark: SparkSession, folder: str, files_per_batch: int = 1, byte_limit: int | None = None) -> DataFrame:
+    """The ordered file batches of the training folder listing."""
     return plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch, byte_limit)
 
 

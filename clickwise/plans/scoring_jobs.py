@@ -24,15 +24,18 @@ def test_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_feature_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature occurrence of the test samples with its saved state (zeros when unknown)."""
     samples = samples_of(spark, folder, "test_lines", bias=True)
     return attach_state(samples, saved_model(spark, folder), KEYS)
 
 
 def test_score_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Negatives and positives per distinct score of the saved model on the test folder."""
     return score_counts(test_scores(spark, folder))
 
 
 def test_roc_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Running negative and positive totals over the test scores, from high to low."""
     return roc_points(test_score_counts(spark, folder))
 
 
@@ -42,18 +45,22 @@ def test_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact AUC of the saved model on the test folder, with the class totals."""
     return test_metrics(spark, folder).select("auc", "n_pos", "n_neg")
 
 
 def test_observed_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed over expected positives on the test folder (both variants)."""
     return test_metrics(spark, folder).select("oe", "oe_compat")
 
 
 def test_mean_abs_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Count-weighted gap between score and positive rate on the test folder (both variants)."""
     return test_metrics(spark, folder).select("mae", "mae_compat")
 
 
 def test_metrics_file(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write the three-line metrics file for the saved model on the test folder; return its lines."""
     metrics = test_metrics(spark, folder).cache()
     lines = write_metrics(metrics, output_path or new_run_dir(spark, "metrics"))
     return lines
@@ -68,6 +75,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str, output_path: str | No
 
 
 def test_approx_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantile-binned AUC of the saved model on the test folder, for cheap monitoring."""
     return approx_auc(test_scores(spark, folder))
 
 

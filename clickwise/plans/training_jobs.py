@@ -74,14 +74,17 @@ def one_round_states(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
 
 
 def averaged_states(spark: SparkSession, folder: str) -> DataFrame:
+    """One round from the saved model, merged: per feature, the mean state over the shards that touched it."""
     return average_states(one_round_states(spark, folder))
 
 
 def reconciled_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The averaged states of one round with ``z`` realigned to the averaged weights."""
     return reconcile_state(averaged_states(spark, folder).select("feature_id", "w", "z", "n"), EXAMPLE_PARAMS)
 
 
 def upserted_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model after merging one averaged round into it."""
     updates = averaged_states(spark, folder).select("feature_id", "w", "z", "n")
     return upsert_model(saved_model(spark, folder), updates)
 
@@ -95,10 +98,12 @@ def fit_training_folder(
 
 
 def fit_one_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """One pass of 8-shard training over all training samples from an empty model."""
     return fit_training_folder(spark, folder, k=8, passes=1)
 
 
 def fit_one_pass_reconciled(spark: SparkSession, folder: str) -> DataFrame:
+    """One pass of 8-shard training with ``z`` realigned after the merge."""
     return fit_training_folder(spark, folder, k=8, passes=1, reconcile=True)
 
 
@@ -123,16 +128,19 @@ def fit_by_batches(
     warm: bool = False,
     **kwargs,
 ) -> DataFrame:
+    """Batch-by-batch training over the training folder (optionally from the saved model)."""
     samples = _batched_training(spark, folder, files_per_batch)
     init = saved_model(spark, folder) if warm else empty_model(spark)
     return fit_batches(samples, EXAMPLE_PARAMS.with_(passes=passes), init, SAMPLE_ORDER, **kwargs)
 
 
 def fit_two_files_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch training with two files per batch, one pass each, from an empty model."""
     return fit_by_batches(spark, folder, files_per_batch=2, passes=1)
 
 
 def fit_two_passes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch training with one file per batch and two passes per batch, from an empty model."""
     return fit_by_batches(spark, folder, files_per_batch=1, passes=2)
 
 
