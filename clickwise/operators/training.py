@@ -205,13 +205,18 @@ def fit_sharded(
     """
     model = init_model if init_model is not None else empty_model(sharded.sparkSession)
     cols = ["shard", "ord", "label", "features"] + ([rank_col] if rank_col not in ("shard", "ord", "label", "features") else [])
-    data = sharded.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    data = sharded.select(*cols)
+    # Several passes reread the samples, so they are cached; one pass reads them once per branch.
+    cached = params.passes > 1
+    if cached:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for pass_no in range(params.passes):
             this_pass = data if shuffle_seed is None else shuffle_order(data, shuffle_seed, pass_no, rank_col)
             model = training_round(this_pass, model, params)
     finally:
-        data.unpersist()
+        if cached:
+            data.unpersist()
     return model
 
 
