@@ -153,7 +153,8 @@ def approx_auc(scored: DataFrame, bins: int = 2000, p_col: str = "p", label_col:
     scored = cut_lineage(scored.select(F.col(p_col).cast("double").alias(p_col), F.col(label_col)))
     qs = [i / bins for i in range(1, bins)]
     cuts = scored.agg(F.percentile_approx(F.col(p_col), qs, 10 * bins).alias("q")).collect()[0]["q"] or []
-    edges = sorted(set(float(x) for x in cuts))
+    # With no rows there are no cut points; one arbitrary cut keeps the bucketizer valid.
+    edges = sorted(set(float(x) for x in cuts)) or [0.5]
     label = F.col(label_col).cast("bigint")
     splits = [float("-inf"), *edges, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=p_col, outputCol="bin", handleInvalid="keep")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
+from clickwise.params import FtrlParams
 from clickwise.operators.ordering import with_row_index, with_running_sums
 from clickwise.operators.samples import add_bias
 from clickwise.operators.scoring import attach_state, predict
@@ -157,3 +158,25 @@ def test_auc_agrees_with_mllib_exact_evaluator(spark, sf001):
     frame = scored.select(F.col("p").alias("rawPrediction"), F.col("label").cast("double").alias("label"))
     theirs = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(frame)
     assert ours == pytest.approx(theirs, abs=1e-12)
+
+
+def test_empty_inputs(spark):
+    from clickwise.operators.batches import plan_file_batches
+    from clickwise.operators.samples import build_samples
+    from clickwise.operators.training import empty_model, fit
+
+    empty_scores = spark.createDataFrame([], "p double, label int")
+    row = approx_auc(empty_scores).collect()[0]
+    assert row.auc is None and (row.n_pos, row.n_neg) == (0, 0)
+    no_lines = spark.createDataFrame([], LINES_SCHEMA)
+    samples, rejects = read_samples(no_lines)
+    assert samples.count() == 0 and rejects.count() == 0
+    model = fit(add_bias(samples), FtrlParams(alpha=0.15), empty_model(spark), order=["path", "line_no"])
+    assert model.count() == 0
+    log = spark.createDataFrame(
+        [], "request_id string, pos string, item_feat string, user_feat string, action_type string, date string"
+    )
+    built, bad = build_samples(log)
+    assert built.count() == 0 and bad.count() == 0
+    assert evaluate_scored(predict(add_bias(samples), model)).collect()[0].n_pos == 0
+    assert plan_file_batches(spark.createDataFrame([], "path string, bytes bigint, is_dir boolean"), 1, 100).count() == 0
