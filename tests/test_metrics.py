@@ -180,3 +180,16 @@ def test_empty_inputs(spark):
     assert built.count() == 0 and bad.count() == 0
     assert evaluate_scored(predict(add_bias(samples), model)).collect()[0].n_pos == 0
     assert plan_file_batches(spark.createDataFrame([], "path string, bytes bigint, is_dir boolean"), 1, 100).count() == 0
+
+
+def test_metric_pieces_agree_with_evaluate(spark):
+    from clickwise.operators.metrics import auc, mean_abs_error, observed_expected
+
+    scored = spark.createDataFrame([(0.8, 1), (0.8, 1), (0.8, 0), (0.5, 1), (0.2, 0), (0.2, 0)], "p double, label int")
+    counts = score_counts(scored)
+    whole = evaluate_scored(scored).collect()[0]
+    assert auc(roc_points(counts)).collect()[0].auc == pytest.approx(whole.auc)
+    oe = observed_expected(counts).collect()[0]
+    assert (oe.oe, oe.oe_compat) == pytest.approx((whole.oe, whole.oe_compat))
+    mae = mean_abs_error(counts).collect()[0]
+    assert (mae.mae, mae.mae_compat) == pytest.approx((whole.mae, whole.mae_compat))
