@@ -52,7 +52,7 @@ def denied_slots(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB, over the tables as views of the same names) stating
 # what the jobs compute. Tests run it beside the Spark jobs and compare.
 
-_SAMPLE_LINE_REGEX = r"[01](?: [+-]?[0-9]+:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)* *"
+_SAMPLE_LINE_REGEX = r"[01](?: [+-]?[0-9]+:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)* *"
 
 
 def _valid_samples_sql(table: str, bias: bool) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.selection import rows_where
 
 _ID = r"[+-]?[0-9]+"
-_VALUE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_VALUE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 SAMPLE_LINE_PATTERN = rf"^[01](?: {_ID}:{_VALUE})* *$"
 _MAX_DOUBLE = 1.7976931348623157e308
 
