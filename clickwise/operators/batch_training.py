@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_row_index
+from clickwise.operators.sizing import broadcast_if_small
 from clickwise.operators.training import empty_model, fit
 from clickwise.params import FtrlParams
 from clickwise.sources.model_text import read_model, write_model
@@ -35,12 +36,12 @@ def rank_within_batches(samples: DataFrame, order: Sequence[Column | str], batch
     """Add ``rank``: the 1-based position of each sample within its batch in ``order``.
 
     One global range-partitioned index over ``(batch, order)``, minus the
-    first index of the batch (one row per batch, broadcast).
+    first index of the batch (one row per batch, broadcast after a count).
     """
     order_cols = [F.col(batch_col)] + [F.col(c) if isinstance(c, str) else c for c in order]
     indexed = with_row_index(samples, order_cols, "_cw_gidx")
     firsts = indexed.groupBy(batch_col).agg(F.min("_cw_gidx").alias("_cw_first"))
-    return indexed.join(F.broadcast(firsts), batch_col).withColumn(
+    return indexed.join(broadcast_if_small(firsts), batch_col).withColumn(
         "rank", F.col("_cw_gidx") - F.col("_cw_first") + 1
     ).drop("_cw_gidx", "_cw_first")
 

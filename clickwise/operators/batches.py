@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_row_index
+from clickwise.operators.sizing import broadcast_if_small
 
 
 def eligible_files(listing: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def plan_file_batches(listing: DataFrame, files_per_batch: int = 1, byte_limit:
 def tag_batches(samples: DataFrame, plan: DataFrame) -> DataFrame:
     """Attach ``batch_id`` to samples by their ``path``; samples of ineligible files drop out.
 
-    The plan has one row per file, which the file listing already bounds, so it
-    is broadcast.
+    The plan has one row per file; it is broadcast unless a count shows it too
+    large, in which case a shuffle join with adaptive skew splitting is used.
     """
-    return samples.join(F.broadcast(plan.select("path", "batch_id")), "path", "inner")
+    return samples.join(broadcast_if_small(plan.select("path", "batch_id")), "path", "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.features import slot_of
 from clickwise.operators.batches import plan_file_batches
 from clickwise.operators.samples import add_bias, denied_slot_list, drop_slots
+from clickwise.operators.sizing import broadcast_if_small
 from clickwise.plans.tables import DENIED_SLOTS_SQL, TRAIN_SAMPLES_SQL, denied_slots, read_table, samples_of
 from clickwise.sources.sample_text import parse_sample_lines, read_samples, sample_line, write_sample_lines
 from clickwise.workspace import cut_lineage, new_run_dir
@@ -61,7 +62,7 @@ def ingest_report(
     rejects. Files without lines still get a row of zeros.
     """
     files = plan_file_batches(read_table(spark, folder, "train_files")).select("path", "bytes")
-    lines = read_table(spark, folder, "train_lines").join(F.broadcast(files.select("path")), "path", "left_semi")
+    lines = read_table(spark, folder, "train_lines").join(broadcast_if_small(files.select("path")), "path", "left_semi")
     samples, rejects = read_samples(lines)
     samples.write.mode("errorifexists").parquet(samples_path or new_run_dir(spark, "ingested-samples"))
     rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "ingest-rejects"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.selection import rows_where
+from clickwise.operators.sizing import broadcast_if_small
 
 _ID = r"[+-]?[0-9]+"
 _VALUE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -112,8 +113,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     split is its task-local counter (``monotonically_increasing_id``) minus the
     split's first counter. Adding the lines of the earlier splits of the same
     file gives the line number. Both offsets come from a table with one row per
-    split, which is as small as the split list Spark already keeps on the
-    driver, so it is broadcast; the lines themselves are never shuffled.
+    split, as small as the split list Spark already keeps on the driver, so
+    it is broadcast (after a count); the lines themselves are never shuffled.
     """
     tagged = raw.withColumn("_cw_seq", F.monotonically_increasing_id())
     splits = tagged.groupBy("path", "_cw_block").agg(
@@ -121,7 +122,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("_cw_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_cw_before", F.coalesce(F.sum("_cw_n").over(earlier), F.lit(0)))
-    return tagged.join(F.broadcast(splits.drop("_cw_n")), ["path", "_cw_block"]).select(
+    return tagged.join(broadcast_if_small(splits.drop("_cw_n")), ["path", "_cw_block"]).select(
         "path",
         (F.col("_cw_before") + F.col("_cw_seq") - F.col("_cw_first") + 1).alias("line_no"),
         "line",
