@@ -82,41 +82,34 @@ def ingest_report(
     )
 
 
-def _tally(values) -> F.Column:
-    """Distinct values of an array with their multiplicity: ``array<struct<v, k>>``."""
-    return F.transform(
-        F.array_distinct(values), lambda d: F.struct(d.alias("v"), F.size(F.filter(values, lambda x: x == d)).alias("k"))
-    )
-
-
 def _ids(features: str = "features") -> F.Column:
     return F.transform(features, lambda f: f["id"])
 
 
+def _tagged_occurrences(samples: DataFrame) -> DataFrame:
+    """``(_cw_sid, label, feature_id, slot)`` for every token, with a per-sample row id."""
+    tagged = samples.withColumn("_cw_sid", F.monotonically_increasing_id())
+    return tagged.select("_cw_sid", "label", F.explode(_ids()).alias("feature_id")).withColumn(
+        "slot", slot_of(F.col("feature_id"))
+    )
+
+
 def slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per slot of the training samples: tokens, distinct ids, samples with it and positives among them.
 
-    Each sample first tallies its own slots in place, so the only shuffle is a
-    partially aggregated one keyed by slot; a slot present in every sample
-    collapses map-side instead of landing in one task.
+    Tokens are first counted per ``(slot, sample)`` (keys spread evenly), then
+    per slot with map-side partial aggregation, so a slot present in every
+    sample collapses before the shuffle instead of landing in one task.
     """
-    samples = samples_of(spark, folder)
-    slots = F.transform(_ids(), lambda i: slot_of(i))
-    per_slot = (
-        samples.select("label", F.explode(_tally(slots)).alias("t"))
-        .groupBy(F.col("t.v").alias("slot"))
-        .agg(
-            F.sum("t.k").cast("bigint").alias("occurrences"),
-            F.count(F.lit(1)).alias("samples_with"),
-            F.sum("label").cast("bigint").alias("positives_with"),
-        )
+    occ = _tagged_occurrences(samples_of(spark, folder))
+    per_sample = occ.groupBy("slot", "_cw_sid").agg(F.count(F.lit(1)).alias("k"), F.first("label").alias("label"))
+    per_slot = per_sample.groupBy("slot").agg(
+        F.sum("k").cast("bigint").alias("occurrences"),
+        F.count(F.lit(1)).alias("samples_with"),
+        F.sum("label").cast("bigint").alias("positives_with"),
     )
     distinct_ids = (
-        samples.select(F.explode(_ids()).alias("feature_id"))
-        .select(slot_of(F.col("feature_id")).alias("slot"), "feature_id")
-        .distinct()
-        .groupBy("slot")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
+        occ.select("slot", "feature_id").distinct().groupBy("slot").agg(F.count(F.lit(1)).alias("distinct_ids"))
     )
     return per_slot.join(distinct_ids, "slot").select(
         "slot", "occurrences", "distinct_ids", "samples_with", "positives_with"
@@ -124,16 +117,21 @@ def slot_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feature id: samples carrying it, token occurrences and positives among those samples."""
-    samples = samples_of(spark, folder)
-    return (
-        samples.select("label", F.explode(_tally(_ids())).alias("t"))
-        .groupBy(F.col("t.v").alias("feature_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n_samples"),
-            F.sum("t.k").cast("bigint").alias("n_occurrences"),
-            F.sum("label").cast("bigint").alias("n_pos"),
-        )
+    """Per feature id: samples carrying it, token occurrences and positives among those samples.
+
+    Two aggregates, both linear in the tokens: per ``(feature id, sample)``
+    (keys spread evenly, since every sample differs), then per feature id with
+    map-side partial aggregation, which collapses an id present in every
+    sample before the shuffle.
+    """
+    occ = _tagged_occurrences(samples_of(spark, folder))
+    per_sample = occ.groupBy("feature_id", "_cw_sid").agg(
+        F.count(F.lit(1)).alias("k"), F.first("label").alias("label")
+    )
+    return per_sample.groupBy("feature_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.sum("k").cast("bigint").alias("n_occurrences"),
+        F.sum("label").cast("bigint").alias("n_pos"),
     )
 
 
@@ -142,13 +140,10 @@ def denylist_effect(spark: SparkSession, folder: str) -> DataFrame:
     slots = denied_slots(spark, folder)
     deny = denied_slot_list(slots)
     samples = samples_of(spark, folder)
-    all_slots = F.transform(_ids(), lambda i: slot_of(i))
-    denied = F.filter(all_slots, lambda s: s.isin(deny)) if deny else F.array().cast("array<bigint>")
-    flagged = samples.select(F.size("features").alias("before"), denied.alias("denied"))
-    per_slot = (
-        flagged.select(F.explode(_tally(F.col("denied"))).alias("t"))
-        .groupBy(F.col("t.v").alias("slot"))
-        .agg(F.sum("t.k").cast("bigint").alias("removed"), F.count(F.lit(1)).alias("samples_hit"))
+    occ = _tagged_occurrences(samples).where(F.col("slot").isin(deny) if deny else F.lit(False))
+    per_sample_slot = occ.groupBy("slot", "_cw_sid").agg(F.count(F.lit(1)).alias("k"))
+    per_slot = per_sample_slot.groupBy("slot").agg(
+        F.sum("k").cast("bigint").alias("removed"), F.count(F.lit(1)).alias("samples_hit")
     )
     rows = slots.join(per_slot, "slot", "left").select(
         F.col("slot"),
@@ -156,7 +151,10 @@ def denylist_effect(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("samples_hit", F.lit(0)).cast("bigint").alias("samples_hit"),
         F.lit(None).cast("bigint").alias("emptied"),
     )
-    n_denied = F.size("denied")
+    all_slots = F.transform(_ids(), lambda i: slot_of(i))
+    denied = F.filter(all_slots, lambda s: s.isin(deny)) if deny else F.array().cast("array<bigint>")
+    flagged = samples.select(F.size("features").alias("before"), F.size(denied).alias("n_denied"))
+    n_denied = F.col("n_denied")
     total = flagged.agg(
         F.lit(None).cast("bigint").alias("slot"),
         F.coalesce(F.sum(n_denied), F.lit(0)).cast("bigint").alias("removed"),
