@@ -10,7 +10,7 @@ from clickwise.operators.batches import plan_file_batches
 from clickwise.operators.samples import add_bias, denied_slot_list, drop_slots
 from clickwise.operators.sizing import broadcast_if_small
 from clickwise.plans.tables import DENIED_SLOTS_SQL, TRAIN_SAMPLES_SQL, denied_slots, read_table, samples_of
-from clickwise.sources.sample_text import parse_sample_lines, read_samples, sample_line, write_sample_lines
+from clickwise.sources.sample_text import sample_line, store_samples, write_sample_lines
 from clickwise.workspace import cut_lineage, new_run_dir
 
 KEYS = ["path", "line_no"]
@@ -18,10 +18,9 @@ KEYS = ["path", "line_no"]
 MAX_BROADCAST_SLOTS = 1_000_000
 
 
-def parse_training_lines(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """Valid training samples; invalid lines are written to a rejects folder."""
-    samples, rejects = read_samples(read_table(spark, folder, "train_lines"))
-    rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "sample-rejects"))
+def parse_training_lines(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Valid training samples; every line is parsed once and stored with the invalid ones set aside."""
+    samples, _ = store_samples(read_table(spark, folder, "train_lines"), output_path or new_run_dir(spark, "samples"))
     return samples
 
 
@@ -53,32 +52,34 @@ def file_batches(spark: SparkSession, folder: str, files_per_batch: int = 1, byt
     return plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch, byte_limit)
 
 
-def ingest_report(
-    spark: SparkSession, folder: str, samples_path: str | None = None, rejects_path: str | None = None
-) -> DataFrame:
+def ingest_report(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Per eligible training file: line, validity, positive and feature-token counts.
 
-    Also writes the valid samples as a Parquet table and the invalid lines as
-    rejects. Files without lines still get a row of zeros.
+    The lines of the eligible files are parsed once and stored as a columnar
+    table (valid samples with ``path`` and ``line_no``, invalid lines set apart
+    by a validity partition); the per-file counts are read from that table.
+    Files with no lines still get a row of zeros.
     """
     files = plan_file_batches(read_table(spark, folder, "train_files")).select("path", "bytes")
     lines = read_table(spark, folder, "train_lines").join(broadcast_if_small(files.select("path")), "path", "left_semi")
-    samples, rejects = read_samples(lines)
-    samples.write.mode("errorifexists").parquet(samples_path or new_run_dir(spark, "ingested-samples"))
-    rejects.write.mode("errorifexists").parquet(rejects_path or new_run_dir(spark, "ingest-rejects"))
-    parsed = parse_sample_lines(lines)
-    per_file = parsed.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("valid").cast("bigint")).alias("n_valid"),
-        F.sum((~F.col("valid")).cast("bigint")).alias("n_invalid"),
-        F.sum(F.when(F.col("valid"), F.col("label")).otherwise(0).cast("bigint")).alias("n_pos"),
-        F.sum(F.when(F.col("valid"), F.size("features")).otherwise(0).cast("bigint")).alias("n_features"),
+    samples, rejects = store_samples(lines, output_path or new_run_dir(spark, "ingested"))
+    valid = samples.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.sum("label").cast("bigint").alias("n_pos"),
+        F.sum(F.size("features")).cast("bigint").alias("n_features"),
     )
+    invalid = rejects.groupBy("path").agg(F.count(F.lit(1)).alias("n_invalid"))
     zero = F.lit(0).cast("bigint")
-    return files.join(per_file, "path", "left").select(
+    n_valid = F.coalesce(F.col("n_valid"), zero)
+    n_invalid = F.coalesce(F.col("n_invalid"), zero)
+    return files.join(valid, "path", "left").join(invalid, "path", "left").select(
         "path",
         "bytes",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_lines", "n_valid", "n_invalid", "n_pos", "n_features")],
+        (n_valid + n_invalid).alias("n_lines"),
+        n_valid.alias("n_valid"),
+        n_invalid.alias("n_invalid"),
+        F.coalesce(F.col("n_pos"), zero).alias("n_pos"),
+        F.coalesce(F.col("n_features"), zero).alias("n_features"),
     )
 
 

@@ -7,6 +7,8 @@ unless stated otherwise. Samples are ranked by ``(path, line_no)`` and rank
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from clickwise.plans.tables import DEFAULT_DATE, denied_slots, read_table, sampl
 from clickwise.schemas import METRIC_COLUMNS
 from clickwise.sources.metrics_text import write_metrics
 from clickwise.sources.model_text import write_model
-from clickwise.sources.sample_text import read_samples
+from clickwise.sources.sample_text import store_samples
 from clickwise.workspace import new_run_dir
 
 KEYS = ["path", "line_no"]
@@ -274,18 +276,16 @@ def train_and_evaluate(
 ) -> DataFrame:
     """The whole training job over a folder of tables.
 
-    Training and test lines are validated (invalid ones written as rejects),
+    Training and test lines are validated once and stored with the invalid
+    ones set apart (under ``rejects_path``),
     denied slots dropped from training, the bias added, and the saved model
     warm-started over the file batches. The final model (every feature) and
     the test metrics are written; the test samples are scored without the
     denylist.
     """
-    samples, rejects = read_samples(read_table(spark, folder, "train_lines"))
-    test_samples, test_rejects = read_samples(read_table(spark, folder, "test_lines"))
-    rejects_dir = rejects_path or new_run_dir(spark, "train-rejects")
-    rejects.withColumn("folder", F.lit("train")).unionByName(test_rejects.withColumn("folder", F.lit("test"))).write.mode(
-        "errorifexists"
-    ).parquet(rejects_dir)
+    parsed_dir = rejects_path or new_run_dir(spark, "parsed-lines")
+    samples, _ = store_samples(read_table(spark, folder, "train_lines"), os.path.join(parsed_dir, "train"))
+    test_samples, _ = store_samples(read_table(spark, folder, "test_lines"), os.path.join(parsed_dir, "test"))
     plan = plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch)
     _, metrics = train_and_evaluate_frames(
         tag_batches(samples, plan),

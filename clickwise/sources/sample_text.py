@@ -77,6 +77,31 @@ def read_samples(
     return samples, rejects
 
 
+def store_samples(
+    lines: DataFrame, path: str, key_cols: Sequence[str] = ("path", "line_no"), line_col: str = "line"
+) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and store samples and rejects together under ``path``.
+
+    The table is partitioned by validity, so reading back the samples or the
+    rejected lines prunes to one partition and no line is parsed twice.
+    Returns ``(samples, rejects)`` as ``read_samples`` does.
+    """
+    keys = list(key_cols)
+    parsed = parse_sample_lines(lines, line_col)
+    stored = parsed.select(
+        *keys,
+        "label",
+        "features",
+        F.when(~F.col("valid"), F.col(line_col)).alias("line"),
+        "valid",
+    )
+    stored.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    back = lines.sparkSession.read.schema(stored.schema).parquet(path)
+    samples = back.where(F.col("valid")).select(*keys, "label", "features")
+    rejects = back.where(~F.col("valid")).select(*keys, "line")
+    return samples, rejects
+
+
 def sample_line(label: Column | str, features: Column | str) -> Column:
     """The text line of a sample: label, then ``id:value`` tokens, single spaces.
 
