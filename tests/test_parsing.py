@@ -98,3 +98,14 @@ def test_denylist(spark):
     assert sorted(r.slot for r in slots.collect()) == [-1, 6, 13]
     with pytest.raises(Exception):
         read_denylist(spark.createDataFrame([("x",)], "line string")).collect()
+
+
+def test_stored_samples_equal_parsed(spark, tmp_path):
+    from clickwise.sources.sample_text import store_samples
+
+    rows = [("f", i, line) for i, line in enumerate(GOOD + BAD)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    samples, rejects = read_samples(lines)
+    stored, stored_rejects = store_samples(lines, str(tmp_path / "parsed"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, samples.collect()))
+    assert sorted(map(tuple, stored_rejects.collect())) == sorted(map(tuple, rejects.collect()))
