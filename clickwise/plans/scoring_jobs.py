@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clickwise.operators.scoring import attach_state, predict
 from clickwise.plans.tables import SAVED_MODEL_SQL, TEST_SAMPLES_WITH_BIAS_SQL, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
 from clickwise.sources.metrics_text import write_metrics
-from clickwise.sources.sample_text import parse_sample_lines
+from clickwise.sources.sample_text import store_samples
 from clickwise.workspace import new_run_dir
 
 KEYS = ["path", "line_no"]
@@ -67,10 +69,16 @@ def test_metrics_file(spark: SparkSession, folder: str, output_path: str | None
 
 
 def evaluate_saved_model(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
-    """Score the test folder with the saved model, write the metrics file, count invalid lines."""
-    metrics = test_metrics(spark, folder).cache()
-    write_metrics(metrics, output_path or new_run_dir(spark, "metrics"))
-    n_invalid = parse_sample_lines(read_table(spark, folder, "test_lines")).where(~F.col("valid")).count()
+    """Score the test folder with the saved model, write the metrics file, count invalid lines.
+
+    The test lines are parsed once and stored with the invalid ones set apart,
+    so scoring and the invalid count read the same parsed table.
+    """
+    run = output_path or new_run_dir(spark, "evaluation")
+    samples, rejects = store_samples(read_table(spark, folder, "test_lines"), os.path.join(run, "parsed"))
+    metrics = evaluate_scored(predict(add_bias(samples), saved_model(spark, folder))).cache()
+    write_metrics(metrics, os.path.join(run, "metrics"))
+    n_invalid = rejects.count()
     return metrics.select(*METRIC_COLUMNS, F.lit(n_invalid).cast("bigint").alias("n_invalid"))
 
 
