@@ -104,3 +104,32 @@ def test_progressive_validation_first_batch_uses_saved_model(spark, sf0001):
     first = samples_of(spark, sf0001, bias=True).where(F.col("path") == first_path)
     expected = evaluate(first, saved_model(spark, sf0001)).collect()[0]
     assert rows[0].auc == pytest.approx(expected.auc) and rows[0].n_pos == expected.n_pos
+
+
+def test_model_change_report_matches_python(spark, sf0001):
+    before = {r.feature_id: (r.w, r.z, r.n) for r in saved_model(spark, sf0001).collect()}
+    after = {r.feature_id: (r.w, r.z, r.n) for r in training_jobs.warm_start(spark, sf0001).collect()}
+    want = {}
+    for fid in set(before) | set(after):
+        slot = fid >> 32
+        row = want.setdefault(slot, [0, 0, 0, 0, 0, []])
+        b, a = before.get(fid), after.get(fid)
+        if b is None:
+            row[0] += 1
+        else:
+            changed = any(abs(x - y) > 1e-9 * max(abs(x), abs(y)) for x, y in zip(b, a))
+            row[1 if changed else 2] += 1
+            if b[0] != 0 and a[0] == 0:
+                row[3] += 1
+            row[5].append(abs(a[0] - b[0]))
+        if (b is None or b[0] == 0) and a[0] != 0:
+            row[4] += 1
+    got = {r.slot: r for r in training_jobs.model_changes(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for slot, (new, changed, same, zeroed, activated, diffs) in want.items():
+        r = got[slot]
+        assert (r.n_new, r.n_changed, r.n_unchanged, r.n_zeroed, r.n_activated) == (new, changed, same, zeroed, activated)
+        if diffs:
+            assert r.mean_abs_dw == pytest.approx(sum(diffs) / len(diffs), abs=1e-12)
+        else:
+            assert r.mean_abs_dw is None
