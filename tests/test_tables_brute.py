@@ -146,3 +146,33 @@ def test_metrics_per_date_match_pairwise_auc(spark, sf0001):
         got = per_date[d].auc
         assert (got is None and want is None) or got == pytest.approx(want, abs=1e-12)
         assert per_date[d].n_pos == sum(y for _, y in pairs)
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_log_quality_report_matches_python(spark, request, where):
+    import datetime
+
+    folder = request.getfixturevalue(where)
+    rows = read_table(spark, folder, "impression_log").collect()
+    want = {}
+    for r in rows:
+        d = want.setdefault(r.date, {"rows": 0, "distinct": set(), "requests": set(), "null_pos": 0,
+                                     "invalid_item": 0, "invalid_user": 0, "empty_item": 0, "late": 0})
+        d["rows"] += 1
+        d["distinct"].add(tuple(r))
+        d["requests"].add(r.request_id)
+        d["null_pos"] += r.pos is None
+        item, user = parse_list(r.item_feat), parse_list(r.user_feat)
+        d["invalid_item"] += item is None
+        d["invalid_user"] += user is None
+        d["empty_item"] += item == []
+        utc_day = r.log_time.astimezone(datetime.timezone.utc).date()
+        d["late"] += utc_day < datetime.date.fromisoformat(r.date)
+    got = {r.date: r for r in log_jobs.quality_report(spark, folder).collect()}
+    assert set(got) == set(want)
+    for date, d in want.items():
+        g = got[date]
+        assert (g.rows, g.distinct_rows, g.requests, g.null_pos) == (d["rows"], len(d["distinct"]), len(d["requests"]), d["null_pos"])
+        assert (g.invalid_item, g.invalid_user, g.empty_item, g.late) == (
+            d["invalid_item"], d["invalid_user"], d["empty_item"], d["late"]
+        )
