@@ -176,3 +176,15 @@ def test_log_quality_report_matches_python(spark, request, where):
         assert (g.invalid_item, g.invalid_user, g.empty_item, g.late) == (
             d["invalid_item"], d["invalid_user"], d["empty_item"], d["late"]
         )
+
+
+def test_position_ids_match_python(spark, odd):
+    rows = read_table(spark, odd, "impression_log").select("pos").collect()
+    counts = {}
+    for r in rows:
+        counts[r.pos] = counts.get(r.pos, 0) + 1
+    got = {r.pos: (r.feature_id, r.n) for r in log_jobs.position_feature_ids(spark, odd).collect()}
+    assert set(got) == set(counts)
+    for pos, n in counts.items():
+        fid = None if pos is None else murmur3_32(("POS#" + pos).encode("utf-8"), 12345) % 10**9
+        assert got[pos] == (fid, n)
