@@ -188,3 +188,28 @@ def test_position_ids_match_python(spark, odd):
     for pos, n in counts.items():
         fid = None if pos is None else murmur3_32(("POS#" + pos).encode("utf-8"), 12345) % 10**9
         assert got[pos] == (fid, n)
+
+
+def test_fit_with_reconcile_matches_python(spark, sf0001):
+    from helpers import ftrl_sequential
+
+    data = [(y, f) for _, y, f in _train_rows(spark, sf0001)]
+    alpha, beta, l1, l2, k = 0.15, 1.0, 1.0, 1.0, 8
+    sums = {}
+    for s in range(k):
+        local, touched = ftrl_sequential(data[s::k], alpha, beta, l1, l2, {})
+        for i in touched:
+            acc = sums.setdefault(i, [0.0, 0.0, 0.0, 0])
+            for j in range(3):
+                acc[j] += local[i][j]
+            acc[3] += 1
+    want = {}
+    for i, (w, z, n, c) in sums.items():
+        w, z, n = w / c, z / c, n / c
+        if w != 0:
+            t = -((beta + math.sqrt(n)) / alpha + l2) * w
+            z = t + l1 if t > 0 else t - l1
+        if abs(z) <= l1:
+            w = 0.0
+        want[i] = [w, z, n]
+    _close(training_jobs.fit_one_pass_reconciled(spark, sf0001), want)
