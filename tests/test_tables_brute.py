@@ -213,3 +213,19 @@ def test_fit_with_reconcile_matches_python(spark, sf0001):
             w = 0.0
         want[i] = [w, z, n]
     _close(training_jobs.fit_one_pass_reconciled(spark, sf0001), want)
+
+
+@pytest.mark.parametrize("files_per_batch, passes", [(2, 1), (1, 2)])
+def test_batch_training_on_table_matches_python(spark, sf0001, files_per_batch, passes):
+    rows = _train_rows(spark, sf0001)
+    files = sorted(
+        r.path for r in read_table(spark, sf0001, "train_files").where(~F.col("is_dir") & (F.col("bytes") > 0)).collect()
+    )
+    batches = [files[i : i + files_per_batch] for i in range(0, len(files), files_per_batch)]
+    state = {}
+    for batch in batches:
+        data = [(y, f) for p, y, f in rows if p in batch]
+        for _ in range(passes):
+            state = ftrl_sharded(data, 8, 0.15, 1.0, 1.0, 1.0, state)
+    job = training_jobs.fit_two_files_per_batch if files_per_batch == 2 else training_jobs.fit_two_passes_per_batch
+    _close(job(spark, sf0001), state)
