@@ -229,3 +229,24 @@ def test_batch_training_on_table_matches_python(spark, sf0001, files_per_batch,
             state = ftrl_sharded(data, 8, 0.15, 1.0, 1.0, 1.0, state)
     job = training_jobs.fit_two_files_per_batch if files_per_batch == 2 else training_jobs.fit_two_passes_per_batch
     _close(job(spark, sf0001), state)
+
+
+def test_one_round_from_saved_model_matches_python(spark, sf0001):
+    from helpers import ftrl_sequential
+
+    data = [(y, f) for _, y, f in _train_rows(spark, sf0001)]
+    init = {r.feature_id: [r.w, r.z, r.n] for r in saved_model(spark, sf0001).collect()}
+    want = {}
+    for s in range(8):
+        local, touched = ftrl_sequential(data[s::8], 0.15, 1.0, 1.0, 1.0, init)
+        for i in touched:
+            want[(s, i)] = local[i]
+    got = {(r.shard, r.feature_id): (r.w, r.z, r.n) for r in training_jobs.one_round_states(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for key, v in want.items():
+        assert got[key] == pytest.approx(tuple(v), abs=1e-9)
+    averaged = {r.feature_id: r.shards for r in training_jobs.averaged_states(spark, sf0001).collect()}
+    counts = {}
+    for _, i in want:
+        counts[i] = counts.get(i, 0) + 1
+    assert averaged == counts
