@@ -250,3 +250,26 @@ def test_one_round_from_saved_model_matches_python(spark, sf0001):
     for _, i in want:
         counts[i] = counts.get(i, 0) + 1
     assert averaged == counts
+
+
+def test_saved_model_and_samples_round_trip_through_text(spark, odd, tmp_path):
+    from clickwise.plans import model_jobs, sample_jobs
+    from clickwise.sources.model_text import read_model
+    from clickwise.sources.sample_text import lines_from_folder
+
+    out = str(tmp_path / "model")
+    lines = model_jobs.rewrite_saved_model(spark, odd, out, num_files=7)
+    assert lines.count() == saved_model(spark, odd).count()
+    back = sorted(tuple(r) for r in read_model(lines_from_folder(spark, out)).collect())
+    assert back == sorted(tuple(r) for r in saved_model(spark, odd).collect())
+
+    text = str(tmp_path / "samples")
+    written = sample_jobs.rewrite_training_samples(spark, odd, text)
+    again, rejects = read_samples(lines_from_folder(spark, text))
+    assert rejects.count() == 0 and again.count() == written.count()
+    original, _ = read_samples(read_table(spark, odd, "train_lines"))
+
+    def bag(df):
+        return sorted((r.label, tuple((f.id, f.value) for f in r.features)) for r in df.collect())
+
+    assert bag(again) == bag(original)
