@@ -146,6 +146,10 @@ def test_metrics_per_date_match_pairwise_auc(spark, sf0001):
         got = per_date[d].auc
         assert (got is None and want is None) or got == pytest.approx(want, abs=1e-12)
         assert per_date[d].n_pos == sum(y for _, y in pairs)
+    log = read_table(spark, sf0001, "impression_log").collect()
+    for d in dates:
+        bad = sum(1 for r in log if r.date == d and (parse_list(r.item_feat) is None or parse_list(r.user_feat) is None))
+        assert per_date[d].n_rejected == bad
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])
