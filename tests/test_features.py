@@ -142,10 +142,12 @@ def test_build_samples_has_no_python_in_plan(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_daily_lines_read_back_as_built(spark, sf001):
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_daily_lines_read_back_as_built(spark, request, where):
     from clickwise.plans.log_jobs import daily_sample_lines
     from clickwise.plans.tables import read_table
 
+    sf001 = request.getfixturevalue(where)
     lines = daily_sample_lines(spark, sf001, "2026-03-05")
     parsed, rejects = read_samples(
         lines.select(F.col("request_id").alias("path"), F.monotonically_increasing_id().alias("line_no"), "line")
