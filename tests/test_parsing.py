@@ -109,3 +109,15 @@ def test_stored_samples_equal_parsed(spark, tmp_path):
     stored, stored_rejects = store_samples(lines, str(tmp_path / "parsed"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, samples.collect()))
     assert sorted(map(tuple, stored_rejects.collect())) == sorted(map(tuple, rejects.collect()))
+
+
+def test_folder_reads_only_its_own_files(spark, tmp_path):
+    folder = tmp_path / "in"
+    (folder / "sub").mkdir(parents=True)
+    (folder / "a").write_text("1 1:1\n0 2:1\n")
+    (folder / "c").write_text("1\n")
+    (folder / "empty").write_text("")
+    (folder / "_SUCCESS").write_text("")
+    (folder / "sub" / "f").write_text("1 9:9\n")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines_from_folder(spark, str(folder)).collect())
+    assert got == [("a", 1, "1 1:1"), ("a", 2, "0 2:1"), ("c", 1, "1")]
