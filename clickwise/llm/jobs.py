@@ -10,11 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.exact_dedup import exact_duplicates
+from clickwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from clickwise.llm.length_buckets import pack_batches, word_count
 from clickwise.llm.near_duplicates import near_duplicates
 from clickwise.llm.near_vectors import near_vectors
+from clickwise.llm.personal_data import find_personal_data
 from clickwise.llm.source_mixing import mix_sources
+from clickwise.llm.suffix_tree import score_texts
 from clickwise.llm.token_files import read_token_files, write_token_files
 from clickwise.llm.toxicity import predict_categories, train_toxicity_chain
 from clickwise.workspace import new_run_dir
@@ -75,3 +77,46 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of links at cosine 0.95 and its component."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents; a seventh is held out from training, by a hash of the identifier."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: regular entities and those found by context."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
+# Stages of a corpus pipeline: ``docs`` is what the stage before kept.
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that the toxicity chain does not reject. It learns from the labelled part of ``docs``."""
+    scored = _toxicity_of(docs, _table(spark, folder, "labels"))
+    rejected = scored.where("p_toxic > 0.5").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+
+
+def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every text."""
+    return drop_exact_duplicates(docs)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of every class of near copies."""
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+
+
+def with_mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document at least once, those of small sources up to twice."""
+    return mix_sources(docs, max_passes=2.0).drop("_pass", "_order")
+
+
+def in_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document's length bucket, batch and slot."""
+    return pack_batches(docs)
