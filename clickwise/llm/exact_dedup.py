@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 from clickwise.workspace import cut_lineage, new_run_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_STORE = "spark.sql.streaming.stateStore."
+_STATE_SETTINGS = {
+    _STORE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STORE + "rocksdb.changelogCheckpointing.enabled": "true",
+    # Each partition has a store; preallocated logs would take megabytes in every one.
+    _STORE + "rocksdb.allowFAllocate": "false",
+}
 _SALTS = 64
 
 
@@ -69,9 +73,9 @@ def update_index(spark, state_dir: str) -> None:
         .groupBy("digest")
         .agg(F.count("*").alias("group_size"), F.max(_rank("n_chars", "doc_id")).alias("keeper"))
     )
-    before = {name: spark.conf.get(name, None) for name in (_PROVIDER, _CHANGELOG)}
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    spark.conf.set(_CHANGELOG, "true")
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
 
     def store(changed: DataFrame, epoch: int) -> None:
         changed.write.mode("overwrite").parquet(os.path.join(state_dir, "index", f"epoch={epoch}"))
