@@ -150,7 +150,7 @@ def train_toxicity_chain(
     categories: Sequence[str],
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_labelled: int = 10_000,
+    max_labelled: int = 6_000,
     folds: int = 4,
 ) -> list[LinearModel]:
     """Fit the chain on labelled documents; ``labels`` has the identifier and a 0/1 column per category.
@@ -181,7 +181,10 @@ def train_toxicity_chain(
     lists = table.column("features").combine_chunks()
     lengths = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    features = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    features = lists.flatten().to_numpy(zero_copy_only=False)
+    # A feature of one or two documents is never telling; most are.
+    common = np.bincount(features, minlength=1 << FEATURE_BITS)[features] >= 3
+    rows, features = rows[common].astype(np.int32), features[common]
     targets = np.column_stack([table.column(c).to_numpy() for c in kept[1:]]) if len(lengths) else np.zeros((0, len(names)))
     return fit_chain(rows, features, targets, np.arange(len(lengths)) % folds)
 
