@@ -222,7 +222,7 @@ def grow_tree(
         given = np.bincount(place[known], mass[known], len(table))
         share = 1 - given
         with_state = mass + share[place] * below[part.index] if len(table) else mass
-        gain = np.bincount(place[known], (part["n"].to_numpy() * np.log(with_state / below[part.index]))[known], len(table))
+        gain = np.bincount(place[known], (part["n"].to_numpy() * np.log(with_state / below[part.index]))[known], len(table)).astype(np.float64)
         rest = totals - np.bincount(place[known], part["n"].to_numpy()[known], len(table))
         gain += np.maximum(rest, 0) * np.log(np.maximum(share, 1e-12))
         retained = gain >= least_gain
