@@ -45,17 +45,31 @@ POSITION_BUCKETS = 10**9
 BIAS_ID = 0
 
 
+_WHOLE_NUMBER = r"^[+-]?[0-9]++(?:\.0*+)?\z"
+_DECIMAL = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
 def _to_bigint(s: Column) -> Column:
-    as_long = s.try_cast("bigint")
-    as_dec = s.try_cast("decimal(38,6)")
-    integral = F.when(as_dec == F.floor(as_dec), as_dec.try_cast("bigint"))
-    return F.coalesce(as_long, integral)
+    """A whole number within 64 bits; ``12.0`` counts as 12, ``12.5`` and ``2d`` give null."""
+    return F.when(s.rlike(_WHOLE_NUMBER), F.substring_index(s, ".", 1).try_cast("bigint"))
+
+
+def _to_double(s: Column) -> Column:
+    """A finite decimal number; ``NaN``, ``Infinity`` and ``2d`` give null."""
+    value = s.try_cast("double")
+    return F.when(s.rlike(_DECIMAL) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def raw_named_features(json_col: Column | str) -> Column:
-    """``from_json`` of a feature list with string fields (step one of parsing)."""
+    """``from_json`` of a feature list with string fields (step one of parsing).
+
+    The parser reads a prefix of bad text and wraps a bare object. Parsed as the
+    first of two lists, of which the second is empty, only one whole list passes.
+    """
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.from_json(c, _RAW_NAMED)
+    lists = F.from_json(F.concat(F.lit("["), c, F.lit(",[]]")), T.ArrayType(_RAW_NAMED))
+    whole = F.filter(F.array(lists), lambda pair: (F.size(pair) == 2) & (F.size(F.get(pair, F.lit(1))) == 0))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def typed_named_features(raw: Column) -> Column:
@@ -65,7 +79,7 @@ def typed_named_features(raw: Column) -> Column:
         lambda f: F.struct(
             f["key"].alias("key"),
             _to_bigint(f["id"]).alias("id"),
-            f["value"].try_cast("double").alias("value"),
+            _to_double(f["value"]).alias("value"),
         ),
     )
 

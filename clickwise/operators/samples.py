@@ -26,8 +26,9 @@ from clickwise.functions.features import (
 )
 from clickwise.operators.selection import rows_where
 from clickwise.schemas import FEATURES
+from clickwise.workspace import cut_lineage
 
-# A denylist is configuration: it is gathered into the plan as a literal set.
+# A denylist up to this size becomes a literal set in the plan; a longer one is joined.
 MAX_DENIED_SLOTS = 100_000
 # Distinct positions hashed once and broadcast back, up to this many.
 MAX_BROADCAST_POSITIONS = 1_000_000
@@ -171,18 +172,35 @@ def add_bias(samples: DataFrame, features_col: str = "features") -> DataFrame:
     return samples.withColumn(features_col, with_bias(features_col))
 
 
-def denied_slot_list(slots: DataFrame | Sequence[int]) -> list[int]:
-    """The denied slots as a Python list, refusing a list too large to inline."""
+def denied_slot_list(slots: DataFrame | Sequence[int]) -> list[int] | None:
+    """The denied slots as a Python list, or None when there are too many to inline."""
     if isinstance(slots, DataFrame):
         rows = slots.select(F.col("slot").cast("bigint")).distinct().limit(MAX_DENIED_SLOTS + 1).collect()
         values = [r[0] for r in rows if r[0] is not None]
     else:
         values = sorted({int(s) for s in slots})
     if len(values) > MAX_DENIED_SLOTS:
-        raise ValueError(f"slot denylist holds more than {MAX_DENIED_SLOTS} slots")
+        return None
     return sorted(values)
 
 
+def drop_slots_by_join(samples: DataFrame, slots: DataFrame, features_col: str = "features") -> DataFrame:
+    """``drop_slots`` for a denylist of any length: features are anti-joined and put back in order."""
+    numbered = cut_lineage(samples.withColumn("_cw_row", F.monotonically_increasing_id()))
+    kept = (
+        numbered.select("_cw_row", F.posexplode(features_col).alias("_cw_at", "_cw_feature"))
+        .withColumn("_cw_slot", slot_of(F.col("_cw_feature.id")))
+        .join(slots.select(F.col("slot").cast("bigint").alias("_cw_slot")).distinct(), "_cw_slot", "left_anti")
+        .groupBy("_cw_row")
+        .agg(F.array_sort(F.collect_list(F.struct("_cw_at", "_cw_feature"))).alias("_cw_kept"))
+    )
+    features = F.when(
+        F.col(features_col).isNotNull(),
+        F.coalesce(F.transform("_cw_kept", lambda f: f["_cw_feature"]), F.array().cast(samples.schema[features_col].dataType)),
+    )
+    return numbered.join(kept, "_cw_row", "left").withColumn(features_col, features).select(*samples.columns)
+
+
 def drop_slots(samples: DataFrame, slots: DataFrame | Sequence[int], features_col: str = "features") -> DataFrame:
     """Remove features whose slot (``id >> 32``, with sign) is denied.
 
@@ -191,6 +209,10 @@ def drop_slots(samples: DataFrame, slots: DataFrame | Sequence[int], features_co
     the bias.
     """
     denied = denied_slot_list(slots)
+    if denied is None:
+        if not isinstance(slots, DataFrame):
+            slots = samples.sparkSession.createDataFrame([(int(s),) for s in slots], "slot bigint")
+        return drop_slots_by_join(samples, slots, features_col)
     if not denied:
         return samples
     return samples.withColumn(

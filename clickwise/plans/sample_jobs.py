@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.features import slot_of
 from clickwise.operators.batches import plan_file_batches
-from clickwise.operators.samples import add_bias, denied_slot_list, drop_slots
+from clickwise.operators.samples import add_bias, drop_slots
 from clickwise.operators.sizing import broadcast_if_small
 from clickwise.plans.tables import DENIED_SLOTS_SQL, TRAIN_SAMPLES_SQL, denied_slots, read_table, samples_of
 from clickwise.sources.sample_text import sample_line, store_samples, write_sample_lines
@@ -15,7 +15,6 @@ from clickwise.workspace import cut_lineage, new_run_dir
 
 KEYS = ["path", "line_no"]
 # Slot lists up to this size are broadcast.
-MAX_BROADCAST_SLOTS = 1_000_000
 
 
 def parse_training_lines(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
@@ -139,9 +138,8 @@ def feature_counts(spark: SparkSession, folder: str) -> DataFrame:
 def denylist_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What the denylist removes: per denied slot, and a total row with ``slot`` null."""
     slots = denied_slots(spark, folder)
-    deny = denied_slot_list(slots)
     samples = samples_of(spark, folder)
-    occ = _tagged_occurrences(samples).where(F.col("slot").isin(deny) if deny else F.lit(False))
+    occ = _tagged_occurrences(samples).join(slots.select("slot"), "slot", "left_semi")
     per_sample_slot = occ.groupBy("slot", "_cw_sid").agg(F.count(F.lit(1)).alias("k"))
     per_slot = per_sample_slot.groupBy("slot").agg(
         F.sum("k").cast("bigint").alias("removed"), F.count(F.lit(1)).alias("samples_hit")
@@ -152,9 +150,8 @@ def denylist_effect(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("samples_hit", F.lit(0)).cast("bigint").alias("samples_hit"),
         F.lit(None).cast("bigint").alias("emptied"),
     )
-    all_slots = F.transform(_ids(), lambda i: slot_of(i))
-    denied = F.filter(all_slots, lambda s: s.isin(deny)) if deny else F.array().cast("array<bigint>")
-    flagged = samples.select(F.size("features").alias("before"), F.size(denied).alias("n_denied"))
+    left = drop_slots(samples.withColumn("before", F.size("features")), slots)
+    flagged = left.select("before", (F.col("before") - F.size("features")).alias("n_denied"))
     n_denied = F.col("n_denied")
     total = flagged.agg(
         F.lit(None).cast("bigint").alias("slot"),
@@ -173,34 +170,15 @@ def _slot_occurrences(samples: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_per_slot(
-    spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Per slot: distinct ids (HyperLogLog++, exact for small slots) and exact occurrences.
-
-    A sketch with ``rsd`` relative error estimates every slot in one partially
-    aggregated pass. Small slots, where a single register collision is already
-    a large relative error, are then counted exactly: only their ids take part
-    in a distinct aggregate, so that pass stays small (at most
-    ``exact_below`` ids per small slot).
-    """
-    occ = _slot_occurrences(samples_of(spark, folder))
-    sketch = occ.groupBy("slot").agg(
-        F.approx_count_distinct("feature_id", rsd).alias("approx_ids"), F.count(F.lit(1)).alias("occurrences")
-    )
-    sketch = cut_lineage(sketch)
-    small = sketch.where(F.col("approx_ids") < F.lit(exact_below)).select("slot")
-    # One row per slot: slots are few (the high 32 bits of an id), and the count bounds them.
-    small = F.broadcast(small) if small.count() <= MAX_BROADCAST_SLOTS else small
-    exact = (
-        occ.join(small, "slot")
-        .select("slot", "feature_id")
-        .distinct()
+def approx_distinct_per_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slot: estimated distinct ids (a HyperLogLog sketch of 2^14 registers) and exact occurrences."""
+    return (
+        _slot_occurrences(samples_of(spark, folder))
         .groupBy("slot")
-        .agg(F.count(F.lit(1)).alias("exact_ids"))
-    )
-    return sketch.join(exact, "slot", "left").select(
-        "slot", F.coalesce("exact_ids", "approx_ids").alias("distinct_ids"), "occurrences"
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("feature_id", 14)).alias("distinct_ids"),
+            F.count(F.lit(1)).alias("occurrences"),
+        )
     )
 
 

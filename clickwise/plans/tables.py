@@ -21,17 +21,8 @@ DEFAULT_DATE = "2026-03-05"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; spread it over the cluster's cores when its files give fewer splits.
-
-    Large tables already come in many splits and are read as they are; a table
-    of a few large row groups would otherwise leave most cores idle in the
-    per-row parsing that follows.
-    """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read one table; how it is split is left to Spark's file settings."""
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def samples_of(spark: SparkSession, folder: str, table: str = "train_lines", bias: bool = False) -> DataFrame:

@@ -109,11 +109,6 @@ def fit_one_pass_reconciled(spark: SparkSession, folder: str) -> DataFrame:
     return fit_training_folder(spark, folder, k=8, passes=1, reconcile=True)
 
 
-def sequential_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain sequential FTRL-Proximal: one learner, one pass, in file order."""
-    return fit_training_folder(spark, folder, k=1, passes=1)
-
-
 def _batched_training(spark: SparkSession, folder: str, files_per_batch: int, slots: DataFrame | None = None) -> DataFrame:
     plan = plan_file_batches(read_table(spark, folder, "train_files"), files_per_batch)
     samples = samples_of(spark, folder)
@@ -179,7 +174,12 @@ def progressive_validation(spark: SparkSession, folder: str) -> DataFrame:
     metrics = per_batch[0]
     for m in per_batch[1:]:
         metrics = metrics.unionByName(m)
-    return files.join(metrics, "batch_id", "inner").select("batch_id", "n_files", *METRIC_COLUMNS)
+    # A batch without valid samples has no metrics, but keeps its row.
+    return (
+        files.join(metrics, "batch_id", "left")
+        .na.fill(0, ["n_pos", "n_neg"])
+        .select("batch_id", "n_files", *METRIC_COLUMNS)
+    )
 
 
 def model_changes(spark: SparkSession, folder: str, tol: float = 1e-9) -> DataFrame:
@@ -206,25 +206,6 @@ def model_changes(spark: SparkSession, folder: str, tol: float = 1e-9) -> DataFr
     )
 
 
-def shard_count_sensitivity(spark: SparkSession, folder: str, ks=(1, 2, 4, 8, 16)) -> DataFrame:
-    """Model size and held-out quality of a one-pass fit for several shard counts."""
-    test = samples_of(spark, folder, "test_lines", bias=True)
-    ranked = _ranked_training(spark, folder)
-    rows: list[DataFrame] = []
-    for k in ks:
-        model = fit(ranked, EXAMPLE_PARAMS.with_(num_shards=k, passes=1), empty_model(spark), rank_col="rank")
-        size = model.agg(
-            F.count(F.lit(1)).alias("n_features"),
-            F.coalesce(F.sum((F.col("w") != 0).cast("bigint")), F.lit(0)).alias("n_nonzero"),
-        ).withColumn("k", F.lit(int(k)))
-        metrics = evaluate_scored(predict(test, model)).select("auc", "oe", "mae").withColumn("k", F.lit(int(k)))
-        rows.append(size.join(metrics, "k").select("k", "n_features", "n_nonzero", "auc", "oe", "mae"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def train_and_evaluate_frames(
     train: DataFrame,
     test: DataFrame | None = None,

@@ -20,7 +20,8 @@ from clickwise.operators.sizing import broadcast_if_small
 
 _ID = r"[+-]?[0-9]+"
 _VALUE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-SAMPLE_LINE_PATTERN = rf"^[01](?: {_ID}:{_VALUE})* *$"
+# Possessive, so that a line of any length is matched without recursion.
+SAMPLE_LINE_PATTERN = rf"^[01](?: {_ID}:{_VALUE})*+ *\z"
 _MAX_DOUBLE = 1.7976931348623157e308
 
 

@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,13 +41,3 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck_for(folder):
-    """A DuckDB connection with every table of ``folder`` as a view of its name."""
-    con = duckdb.connect()
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            path = os.path.join(folder, name)
-            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con

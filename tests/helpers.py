@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import struct
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -119,3 +121,13 @@ def murmur3_32(data: bytes, seed: int) -> int:
     h = (h * 0xC2B2AE35) & 0xFFFFFFFF
     h ^= h >> 16
     return h
+
+
+def duck_for(folder):
+    """A DuckDB connection with every table of ``folder`` as a view of its name."""
+    con = duckdb.connect()
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            path = os.path.join(folder, name)
+            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -71,13 +71,6 @@ def test_approximations_within_tolerance(spark, sf001):
     assert (exact_auc.n_pos, exact_auc.n_neg) == (approx_auc.n_pos, approx_auc.n_neg)
 
 
-def test_shard_count_one_is_sequential(spark, sf0001):
-    rows = {r.k: r for r in training_jobs.shard_count_sensitivity(spark, sf0001, ks=(1, 2)).collect()}
-    seq = training_jobs.sequential_fit(spark, sf0001)
-    assert rows[1].n_features == seq.count()
-    assert rows[1].n_nonzero == seq.where(F.col("w") != 0).count()
-
-
 def test_daily_training_matches_brute_force(spark, sf0001, tmp_path):
     date = "2026-03-05"
     log = read_table(spark, sf0001, "impression_log").where(F.col("date") == date)

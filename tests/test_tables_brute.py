@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from clickwise.plans import log_jobs, scoring_jobs, training_jobs
 from clickwise.plans.tables import TRAIN_SAMPLES_SQL, read_table, saved_model
 from clickwise.sources.sample_text import read_samples
-from conftest import duck_for
-from helpers import ftrl_sharded, murmur3_32
+from helpers import duck_for, ftrl_sharded, murmur3_32
 
 POSITIVE = {"2", "21", "3", "7", "18"}
 
@@ -195,7 +194,7 @@ def test_position_ids_match_python(spark, odd):
 
 
 def test_fit_with_reconcile_matches_python(spark, sf0001):
-    from helpers import ftrl_sequential
+    from helpers import duck_for, ftrl_sequential
 
     data = [(y, f) for _, y, f in _train_rows(spark, sf0001)]
     alpha, beta, l1, l2, k = 0.15, 1.0, 1.0, 1.0, 8
@@ -236,7 +235,7 @@ def test_batch_training_on_table_matches_python(spark, sf0001, files_per_batch,
 
 
 def test_one_round_from_saved_model_matches_python(spark, sf0001):
-    from helpers import ftrl_sequential
+    from helpers import duck_for, ftrl_sequential
 
     data = [(y, f) for _, y, f in _train_rows(spark, sf0001)]
     init = {r.feature_id: [r.w, r.z, r.n] for r in saved_model(spark, sf0001).collect()}
