@@ -31,7 +31,7 @@ from clickwise.workspace import cut_lineage
 
 END = np.uint64(1)
 _PAIR, _TRIPLE = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 1_000_000
 
 
 class Tree(NamedTuple):
