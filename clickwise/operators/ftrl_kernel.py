@@ -1,11 +1,11 @@
 """The sequential FTRL-Proximal pass of one shard (one local learner).
 
 Each sample's update depends on the one before, so no aggregate or window can
-express it; this is the only step of training that runs in Python. Spark hands
-the kernel one shard's samples and the state of exactly the features that shard
-uses (never the whole model), and the kernel returns the state of every feature
-it touched. The loop works on flat Python lists with ids mapped to dense
-positions once, per McMahan et al., "Ad Click Prediction: a View from the
+express it; this is the only step of training that runs in Python. Spark streams
+each shard to the kernel as Arrow batches: first the state of exactly the
+features that shard uses (never the whole model), then its samples in learning
+order. Only that state and one batch of samples are in memory at a time. The
+update is that of McMahan et al., "Ad Click Prediction: a View from the
 Trenches" (KDD 2013), with the weight ``w`` stored in the state rather than
 re-derived, because averaged states keep their averaged ``w``.
 
@@ -24,46 +24,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
-STATE_COLUMNS = ["shard", "feature_id", "w", "z", "n"]
+OUTPUT_ROWS = 100_000
 
 
-def run_shard(samples: pd.DataFrame, state: pd.DataFrame, alpha: float, beta: float, l1: float, l2: float) -> tuple:
-    """Learn one shard in ``ord`` order; return ``(feature_ids, w, z, n)`` of the touched features.
+def learn(lengths, labels, pos, vals, w, z, n, alpha: float, beta: float, l1: float, l2: float) -> None:
+    """Learn samples in order, updating the lists ``w``, ``z`` and ``n`` in place.
 
-    ``samples`` has ``ord``, ``label``, ``ids`` and ``vals`` (arrays), and
-    optionally ``tie``, which orders samples sharing an ``ord``;
-    ``state`` has ``feature_id``, ``w``, ``z``, ``n`` (nulls mean a new feature)
-    and must cover every id in ``samples``.
+    Sample ``i`` has ``lengths[i]`` features; ``pos`` and ``vals`` hold the
+    features of all samples one after another, ``pos`` as positions in the state.
     """
-    samples = samples.sort_values(["ord", "tie"] if "tie" in samples.columns else ["ord"], kind="stable")
-    fids = state["feature_id"].to_numpy(dtype=np.int64)
-    order = np.argsort(fids, kind="stable")
-    sorted_ids = fids[order]
-    w = state["w"].fillna(0.0).to_numpy(dtype=np.float64).tolist()
-    z = state["z"].fillna(0.0).to_numpy(dtype=np.float64).tolist()
-    n = state["n"].fillna(0.0).to_numpy(dtype=np.float64).tolist()
-    touched = np.zeros(len(fids), dtype=bool)
-
-    id_lists = samples["ids"].tolist()
-    val_lists = samples["vals"].tolist()
-    lengths = [0 if ids is None else len(ids) for ids in id_lists]
-    total = sum(lengths)
-    if total:
-        flat_ids = np.concatenate([np.asarray(a, dtype=np.int64) for a in id_lists if a is not None and len(a)])
-        flat_vals = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_lists if a is not None and len(a)])
-        found = np.searchsorted(sorted_ids, flat_ids)
-        if np.any(found >= len(sorted_ids)) or np.any(sorted_ids[np.minimum(found, len(sorted_ids) - 1)] != flat_ids):
-            raise ValueError("state slice does not cover every feature of the shard")
-        positions = order[found]
-        touched[positions] = True
-        pos = positions.tolist()
-        vals = flat_vals.tolist()
-    else:
-        pos, vals = [], []
-
-    labels = samples["label"].astype("float64").tolist()
     sqrt, exp = math.sqrt, math.exp
     start = 0
     for length, y in zip(lengths, labels):
@@ -91,33 +62,76 @@ def run_shard(samples: pd.DataFrame, state: pd.DataFrame, alpha: float, beta: fl
                 w[i] = ((l1 if zi > 0 else -l1) - zi) / ((beta + sqrt(ni)) / alpha + l2)
         start = end
 
-    keep = np.flatnonzero(touched)
-    return (
-        fids[keep],
-        np.asarray(w, dtype=np.float64)[keep],
-        np.asarray(z, dtype=np.float64)[keep],
-        np.asarray(n, dtype=np.float64)[keep],
-    )
 
+class ShardState:
+    """The state of one shard's features: arrays in ascending feature id."""
+
+    def __init__(self, shard: int):
+        self.shard = shard
+        self.parts: list[tuple] = []
+        self.columns: list[np.ndarray] | None = None
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        """Take state rows; all of them come before the first sample."""
+        self.parts.append(tuple(rows.column(c).to_numpy(zero_copy_only=False) for c in ("ord", "w", "z", "n")))
+
+    def arrays(self) -> list[np.ndarray]:
+        if self.columns is None:
+            self.columns = [np.concatenate(c) for c in zip(*self.parts)] or [np.empty(0, np.int64)] + [np.empty(0)] * 3
+            self.parts = []
+        return self.columns
+
+    def learn(self, rows: pa.RecordBatch, rates: tuple[float, float, float, float]) -> None:
+        """Learn a run of samples; only the features they use become Python numbers."""
+        ids, *state = self.arrays()
+        used, pos = np.unique(rows.column("ids").flatten().to_numpy(), return_inverse=True)
+        at = np.searchsorted(ids, used)
+        if len(used) and (at[-1] >= len(ids) or np.any(ids[at] != used)):
+            raise ValueError("the state does not cover every feature of the shard")
+        lengths = rows.column("ids").value_lengths().fill_null(0).to_pylist()
+        local = [column[at].tolist() for column in state]
+        learn(lengths, rows.column("label").to_pylist(), pos.tolist(), rows.column("vals").flatten().to_pylist(), *local, *rates)
+        for column, values in zip(state, local):
+            column[at] = values
+
+    def output(self):
+        """The learned state as record batches."""
+        columns = self.arrays()
+        for start in range(0, len(columns[0]), OUTPUT_ROWS):
+            ids, w, z, n = (c[start : start + OUTPUT_ROWS] for c in columns)
+            shard = np.full(len(ids), self.shard, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (shard, ids, w, z, n)], names=["shard", "feature_id", "w", "z", "n"]
+            )
 
-def shard_kernel(alpha: float, beta: float, l1: float, l2: float):
-    """A cogroup function ``(key, samples, state) -> touched state rows`` for ``applyInPandas``."""
 
-    def apply(key, samples: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        if samples.empty:
-            return pd.DataFrame({c: pd.Series(dtype="float64") for c in STATE_COLUMNS}).astype(
-                {"shard": "int32", "feature_id": "int64"}
-            )
-        shard = int(samples["shard"].iloc[0])
-        fids, w, z, n = run_shard(samples, state, alpha, beta, l1, l2)
-        return pd.DataFrame(
-            {
-                "shard": np.full(len(fids), shard, dtype=np.int32),
-                "feature_id": fids,
-                "w": w,
-                "z": z,
-                "n": n,
-            }
-        )
-
-    return apply
+def shard_learner(alpha: float, beta: float, l1: float, l2: float):
+    """A function for ``mapInArrow`` that learns the shards of a partition one after another.
+
+    Rows arrive sorted by ``shard``, state before samples (``is_sample``), then
+    ``ord``: the feature id of a state row, the learning order of a sample.
+    """
+
+    def learn_partition(batches):
+        current = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shards = batch.column("shard").to_numpy()
+            is_sample = batch.column("is_sample").to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((np.diff(shards) != 0) | (is_sample[1:] != is_sample[:-1])) + 1
+            starts = [0, *changes.tolist()]
+            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+                if current is None or current.shard != shards[start]:
+                    if current is not None:
+                        yield from current.output()
+                    current = ShardState(int(shards[start]))
+                run = batch.slice(start, end - start)
+                if is_sample[start]:
+                    current.learn(run, (alpha, beta, l1, l2))
+                else:
+                    current.add(run)
+        if current is not None:
+            yield from current.output()
+
+    return learn_partition

@@ -4,17 +4,17 @@ One round of training on a batch of samples:
 
 1. ``assign_shards``: every sample gets a shard (local learner) and an order.
 2. ``train_shards``: the distinct ``(shard, feature_id)`` pairs are joined to
-   the model to give each shard only the state it needs; samples and state are
-   cogrouped by shard and each shard learns sequentially (``ftrl_kernel``).
-   Only touched features come back.
+   the model to give each shard only the state it needs; state and samples are
+   sorted into one partition per shard, and each shard learns sequentially as
+   its rows stream by (``ftrl_kernel``). Only touched features come back.
 3. ``average_states``: per feature, the plain mean of ``w``, ``z`` and ``n``
    over the shards that touched it (a partial + final hash aggregate).
 4. optional ``reconcile_state``, then ``upsert_model`` into the model.
 
 The model is a DataFrame ``(feature_id, w, z, n)`` hash-partitioned by
 ``feature_id`` and cut from its lineage after every round, so neither the
-driver nor any single task ever holds it whole. A shard's samples must fit in
-one Python worker; scale with more shards or smaller batches.
+driver nor any single task ever holds it whole. A worker holds the state of its
+shard's features and one Arrow batch of samples, however many samples there are.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from clickwise.operators import ftrl_kernel
-from clickwise.operators.ftrl_kernel import shard_kernel
+from clickwise.operators.ftrl_kernel import shard_learner
 from clickwise.operators.ordering import with_row_index
 from clickwise.params import FtrlParams
 from clickwise.schemas import MODEL_SCHEMA, SHARD_STATE_SCHEMA
@@ -74,17 +74,28 @@ def shuffle_order(samples: DataFrame, seed: int, pass_no: int, rank_col: str = "
     return samples.withColumn("ord", F.xxhash64(F.lit(int(seed)), F.lit(int(pass_no)), F.col(rank_col)))
 
 
-def _learner_input(samples: DataFrame) -> DataFrame:
-    # ``tie`` orders samples that share an ``ord`` by content, so the learning
-    # order never depends on the order rows arrive from the shuffle.
-    return samples.select(
-        "shard",
+def _learner_rows(sharded: DataFrame, model: DataFrame) -> DataFrame:
+    """State and samples in one table, ready to sort into learning order.
+
+    ``tie`` orders samples that share an ``ord`` by content, so the learning
+    order never depends on the order rows arrive from the shuffle.
+    """
+    samples = sharded.select(
+        F.col("shard").cast("int").alias("shard"),
+        F.lit(True).alias("is_sample"),
         F.col("ord").cast("bigint").alias("ord"),
         F.xxhash64("label", "features").alias("tie"),
-        F.col("label").cast("int").alias("label"),
+        F.col("label").cast("double").alias("label"),
         F.transform("features", lambda f: f["id"]).alias("ids"),
         F.transform("features", lambda f: f["value"]).alias("vals"),
     )
+    state = state_slices(sharded, model).select(
+        "shard",
+        F.lit(False).alias("is_sample"),
+        F.col("feature_id").alias("ord"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("w", "z", "n")],
+    )
+    return state.unionByName(samples, allowMissingColumns=True)
 
 
 def state_slices(sharded: DataFrame, model: DataFrame) -> DataFrame:
@@ -129,21 +140,20 @@ def train_shards(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> Da
     """One sequential pass per shard from the same starting model.
 
     ``sharded`` needs ``shard`` (``0 .. num_shards - 1``), ``ord``, ``label``
-    and ``features``. Samples and state are partitioned into exactly one
-    partition per shard (explicit repartitions, which adaptive execution does
-    not merge), so all learners run in parallel. Returns
+    and ``features``. State and samples are partitioned into exactly one
+    partition per shard (an explicit repartition, which adaptive execution does
+    not merge), so all learners run in parallel; the sort spills to disk, so a
+    shard may hold more samples than fit in memory. Returns
     ``(shard, feature_id, w, z, n)`` for every feature each shard touched.
     """
     k = params.num_shards
     keys = shard_partition_keys(sharded.sparkSession, k)
     key_of = F.element_at(F.array(*[F.lit(x) for x in keys]), F.col("shard") + 1)
-    kernel = shard_kernel(params.alpha, params.beta, params.l1, params.l2)
-    learner = _learner_input(sharded).withColumn("_cw_pkey", key_of).repartition(k, "_cw_pkey")
-    state = state_slices(sharded, model).withColumn("_cw_pkey", key_of).repartition(k, "_cw_pkey")
     return (
-        learner.groupBy("_cw_pkey")
-        .cogroup(state.groupBy("_cw_pkey"))
-        .applyInPandas(kernel, schema=SHARD_STATE_SCHEMA)
+        _learner_rows(sharded, model)
+        .repartition(k, key_of)
+        .sortWithinPartitions("shard", "is_sample", "ord", "tie")
+        .mapInArrow(shard_learner(params.alpha, params.beta, params.l1, params.l2), SHARD_STATE_SCHEMA)
     )
 
 

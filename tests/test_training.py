@@ -137,6 +137,20 @@ def test_fit_matches_brute_force(spark, k):
     _close(got, {i: tuple(v) for i, v in state.items()}, tol=1e-9)
 
 
+def test_shards_stream_in_small_arrow_batches(spark):
+    rows = _random_rows(90, seed=4)
+    params = FtrlParams(alpha=0.15, num_shards=3, passes=2)
+    samples = _samples(spark, rows)
+    whole = _model(fit(samples, params, order=["path", "line_no"]))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        _close(_model(fit(samples, params, order=["path", "line_no"])), whole, tol=0)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_sequential_equals_one_shard(spark):
     rows = _random_rows(80, seed=11)
     got = _model(fit(_samples(spark, rows), FtrlParams(alpha=0.15, num_shards=1), order=["path", "line_no"]))
