@@ -1,55 +1,65 @@
 """Training over ordered batches, with saved model versions and restarts.
 
-``fit_batches`` ranks all samples once (batch, then the in-batch order) with
-a range-partitioned index, stages them as Parquet partitioned by ``batch_id``
-so each batch is read by partition pruning rather than a scan of everything,
-and then runs ``fit`` per batch in order, carrying the model forward.
-
-With a ``model_dir``, the model after every finished batch is written as text
-(``id w z n``, every feature) to ``model_dir/batch=<id>`` and the batch is
-appended to ``model_dir/_progress``. A restarted run reads the progress,
-loads the model of the last finished batch and continues with the next batch,
-so no batch is trained twice or skipped.
+``fit_batches`` sorts all samples once by batch and in-batch order, stores them
+as Parquet partitioned by ``batch_id`` so each batch is read by partition
+pruning rather than a scan of everything, and then runs ``fit`` per batch in
+order, carrying the model forward.
+
+With a ``model_dir``, the features that each finished batch changed are written
+as text (``id w z n``) to a fresh folder, which is then recorded in
+``model_dir/_progress``. Every ``WHOLE_MODEL_EVERY`` batches, and after the
+first one, the whole model is written instead, so that few versions have to be
+read together. A run that stops between the two steps leaves a folder that no
+reader sees. A restarted run loads the model of the last recorded batch and
+stages and trains only the later ones, so no batch is trained twice or skipped.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.ordering import with_row_index
+from clickwise.operators.ordering import numbered_by_partition
 from clickwise.operators.sizing import broadcast_if_small
-from clickwise.operators.training import empty_model, fit
+from clickwise.operators.training import changed_features, empty_model, fit
 from clickwise.params import FtrlParams
-from clickwise.sources.model_text import read_model, write_model
-from clickwise.sources.sample_text import lines_from_folder
-from clickwise.workspace import new_run_dir
+from clickwise.sources.model_text import parse_model_lines, write_model
+from clickwise.workspace import cut_lineage, new_run_dir
 
 PROGRESS = "_progress"
+PROGRESS_SCHEMA = "batch_id bigint, path string, whole boolean"
+WHOLE_MODEL_EVERY = 20
 
 
-def rank_within_batches(samples: DataFrame, order: Sequence[Column | str], batch_col: str = "batch_id") -> DataFrame:
-    """Add ``rank``: the 1-based position of each sample within its batch in ``order``.
+def stage_ranked_batches(
+    samples: DataFrame, order: Sequence[Column | str], path: str, batch_col: str = "batch_id"
+) -> DataFrame:
+    """Write ``label`` and ``features`` partitioned by batch; read them back with their ``rank``.
 
-    One global range-partitioned index over ``(batch, order)``, minus the
-    first index of the batch (one row per batch, broadcast after a count).
+    ``rank`` is the 1-based position of a sample within its batch in ``order``.
+    The rows are range-partitioned and numbered on their way to the files, and a
+    table with one row per batch and partition turns those numbers into ranks.
     """
     order_cols = [F.col(batch_col)] + [F.col(c) if isinstance(c, str) else c for c in order]
-    indexed = with_row_index(samples, order_cols, "_cw_gidx")
-    firsts = indexed.groupBy(batch_col).agg(F.min("_cw_gidx").alias("_cw_first"))
-    return indexed.join(broadcast_if_small(firsts), batch_col).withColumn(
-        "rank", F.col("_cw_gidx") - F.col("_cw_first") + 1
-    ).drop("_cw_gidx", "_cw_first")
-
-
-def stage_batches(samples: DataFrame, path: str, batch_col: str = "batch_id") -> DataFrame:
-    """Write samples partitioned by batch and read them back (lineage cut, pruned reads)."""
-    samples.write.mode("errorifexists").partitionBy(batch_col).parquet(path)
-    return samples.sparkSession.read.parquet(path)
+    numbered = numbered_by_partition(samples.where(F.col(batch_col).isNotNull()), order_cols)
+    numbered.select(batch_col, "_cw_part", "_cw_local", "label", "features").write.mode("errorifexists").partitionBy(
+        batch_col
+    ).parquet(path)
+    staged = samples.sparkSession.read.schema(
+        numbered.select("_cw_part", "_cw_local", "label", "features", batch_col).schema
+    ).parquet(path)
+    runs = staged.groupBy(batch_col, "_cw_part").agg(F.min("_cw_local").alias("_cw_first"), F.count(F.lit(1)).alias("_cw_n"))
+    earlier = Window.partitionBy(batch_col).orderBy("_cw_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_cw_n").over(earlier), F.lit(0))
+    offsets = cut_lineage(runs.select(batch_col, "_cw_part", (before - F.col("_cw_first") + 1).alias("_cw_offset")))
+    return staged.join(broadcast_if_small(offsets), [batch_col, "_cw_part"]).select(
+        batch_col, (F.col("_cw_local") + F.col("_cw_offset")).alias("rank"), "label", "features"
+    )
 
 
 def batch_ids(plan_or_samples: DataFrame, batch_col: str = "batch_id") -> list[int]:
@@ -57,32 +67,44 @@ def batch_ids(plan_or_samples: DataFrame, batch_col: str = "batch_id") -> list[i
     return [r[0] for r in plan_or_samples.select(batch_col).distinct().orderBy(batch_col).collect()]
 
 
-def model_version_path(model_dir: str, batch_id: int) -> str:
-    return os.path.join(model_dir, f"batch={batch_id}")
-
-
-def save_version(model: DataFrame, model_dir: str, batch_id: int) -> None:
-    """Write the model after ``batch_id`` and record the batch as finished."""
-    spark = model.sparkSession
-    write_model(model, model_version_path(model_dir, batch_id))
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(
+def save_version(model: DataFrame, model_dir: str, batch_id: int, whole: bool = True) -> None:
+    """Write the model after ``batch_id``, or what the batch changed in it, then record the batch as finished."""
+    path = os.path.join(model_dir, f"batch={int(batch_id)}", uuid.uuid4().hex)
+    write_model(model, path)
+    model.sparkSession.createDataFrame([(int(batch_id), path, whole)], PROGRESS_SCHEMA).write.mode("append").parquet(
         os.path.join(model_dir, PROGRESS)
     )
 
 
+def finished_batches(spark: SparkSession, model_dir: str) -> DataFrame:
+    """``(batch_id, path, whole)`` of every batch recorded as finished under ``model_dir``."""
+    try:
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(model_dir, PROGRESS))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+
 def last_finished_batch(spark: SparkSession, model_dir: str) -> int | None:
     """The highest batch recorded as finished under ``model_dir``, or None."""
-    path = os.path.join(model_dir, PROGRESS)
-    try:
-        row = spark.read.parquet(path).agg(F.max("batch_id")).collect()[0]
-    except AnalysisException:
-        return None
-    return None if row[0] is None else int(row[0])
+    return finished_batches(spark, model_dir).agg(F.max("batch_id")).collect()[0][0]
 
 
 def load_version(spark: SparkSession, model_dir: str, batch_id: int) -> DataFrame:
-    """The text model saved after ``batch_id``."""
-    return read_model(lines_from_folder(spark, model_version_path(model_dir, batch_id)))
+    """The model after ``batch_id``: the last whole one up to it, and the changes since."""
+    done = finished_batches(spark, model_dir).where(F.col("batch_id") <= F.lit(int(batch_id)))
+    start = done.where("whole").agg(F.max("batch_id")).collect()[0][0]
+    # At most WHOLE_MODEL_EVERY rows.
+    versions = done.where(F.col("batch_id") >= F.lit(start)).collect()
+    lines = None
+    for version in versions:
+        part = spark.read.text(version["path"]).select(
+            F.lit(version["batch_id"]).alias("batch_id"), F.col("value").alias("line")
+        )
+        lines = part if lines is None else lines.unionByName(part)
+    latest = parse_model_lines(lines).groupBy("feature_id").agg(F.max_by(F.struct("w", "z", "n"), "batch_id").alias("s"))
+    return latest.select("feature_id", "s.w", "s.z", "s.n")
 
 
 def fit_batches(
@@ -110,25 +132,21 @@ def fit_batches(
     """
     spark = samples.sparkSession
     model = init_model if init_model is not None else empty_model(spark)
-    ranked = rank_within_batches(samples, order, batch_col)
-    staged = stage_batches(
-        ranked.select(batch_col, "rank", "label", "features"),
-        staging_path or new_run_dir(spark, "staged-batches"),
-        batch_col,
-    )
-    ids = batch_ids(staged, batch_col)
     if resume and model_dir is not None:
         done = last_finished_batch(spark, model_dir)
         if done is not None:
             model = load_version(spark, model_dir, done)
-            ids = [b for b in ids if b > done]
-    for b in ids:
+            samples = samples.where(F.col(batch_col) > F.lit(done))
+    if stop_after is not None:
+        samples = samples.where(F.col(batch_col) <= F.lit(stop_after))
+    staged = stage_ranked_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
+    for number, b in enumerate(batch_ids(staged, batch_col)):
         batch = staged.where(F.col(batch_col) == F.lit(b))
         if before_batch is not None:
             before_batch(b, batch, model)
-        model = fit(batch, params, model, rank_col="rank")
+        trained = fit(batch, params, model, rank_col="rank")
         if model_dir is not None:
-            save_version(model, model_dir, b)
-        if stop_after is not None and b >= stop_after:
-            break
+            whole = number % WHOLE_MODEL_EVERY == 0
+            save_version(trained if whole else changed_features(model, trained), model_dir, b, whole)
+        model = trained
     return model

@@ -36,6 +36,17 @@ def _ranged(df: DataFrame, order: Sequence[Column], num_partitions: int | None)
     ).drop("_cw_mid")
 
 
+def numbered_by_partition(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort rows; add their partition ``_cw_part`` and 0-based place ``_cw_local`` in it.
+
+    The numbers hold only for one evaluation, so materialise the result before
+    reading it twice. A per-row tiebreak lets the range partitioner split a run of
+    equal keys (for example many copies of one row) over several partitions.
+    """
+    tagged = df.withColumn("_cw_tie", F.monotonically_increasing_id())
+    return _ranged(tagged, [*order, F.col("_cw_tie")], num_partitions).drop("_cw_tie")
+
+
 def _earlier_partitions(table: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """Per partition, the totals over all earlier partitions (one row per partition)."""
     per_part = table.groupBy("_cw_part").agg(*[expr.alias(name) for name, expr in sums.items()])
@@ -60,10 +71,7 @@ def with_row_index(
     retried task) sees the same positions.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # A per-row tiebreak lets the range partitioner split a run of equal keys
-    # (for example many copies of one row) over several partitions.
-    tagged = df.withColumn("_cw_tie", F.monotonically_increasing_id())
-    ranged = cut_lineage(_ranged(tagged, order_cols + [F.col("_cw_tie")], num_partitions)).drop("_cw_tie")
+    ranged = cut_lineage(numbered_by_partition(df, order_cols, num_partitions))
     offsets = _earlier_partitions(ranged, {"rows": F.count(F.lit(1))})
     return (
         ranged.join(F.broadcast(offsets), "_cw_part", "left")

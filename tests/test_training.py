@@ -1,11 +1,12 @@
 """FTRL-Proximal training: worked examples, brute-force agreement and restart laws."""
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators.batch_training import fit_batches
+from clickwise.operators.batch_training import fit_batches, last_finished_batch, load_version
 from clickwise.operators.samples import add_bias
 from clickwise.operators.training import (
     assign_shards,
@@ -19,6 +20,8 @@ from clickwise.operators.training import (
     upsert_model,
 )
 from clickwise.params import FtrlParams
+from clickwise.schemas import MODEL_SCHEMA
+from clickwise.sources.model_text import write_model
 from clickwise.sources.sample_text import read_samples
 from helpers import ftrl_sequential, ftrl_sharded
 
@@ -175,6 +178,10 @@ def test_warm_start_keeps_untouched_features(spark):
     _close(got, {i: tuple(v) for i, v in want.items()}, tol=1e-9)
 
 
+def _half_written(spark):
+    return spark.createDataFrame([(1, 9.0, 9.0, 9.0)], MODEL_SCHEMA)
+
+
 def test_resume_equals_unbroken_run(spark, tmp_path):
     rows = _random_rows(150, seed=9)
     samples = _samples(spark, rows).withColumn("batch_id", F.pmod(F.col("line_no"), F.lit(4)).cast("bigint"))
@@ -182,8 +189,14 @@ def test_resume_equals_unbroken_run(spark, tmp_path):
     unbroken = _model(fit_batches(samples, params))
     model_dir = str(tmp_path / "versions")
     fit_batches(samples, params, model_dir=model_dir, stop_after=1)
+    # A run that died while it wrote batch 2 leaves a folder without a record.
+    write_model(_half_written(spark), os.path.join(model_dir, "batch=2", "half-written"))
     resumed = _model(fit_batches(samples, params, model_dir=model_dir, resume=True))
     _close(resumed, unbroken, tol=0)
+    assert last_finished_batch(spark, model_dir) == 3
+    _close(_model(load_version(spark, model_dir, 3)), unbroken, tol=0)
+    again = _model(fit_batches(samples, params, model_dir=model_dir, resume=True))
+    _close(again, unbroken, tol=0)
 
 
 def test_upsert_keeps_replaces_and_inserts(spark):
