@@ -27,49 +27,41 @@ def plan_file_batches(listing: DataFrame, files_per_batch: int = 1, byte_limit:
     ``listing`` has ``path``, ``bytes`` and ``is_dir``. With only a file count,
     the batch is ``(position - 1) div files_per_batch`` from a distributed
     ranking. A byte limit makes each boundary depend on the batch before, so
-    that case folds over the listing in path order; a listing has one small
-    row per file, like the file index Spark itself keeps on the driver.
+    that case takes the listing through one task in path order, row by row; a
+    listing has one small row per file.
     """
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
     files = eligible_files(listing)
-    ranked = with_row_index(files, ["path"], "_cw_pos")
     if byte_limit is None:
+        ranked = with_row_index(files, ["path"], "_cw_pos")
         return ranked.select(
             "path",
             "bytes",
             ((F.col("_cw_pos") - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
             F.pmod(F.col("_cw_pos") - 1, F.lit(files_per_batch)).cast("int").alias("file_order"),
         )
-    limit = int(byte_limit)
-    entries = F.array_sort(F.collect_list(F.struct("_cw_pos", "path", "bytes")))
-    start = F.struct(
-        F.lit(0).cast("bigint").alias("batch"),
-        F.lit(0).alias("count"),
-        F.lit(0).cast("bigint").alias("size"),
-        F.array().cast("array<struct<path:string,bytes:bigint,batch_id:bigint,file_order:int>>").alias("out"),
-    )
-
-    def step(acc, e):
-        full = (acc["count"] >= F.lit(files_per_batch)) | (acc["size"] >= F.lit(limit))
-        batch = F.when(full & (acc["count"] > 0), acc["batch"] + 1).otherwise(acc["batch"])
-        count = F.when(full & (acc["count"] > 0), F.lit(0)).otherwise(acc["count"])
-        size = F.when(full & (acc["count"] > 0), F.lit(0).cast("bigint")).otherwise(acc["size"])
-        row = F.struct(
-            e["path"].alias("path"),
-            e["bytes"].alias("bytes"),
-            batch.alias("batch_id"),
-            count.cast("int").alias("file_order"),
-        )
-        return F.struct(
-            batch.alias("batch"),
-            (count + 1).alias("count"),
-            (size + e["bytes"]).alias("size"),
-            F.concat(acc["out"], F.array(row)).alias("out"),
-        )
+    schema = "path string, bytes bigint, batch_id bigint, file_order int"
+    in_order = files.repartition(1).sortWithinPartitions("path")
+    return in_order.mapInPandas(_batches_by_size(files_per_batch, int(byte_limit)), schema)
+
+
+def _batches_by_size(files_per_batch: int, byte_limit: int):
+    """Number the batches of files that arrive in order, remembering only the open batch."""
+
+    def number(frames):
+        batch, count, size = 0, 0, 0
+        for files in frames:
+            batches, places = [], []
+            for length in files["bytes"]:
+                if count >= files_per_batch or (count and size >= byte_limit):
+                    batch, count, size = batch + 1, 0, 0
+                batches.append(batch)
+                places.append(count)
+                count, size = count + 1, size + length
+            yield files.assign(batch_id=batches, file_order=places)
 
-    folded = ranked.agg(F.aggregate(entries, start, step)["out"].alias("out"))
-    return folded.select(F.explode("out").alias("r")).select("r.*")
+    return number
 
 
 def tag_batches(samples: DataFrame, plan: DataFrame) -> DataFrame:

@@ -25,13 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.ordering import with_running_sums
 from clickwise.operators.scoring import predict
-from clickwise.workspace import cut_lineage
 
 # A per-group table with at most this many groups is broadcast back to the scores.
 MAX_BROADCAST_GROUPS = 100_000
@@ -141,26 +139,18 @@ def evaluate(samples: DataFrame, model: DataFrame) -> DataFrame:
     return evaluate_scored(predict(samples, model))
 
 
-def approx_auc(scored: DataFrame, bins: int = 2000, p_col: str = "p", label_col: str = "label") -> DataFrame:
-    """AUC over score bins cut at approximate quantiles, plus exact class totals.
+def approx_auc(scored: DataFrame, step: float = 0.001, p_col: str = "p", label_col: str = "label") -> DataFrame:
+    """AUC over scores rounded to a grid of log-odds, plus exact class totals.
 
-    Each bin holds about ``1 / bins`` of the samples, and pairs inside one bin
-    count one half, so the error is at most about the share of pairs that fall
-    in the same bin. Equal scores always share a bin, so ties count as in the
-    exact AUC. The scores are materialised once; then one pass builds the
-    quantile sketch and one partial aggregate counts the bins.
+    Pairs whose scores fall on the same grid point count one half, so the error
+    is at most half the share of such pairs. Equal scores always share a point.
+    The grid has about ``100 / step`` points at most, whatever the number of
+    scores, so after one partially aggregated count the rest is a small table.
     """
-    scored = cut_lineage(scored.select(F.col(p_col).cast("double").alias(p_col), F.col(label_col)))
-    qs = [i / bins for i in range(1, bins)]
-    cuts = scored.agg(F.percentile_approx(F.col(p_col), qs, 10 * bins).alias("q")).collect()[0]["q"] or []
-    # With no rows there are no cut points; one arbitrary cut keeps the bucketizer valid.
-    edges = sorted(set(float(x) for x in cuts)) or [0.5]
-    label = F.col(label_col).cast("bigint")
-    splits = [float("-inf"), *edges, float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol=p_col, outputCol="bin", handleInvalid="keep")
-    binned = bucketizer.transform(scored.select(F.col(p_col).cast("double").alias(p_col), label.alias("label")))
-    counts = binned.groupBy(F.col("bin").alias("p")).agg(
-        F.sum(F.lit(1) - F.col("label")).alias("neg"), F.sum("label").alias("pos")
-    )
-    m = metrics_from_points(roc_points(counts))
-    return m.select("auc", "n_pos", "n_neg")
+    p = F.col(p_col).cast("double")
+    tiny = F.lit(1e-22)
+    log_odds = F.log(F.greatest(p, tiny)) - F.log(F.greatest(F.lit(1.0) - p, tiny))
+    binned = scored.select(F.round(log_odds / F.lit(step)).alias("p"), F.col(label_col).alias("label"))
+    above = Window.orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    points = score_counts(binned).withColumn("cum_pos", F.sum("pos").over(above))
+    return metrics_from_points(points).select("auc", "n_pos", "n_neg")

@@ -83,7 +83,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str, output_path: str | No
 
 
 def test_approx_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantile-binned AUC of the saved model on the test folder, for cheap monitoring."""
+    """Binned AUC of the saved model on the test folder, for cheap monitoring."""
     return approx_auc(test_scores(spark, folder))
 
 

@@ -32,27 +32,16 @@ from clickwise.operators.training import (
 from clickwise.params import EXAMPLE_PARAMS, FtrlParams
 from clickwise.plans.tables import DEFAULT_DATE, denied_slots, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
+from clickwise.sources.impression_log import log_order
 from clickwise.sources.metrics_text import write_metrics
-from clickwise.sources.model_text import write_model
-from clickwise.sources.sample_text import store_samples
+from clickwise.sources.model_text import read_model, write_model
+from clickwise.sources.sample_text import lines_from_folder, list_files, store_samples
 from clickwise.workspace import new_run_dir
 
 KEYS = ["path", "line_no"]
 SAMPLE_ORDER = ("path", "line_no")
 
 
-def log_order() -> list:
-    """The order that makes log rows a reproducible learning sequence (strings by code point)."""
-    return [
-        F.col("log_time").asc(),
-        F.col("request_id").asc(),
-        F.col("pos").asc_nulls_first(),
-        F.col("item_feat").asc(),
-        F.col("user_feat").asc(),
-        F.col("action_type").asc(),
-    ]
-
-
 def with_bias_if(samples: DataFrame, params: FtrlParams) -> DataFrame:
     """Prepend the bias feature when ``params.fit_bias`` is set."""
     return add_bias(samples) if params.fit_bias else samples
@@ -156,27 +145,24 @@ def resumed_warm_start(spark: SparkSession, folder: str, stop_after: int = 1, mo
 def progressive_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Score each batch with the model learned before it, then train on it.
 
-    Every model version is checkpointed, so each batch's metrics stay a lazy
-    DataFrame over that version; nothing is gathered on the driver.
+    Each batch's metrics are appended to a table as soon as they are known.
     """
     samples = _batched_training(spark, folder, 1)
     plan = plan_file_batches(read_table(spark, folder, "train_files"), 1)
-    per_batch: list[DataFrame] = []
+    target = new_run_dir(spark, "batch-metrics")
+    schema = "batch_id bigint, auc double, oe double, mae double, oe_compat double, mae_compat double, n_pos bigint, n_neg bigint"
+    spark.createDataFrame([], schema).write.parquet(target)
 
     def evaluate_batch(batch_id: int, batch: DataFrame, model: DataFrame) -> None:
         metrics = evaluate_scored(predict(batch.select("label", "features"), model))
-        per_batch.append(metrics.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), *METRIC_COLUMNS))
+        row = metrics.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), *METRIC_COLUMNS)
+        row.write.mode("append").parquet(target)
 
     fit_batches(samples, EXAMPLE_PARAMS, saved_model(spark, folder), SAMPLE_ORDER, before_batch=evaluate_batch)
     files = plan.groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
-    if not per_batch:
-        return files.select("batch_id", "n_files", *[F.lit(None).alias(c) for c in METRIC_COLUMNS]).limit(0)
-    metrics = per_batch[0]
-    for m in per_batch[1:]:
-        metrics = metrics.unionByName(m)
     # A batch without valid samples has no metrics, but keeps its row.
     return (
-        files.join(metrics, "batch_id", "left")
+        files.join(spark.read.schema(schema).parquet(target), "batch_id", "left")
         .na.fill(0, ["n_pos", "n_neg"])
         .select("batch_id", "n_files", *METRIC_COLUMNS)
     )
@@ -280,6 +266,42 @@ def train_and_evaluate(
     return metrics
 
 
+def train_from_folders(
+    spark: SparkSession,
+    train_folder: str,
+    output: str,
+    test_folder: str | None = None,
+    model_folder: str | None = None,
+    denylist=None,
+    params: FtrlParams = EXAMPLE_PARAMS,
+    files_per_batch: int = 1,
+    byte_limit: int | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The whole training job over folders of text files; returns ``(model, metrics)``.
+
+    The files of ``train_folder`` are listed, split into batches of at most
+    ``files_per_batch`` files that close at ``byte_limit`` bytes, and trained
+    from the model in ``model_folder`` (or from nothing). The new folder
+    ``output`` gets ``model``, ``metrics`` and the parsed lines with the invalid
+    ones set apart (``train/valid=false``). Without training files the model
+    comes back unchanged.
+    """
+    plan = plan_file_batches(list_files(spark, train_folder), files_per_batch, byte_limit)
+    samples, _ = store_samples(lines_from_folder(spark, train_folder), os.path.join(output, "train"))
+    test = None
+    if test_folder is not None:
+        test, _ = store_samples(lines_from_folder(spark, test_folder), os.path.join(output, "test"))
+    return train_and_evaluate_frames(
+        tag_batches(samples, plan),
+        test,
+        None if model_folder is None else read_model(lines_from_folder(spark, model_folder)),
+        denylist,
+        params,
+        model_path=os.path.join(output, "model"),
+        metrics_path=None if test is None else os.path.join(output, "metrics"),
+    )
+
+
 def daily_train_from_log(
     spark: SparkSession,
     folder: str,

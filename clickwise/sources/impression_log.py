@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.schemas import LOG_COLUMNS
@@ -18,3 +18,15 @@ def scan_log(log: DataFrame, date: str | None = None) -> DataFrame:
     if date is not None:
         log = log.where(F.col("date") == F.lit(date))
     return log.select(*LOG_COLUMNS)
+
+
+def log_order() -> list[Column]:
+    """The order that makes log rows a reproducible learning sequence (strings by code point)."""
+    return [
+        F.col("log_time").asc(),
+        F.col("request_id").asc(),
+        F.col("pos").asc_nulls_first(),
+        F.col("item_feat").asc(),
+        F.col("user_feat").asc(),
+        F.col("action_type").asc(),
+    ]

@@ -172,3 +172,17 @@ def lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     are 1-based within each file.
     """
     return number_lines(text_scan_columns(spark.read.option("recursiveFileLookup", "false").text(folder)))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, bytes, is_dir, mtime)`` of the files of ``folder``; their contents are not read.
+
+    Takes the same files, under the same paths, as ``lines_from_folder``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.lit(False).alias("is_dir"),
+        F.col("_metadata.file_modification_time").alias("mtime"),
+    )
