@@ -28,6 +28,8 @@ from clickwise.operators.selection import rows_where
 from clickwise.schemas import FEATURES
 from clickwise.workspace import cut_lineage
 
+# What identifies a rejected row, as far as the log has it.
+REJECT_KEYS = ("request_id", "pos", "date")
 # A denylist up to this size becomes a literal set in the plan; a longer one is joined.
 MAX_DENIED_SLOTS = 100_000
 # Distinct positions hashed once and broadcast back, up to this many.
@@ -127,27 +129,38 @@ def build_and_store_samples(
     the JSON is not parsed a second time for the rejects; the returned
     ``(samples, rejects)`` read the two partitions back (partition pruning).
     """
+    stored = samples_with_rejects(log, keep_cols, position_ids(log))
+    stored.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return split_stored_samples(log.sparkSession.read.schema(stored.schema).parquet(path), keep_cols)
+
+
+def samples_with_rejects(log: DataFrame, keep_cols: Sequence[str], ids: DataFrame | None = None) -> DataFrame:
+    """One row per impression: its sample if ``valid``, else the ``reason``; works on streams too.
+
+    ``ids`` is the table of ``position_ids``; without it every row hashes its position.
+    """
     parsed = parse_log_features(log)
-    ids = position_ids(log)
     if ids is None:
         parsed = parsed.withColumn("_cw_pos_id", position_feature_id("pos"))
     else:
         ids = ids.withColumnRenamed("pos", "_cw_pos")
         parsed = parsed.join(F.broadcast(ids), F.col("pos").eqNullSafe(F.col("_cw_pos")), "left").drop("_cw_pos")
-    reject_cols = [c for c in ("request_id", "pos", "date") if c in log.columns]
-    extra = [c for c in reject_cols if c not in keep_cols]
-    stored = parsed.select(
+    return parsed.select(
         *keep_cols,
-        *extra,
+        *[c for c in REJECT_KEYS if c in log.columns and c not in keep_cols],
         click_label("action_type").alias("label"),
         F.when(F.col("valid"), sample_features(F.col("item"), F.col("user"), F.col("_cw_pos_id"))).alias("features"),
         F.when(~F.col("valid"), _reject_reason()).alias("reason"),
         F.col("valid"),
     )
-    stored.write.mode("errorifexists").partitionBy("valid").parquet(path)
-    back = log.sparkSession.read.schema(stored.schema).parquet(path)
-    samples = back.where(F.col("valid")).select(*keep_cols, "label", "features")
-    rejects = back.where(~F.col("valid")).select(*reject_cols, "reason")
+
+
+def split_stored_samples(
+    stored: DataFrame, keep_cols: Sequence[str] = ("request_id", "pos", "date")
+) -> tuple[DataFrame, DataFrame]:
+    """``(samples, rejects)`` of stored rows of ``samples_with_rejects``, each from its own partition."""
+    samples = stored.where(F.col("valid")).select(*keep_cols, "label", "features")
+    rejects = stored.where(~F.col("valid")).select(*[c for c in REJECT_KEYS if c in stored.columns], "reason")
     return samples, rejects
 
 

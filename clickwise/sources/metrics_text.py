@@ -25,6 +25,7 @@ def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     An undefined metric is written as ``NaN``.
     """
     lines = metrics_lines(metrics)
-    text = lines.orderBy("line_no").select(F.coalesce(F.col("value").cast("string"), F.lit("NaN")).alias("value"))
-    text.coalesce(1).write.mode("errorifexists").text(path)
+    ordered = lines.coalesce(1).sortWithinPartitions("line_no")
+    text = ordered.select(F.coalesce(F.col("value").cast("string"), F.lit("NaN")).alias("value"))
+    text.write.mode("errorifexists").text(path)
     return lines
