@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.features import slot_of
 from clickwise.plans.tables import SAVED_MODEL_SQL, read_table, saved_model
-from clickwise.sources.model_text import model_with_source, write_model
+from clickwise.sources.model_text import model_with_source, read_model, write_model
+from clickwise.sources.sample_text import lines_from_folder
 from clickwise.workspace import new_run_dir
 
 # Default number of text files a saved model is written as.
@@ -45,6 +46,13 @@ def rewrite_saved_model(
     return write_model(saved_model(spark, folder), output_path or new_run_dir(spark, "model-text"), num_files)
 
 
+def saved_model_round_trip(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write the saved model as text and return what the written files hold."""
+    target = output_path or new_run_dir(spark, "model-text")
+    write_model(saved_model(spark, folder), target)
+    return read_model(lines_from_folder(spark, target))
+
+
 def serving_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse serving model: features with ``w != 0`` and their slot."""
     model = saved_model(spark, folder)

@@ -27,6 +27,7 @@ from clickwise.operators.training import (
     reconcile_state,
     shuffle_order,
     train_shards,
+    training_round,
     upsert_model,
 )
 from clickwise.params import EXAMPLE_PARAMS, FtrlParams
@@ -88,6 +89,18 @@ def fit_training_folder(
     return fit(_ranked_training(spark, folder), params, empty_model(spark), rank_col="rank")
 
 
+def fit_shuffled(spark: SparkSession, folder: str, seed: int = 1, k: int = 8, passes: int = 2) -> DataFrame:
+    """``fit`` with a fresh order in every pass: samples sorted by the MD5 of ``seed:pass:path:line_no``."""
+    sharded = assign_shards(_ranked_training(spark, folder), k)
+    model = empty_model(spark)
+    for pass_no in range(1, passes + 1):
+        digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(str(pass_no)), "path", F.col("line_no").cast("string")))
+        # 15 hexadecimal digits fit a long and sort like the text.
+        place = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+        model = training_round(sharded.withColumn("ord", place), model, EXAMPLE_PARAMS.with_(num_shards=k))
+    return model
+
+
 def fit_one_pass(spark: SparkSession, folder: str) -> DataFrame:
     """One pass of 8-shard training over all training samples from an empty model."""
     return fit_training_folder(spark, folder, k=8, passes=1)
