@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
-from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples
+from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples, parse_log_features, sample_features
 from clickwise.operators.scoring import attach_state, predict
+from clickwise.operators.selection import rows_where
 from clickwise.plans.tables import SAVED_MODEL_SQL, TEST_SAMPLES_WITH_BIAS_SQL, read_table, samples_of, saved_model
 from clickwise.schemas import METRIC_COLUMNS
 from clickwise.sources.metrics_text import write_metrics
@@ -103,6 +104,24 @@ def impression_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("request_id", "pos", "date", "label", "p")
 
 
+def ranked_request_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The items of every list request by click probability, as the list page would order them.
+
+    The position shown is no feature here, since the ranking decides it. Log
+    rows that repeat in every column count once; rows with an invalid feature
+    list are left out. Items of equal probability share a rank.
+    """
+    log = read_table(spark, folder, "impression_log").distinct()
+    valid = rows_where(parse_log_features(log), "valid", keep=True)
+    no_position = F.lit(None).cast("bigint")
+    samples = valid.select(
+        "request_id", "item_id", "pos", sample_features(F.col("item"), F.col("user"), no_position).alias("features")
+    )
+    scored = predict(add_bias(samples), saved_model(spark, folder))
+    best_first = Window.partitionBy("request_id").orderBy(F.col("p").desc())
+    return scored.select("request_id", "item_id", "pos", "p", F.rank().over(best_first).alias("rank"))
+
+
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per log date: the metrics of the saved model on that day's rows, and the rows rejected."""
     log = read_table(spark, folder, "impression_log")
