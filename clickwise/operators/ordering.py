@@ -93,9 +93,9 @@ def with_running_sums(
     running total at a row is well defined.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # The range bounds, the offsets and the result each read the input; it is
-    # materialised once (typically a small aggregate such as score counts).
-    ranged = _ranged(cut_lineage(df), order_cols, num_partitions)
+    # Range bounds come from a sample that differs between evaluations, so the
+    # offsets and the result must read the same materialised partitions.
+    ranged = cut_lineage(_ranged(df, order_cols, num_partitions))
     offsets = _earlier_partitions(ranged, {out: F.sum(src) for out, src in sums.items()})
     within = Window.partitionBy("_cw_part").orderBy("_cw_local").rowsBetween(Window.unboundedPreceding, 0)
     out = ranged.join(F.broadcast(offsets), "_cw_part", "left")

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators.metrics import approx_auc, evaluate_scored, roc_points, score_counts
+from clickwise.operators.metrics import approx_auc, evaluate_scored, metrics_from_points, roc_points, score_counts
 from clickwise.params import FtrlParams
 from clickwise.operators.ordering import with_row_index, with_running_sums
 from clickwise.operators.samples import add_bias
@@ -193,3 +193,21 @@ def test_metric_pieces_agree_with_evaluate(spark):
     assert (oe.oe, oe.oe_compat) == pytest.approx((whole.oe, whole.oe_compat))
     mae = mean_abs_error(counts).collect()[0]
     assert (mae.mae, mae.mae_compat) == pytest.approx((whole.mae, whole.mae_compat))
+
+
+def test_running_totals_over_many_scores(spark):
+    # More scores than the range partitioner samples, in groups, so its bounds differ from one evaluation to the next.
+    counts = spark.range(60_000).select(
+        (F.col("id") % 3).alias("g"), (F.xxhash64("id") / 2.0**63).alias("p"), F.lit(1).cast("bigint").alias("neg"), (F.col("id") % 5).alias("pos")
+    )
+    for groups in ([], ["g"]):
+        got = roc_points(counts.select(*groups, "p", "neg", "pos"), groups).toPandas()
+        got = got.sort_values([*groups, "p"], ascending=[True] * len(groups) + [False])
+        running = got.groupby(groups)[["neg", "pos"]].cumsum() if groups else got[["neg", "pos"]].cumsum()
+        assert (got["cum_neg"] == running["neg"]).all()
+        assert (got["cum_pos"] == running["pos"]).all()
+    # The last table is the grouped one.
+    for r in metrics_from_points(roc_points(counts, ["g"]), ["g"]).select("g", "auc").collect():
+        rows = got[got["g"] == r.g]
+        above = rows["pos"].cumsum() - rows["pos"] / 2
+        assert r.auc == pytest.approx((rows["neg"] * above).sum() / (rows["neg"].sum() * rows["pos"].sum()))
