@@ -1,18 +1,20 @@
 """A probabilistic suffix tree over words, for scoring texts.
 
 The tree's root is the add-one unigram distribution of the training words.
-Contexts of one or two preceding words become states when their next-word
-distribution diverges from that of the shorter context: the training text must
-gain at least ``least_gain`` nats from the state. A word is scored in the state
-of its longest retained context; mass that a state does not give to its frequent
-next words falls to the shorter one, so every distribution sums to one.
-
-What is shared with all tasks is bounded by frequency: words that make up at
-least ``word_share`` of the training text (at most ``1 / word_share`` of them)
-and next words of a context that make up at least ``state_share`` (at most
-``2 / state_share`` candidates). Candidates come from blocks of text, as in
-partitioned frequent-itemset mining, and are then counted exactly over all
-training documents. Rarer words are scored by a join with the full word counts.
+A longer context becomes a state when its next-word distribution diverges from
+that of the context without its first word: the training text must gain at least
+``least_gain`` nats from the state. Mass that a state does not give to the next
+words seen ``least_count`` times falls to the shorter context, so every
+distribution sums to one.
+
+Contexts grow by one word per pass over the training texts, up to ``depth``
+words. A context is lengthened while coding its repeated next words still costs
+``least_gain`` nats, as a longer one could not gain more.
+
+A text's score is a sum over its words and word sequences, so the model is a Spark
+table of one value per sequence and grows with the training text. Texts are joined
+to it; only the values of very frequent sequences are shared with all tasks, which
+keeps a common word from filling one task of the join.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,37 +30,20 @@ from pyspark.sql import functions as F
 from clickwise.llm.words import find_words, hash_ranges, mix, text_slices
 from clickwise.workspace import cut_lineage
 
-END = np.uint64(1)
-_PAIR, _TRIPLE = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+END, START = np.uint64(1), np.uint64(2)
+_NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
 _BLOCK_TOKENS = 1_000_000
-
-
-class Tree(NamedTuple):
-    """Sorted hash tables of the shared part of the model."""
-
-    words: np.ndarray
-    word_counts: np.ndarray
-    word_share: np.ndarray  # mass a one-word state passes on; 1 where there is no state
-    pairs: np.ndarray
-    pair_mass: np.ndarray  # of the second word after the first
-    pair_share: np.ndarray  # mass the two-word state passes on
-    triples: np.ndarray
-    triple_mass: np.ndarray
-    train_tokens: int
-    distinct: int
+_MOST_FILTER_BITS = 28
 
 
 class Tokens(NamedTuple):
-    """Tokens of a slice, each text followed by an end: word, row, and hashed last two and three tokens."""
+    """Tokens of a slice, each text followed by an end: word, row, and whether it is its text's first."""
 
     first: int
     last: int
     word: np.ndarray
     row: np.ndarray
-    previous: np.ndarray  # word before; the end mark also stands before the first word
-    pair: np.ndarray
-    triple: np.ndarray  # 0 at the first token, which has one token of context
-    start: np.ndarray  # whether the token is its text's first
+    start: np.ndarray
 
 
 def text_tokens(column: pa.Array) -> Iterator[Tokens]:
@@ -70,13 +54,21 @@ def text_tokens(column: pa.Array) -> Iterator[Tokens]:
         total = len(words.row) + n
         word, row = np.full(total, END, np.uint64), np.repeat(np.arange(n), count + 1)
         word[np.arange(len(words.row)) + words.row] = hash_ranges(piece.data, words.start, words.end, lower=True)
-        start = np.diff(row, prepend=-1) > 0
-        previous = np.concatenate([[END], word[:-1]])
-        previous[start] = END
-        pair = mix(previous * _PAIR + word)
-        triple = mix(np.concatenate([[END], pair[:-1]]) * _TRIPLE + word)
-        triple[start] = 0
-        yield Tokens(piece.first, piece.last, word, row, previous, pair, triple, start)
+        yield Tokens(piece.first, piece.last, word, row, np.diff(row, prepend=-1) > 0)
+
+
+def sequences(tokens: Tokens, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 2 up to ``longest`` tokens: hashes of the sequences that end at each token, and of their contexts.
+
+    A start mark stands before each text; both hashes are 0 where the text has too few tokens.
+    """
+    key = tokens.word
+    for length in range(2, longest + 1):
+        context = np.concatenate([np.zeros(1, np.uint64), key[:-1]])
+        context[tokens.start] = START if length == 2 else 0
+        key = mix(context * _NEXT + tokens.word)
+        key[context == 0] = 0
+        yield key, context
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -114,36 +106,131 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _frequent_sequences(texts: DataFrame, share: float) -> DataFrame:
-    """Pairs and triples of tokens frequent in some block: ``key, context, parent, word, n``."""
+class KeyFilter(NamedTuple):
+    """A bit for each key's lowest bits. Keys of the set always pass; a few others do too."""
+
+    bits: np.ndarray
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        slot = keys & np.uint64(len(self.bits) * 8 - 1)
+        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def key_filter(keys: DataFrame) -> KeyFilter:
+    """A filter for the column ``key``, of bounded size: past that, more other keys pass."""
+    size = min(max(int(keys.count() * 16).bit_length(), 15), _MOST_FILTER_BITS)
+    slot = F.col("key").bitwiseAND(F.lit((1 << size) - 1))
+    parts = (
+        keys.groupBy(F.shiftright(slot, 15).alias("part"))
+        .agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros((1 << size) // 8, np.uint8)
+    for part, found in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist(), strict=True):
+        bits[part << 12 : (part + 1) << 12] = np.frombuffer(found, np.uint8)
+    return KeyFilter(bits)
+
+
+def _count_sequences(texts: DataFrame, length: int, grown: KeyFilter | None, least_count: int) -> DataFrame:
+    """``key, context, lower, n`` of repeated sequences; ``lower`` lacks the first token.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def frequent(parts: list[Tokens]) -> Iterator[pa.RecordBatch]:
-            word, previous, pair, triple = (np.concatenate([getattr(t, c) for t in parts]) for c in ("word", "previous", "pair", "triple"))
-            least = max(1.0, share / 2 * len(word))
-            for keys, contexts, parents in ((pair, previous, None), (triple, np.concatenate([[END], pair[:-1]]), previous)):
+    Rows with ``context`` 0 count the contexts themselves. Only contexts whose
+    shorter form is in ``grown`` are counted, and of their sequences those whose
+    shorter form is.
+    """
+    shared = None if grown is None else texts.sparkSession.sparkContext.broadcast(grown.bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = None if shared is None else KeyFilter(shared.value).passes
+
+        def counted(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+            key, context, lower, repeated = (np.concatenate(c) for c in zip(*parts, strict=True))
+            none = np.zeros(len(key), np.uint64)
+            for keys, contexts, lowers in ((context, none, none), (key[repeated], context[repeated], lower[repeated])):
                 names, first, n = np.unique(keys, return_index=True, return_counts=True)
-                kept = (n >= least) & (names != 0)
-                at = first[kept]
-                parent = np.zeros(len(at), np.uint64) if parents is None else parents[at]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(_signed, (names[kept], contexts[at], parent, word[at])), pa.array(n[kept])],
-                    names=["key", "context", "parent", "word", "n"],
+                    [*map(_signed, (names, contexts[first], lowers[first])), pa.array(n)], names=["key", "context", "lower", "n"]
                 )
 
         parts, size = [], 0
         for batch in batches:
             for tokens in text_tokens(batch.column(0)):
-                parts.append(tokens)
-                size += len(tokens.word)
+                lower, shorter = tokens.word, None
+                for key, context in sequences(tokens, length):
+                    found = (key, context, lower, shorter)
+                    lower, shorter = key, context
+                key, context, lower, shorter = found
+                kept = context != 0
+                if passes:
+                    kept &= passes(shorter)
+                key, context, lower = key[kept], context[kept], lower[kept]
+                parts.append((key, context, lower, passes(lower) if passes else np.ones(len(key), bool)))
+                size += len(key)
                 if size >= _BLOCK_TOKENS:
-                    yield from frequent(parts)
+                    yield from counted(parts)
                     parts, size = [], 0
         if parts:
-            yield from frequent(parts)
+            yield from counted(parts)
 
-    found = texts.mapInArrow(find, "key long, context long, parent long, word long, n long")
-    return found.groupBy("key", "context", "parent", "word").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "key long, context long, lower long, n long")
+    return found.groupBy("key", "context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+
+
+def grow_tree(
+    texts: DataFrame,
+    counts: DataFrame,
+    size: int,
+    depth: int = 2,
+    least_count: int = 2,
+    least_gain: float = 20.0,
+    discount: float = 0.75,
+) -> DataFrame:
+    """Fit the tree to a one-column table of texts and its ``word, n`` counts.
+
+    ``size`` is the root's denominator. Returns ``key, n, gain``: what each
+    occurrence of a sequence adds to a text's log10 probability under the root.
+    """
+    below = counts.select(F.col("word").alias("lower"), ((F.col("n") + 1) / F.lit(float(size))).alias("chance"))
+    grown, values = None, []
+    for length in range(2, depth + 2):
+        found = cut_lineage(_count_sequences(texts, length, grown, least_count))
+        repeated = found.where("context <> 0")
+        totals = found.where("context = 0").select(F.col("key").alias("context"), F.col("n").alias("total"))
+        shares = (
+            repeated.groupBy("context")
+            .agg(F.sum("n").alias("given"), F.count("*").alias("words"))
+            .join(totals, "context")
+            .withColumn("share", 1 - (F.col("given") - discount * F.col("words")) / (F.col("total") + 1))
+        )
+        followers = cut_lineage(
+            repeated.join(below, "lower")
+            .join(shares, "context")
+            .withColumn("better", (F.col("n") - discount) / (F.col("total") + 1) + F.col("share") * F.col("chance"))
+            .select("key", "context", "n", "total", "given", "share", "chance", "better")
+        )
+        # Coding the repeated next words costs ``before`` nats without the state and ``after`` with it.
+        states = (
+            followers.groupBy("context", "total", "given", "share")
+            .agg(F.sum(-F.col("n") * F.log("chance")).alias("before"), F.sum(-F.col("n") * F.log("better")).alias("after"))
+            .withColumn("kept", F.expr("before - after + (total - given) * ln(share)") >= least_gain)
+            .withColumn("grows", F.when(F.col("kept"), F.col("after")).otherwise(F.col("before")) >= least_gain)
+            .where("kept or grows")
+        )
+        states = cut_lineage(states.select("context", "total", "share", "kept", "grows"))
+        judged = cut_lineage(followers.drop("total", "share").join(states, "context"))
+        values += [
+            states.where("kept").select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("share").alias("gain")),
+            judged.where("kept").select("key", "n", (F.log10("better") - F.log10("chance") - F.log10("share")).alias("gain")),
+        ]
+        longer = judged.where("grows")
+        if length > depth or longer.isEmpty():
+            break
+        below = longer.select(F.col("key").alias("lower"), F.when(F.col("kept"), F.col("better")).otherwise(F.col("chance")).alias("chance"))
+        grown = key_filter(longer.select("key").unionByName(states.where("grows").select(F.col("context").alias("key"))))
+    table = values[0]
+    for more in values[1:]:
+        table = table.unionByName(more)
+    return table
 
 
 def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,138 +241,50 @@ def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, table[at] == keys
 
 
-def _count_exactly(texts: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """How often each of the sorted pair and triple keys occurs in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(keys), np.int64)
-        for batch in batches:
-            for tokens in text_tokens(batch.column(0)):
-                for values in (tokens.pair, tokens.triple):
-                    at, there = _look_up(keys, values)
-                    total += np.bincount(at[there], minlength=len(keys))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["at", "n"])
-
-    counts = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(keys), np.int64)
-    out[counts.column("at").to_numpy()] = counts.column("n").to_numpy()
-    return out
-
-
-def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().astype(np.int64).view(np.uint64)
-
-
-def grow_tree(
-    texts: DataFrame,
-    counts: DataFrame,
-    word_share: float = 5e-7,
-    state_share: float = 1e-5,
-    least_gain: float = 20.0,
-    discount: float = 0.75,
-) -> Tree:
-    """Fit the tree to a one-column table of texts and its ``word, n`` counts."""
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where((F.col("n") >= word_share * tokens) | (F.col("word") == int(END))).toArrow()
-    words, word_n = _unsigned(common.column("word")), common.column("n").to_numpy().astype(np.int64)
-    order = np.argsort(words)
-    words, word_n = words[order], word_n[order]
-
-    least = max(2.0, state_share * tokens)
-    found = _frequent_sequences(texts, state_share).where(F.col("n") >= state_share * tokens / 2).toArrow()
-    found = pd.DataFrame({c: _unsigned(found.column(c)) for c in ("key", "context", "parent", "word")})
-    found = found.drop_duplicates("key").sort_values("key").reset_index(drop=True)
-    found["n"] = _count_exactly(texts, found["key"].to_numpy())
-    found = found[found["n"] >= least].reset_index(drop=True)
-
-    # The root, then states of one word, then of two, each tested against the shorter context.
-    at, there = _look_up(words, found["word"].to_numpy())
-    root = (np.where(there, word_n[at] if len(words) else 0, 0) + 1) / (tokens + distinct + 1)
-    is_pair = (found["parent"] == 0).to_numpy()
-    shares = {}
-    found["mass"], below = 0.0, root.copy()
-    pair_keys, pair_n = found["key"].to_numpy()[is_pair], found["n"].to_numpy()[is_pair]
-    for depth in (1, 2):
-        part = found[is_pair if depth == 1 else ~is_pair]
-        if depth == 2:
-            pair_key = mix(part["parent"].to_numpy() * _PAIR + part["word"].to_numpy())
-            place, known = _look_up(found["key"].to_numpy(), pair_key)
-            word_at, word_there = _look_up(words, part["parent"].to_numpy())
-            passed = np.where(word_there, shares[1][word_at], 1.0)
-            below[part.index] = np.where(known, found["mass"].to_numpy()[place], 0.0) + passed * root[part.index]
-        table, totals = (words, word_n) if depth == 1 else (pair_keys, pair_n)
-        place, known = _look_up(table, part["context"].to_numpy())
-        total = np.bincount(place[known], minlength=len(table)) * 0.0 + totals
-        kept = part["n"].to_numpy() - discount
-        mass = np.where(known, kept / (total[place] + 1 if len(table) else 1), 0.0)
-        given = np.bincount(place[known], mass[known], len(table))
-        share = 1 - given
-        with_state = mass + share[place] * below[part.index] if len(table) else mass
-        gain = np.bincount(place[known], (part["n"].to_numpy() * np.log(with_state / below[part.index]))[known], len(table)).astype(np.float64)
-        rest = totals - np.bincount(place[known], part["n"].to_numpy()[known], len(table))
-        gain += np.maximum(rest, 0) * np.log(np.maximum(share, 1e-12))
-        retained = gain >= least_gain
-        shares[depth] = np.where(retained, share, 1.0)
-        found.loc[part.index, "mass"] = np.where(known & retained[place], mass, 0.0) if len(table) else 0.0
-    triples = found[~is_pair & (found["mass"] > 0)]
-    return Tree(
-        words, word_n, shares[1], pair_keys, found["mass"].to_numpy()[is_pair], shares[2],
-        triples["key"].to_numpy(), triples["mass"].to_numpy(), int(tokens), int(distinct),
-    )
-
-
-def _score_common(docs: DataFrame, tree: Tree) -> DataFrame:
-    """Per text: token counts, sums over its common words, and the hashes of the others."""
-    broadcast = docs.sparkSession.sparkContext.broadcast(tuple(tree))
+def _score_frequent(docs: DataFrame, frequent: pa.Table, others: KeyFilter, longest: int) -> DataFrame:
+    """Per text: token counts, sums over its frequent words and sequences, and the hashes of the others."""
+    keys = frequent.column("key").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    columns = [frequent.column(c).to_numpy()[order] for c in ("known", "base", "gain")]
+    # One more row stands for keys that are not there.
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], [np.append(c, 0.0) for c in columns], others.bits))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tree(*broadcast.value)
-        floor = np.log10(model.train_tokens + model.distinct + 1)
+        table, values, bits = shared.value
+        passes = KeyFilter(bits).passes
         for batch in batches:
             for t in text_tokens(batch.column("text")):
                 n = t.last - t.first
-                at, known = _look_up(model.words, t.word)
-                count = np.where(known, model.word_counts[at] if len(model.words) else 0, 0)
-                pair_at, paired = _look_up(model.pairs, t.pair)
-                mass = np.where(paired, model.pair_mass[pair_at], 0.0) if len(model.pairs) else np.zeros(len(t.word))
-                after = np.where(paired, model.pair_share[pair_at], 1.0) if len(model.pairs) else np.ones(len(t.word))
-                before_at, before = _look_up(model.words, t.previous)
-                one = np.where(before, model.word_share[before_at], 1.0) if len(model.words) else np.ones(len(t.word))
-                two = np.concatenate([[1.0], after[:-1]])
-                two[t.start] = 1.0
-                deep = np.flatnonzero(two < 1.0)
-                extra = np.zeros(len(t.word))
-                deep_at, there = _look_up(model.triples, t.triple[deep])
-                extra[deep[there]] = model.triple_mass[deep_at[there]]
-                chance = extra + two * (mass + one * (count + 1) / (model.train_tokens + model.distinct + 1))
-                base = np.log10(count + 1.0)
-                # An uncommon word has no mass of its own in any state; its count joins later.
-                own = np.where(known, np.log10(chance), np.log10(two * one) - floor)
-                rare = ~known
-                per_row = np.bincount(t.row[rare], minlength=n)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(per_row)]).astype(np.int32), _signed(t.word[rare]))
+                sums, rest = [np.zeros(n) for _ in values], []
+                parts = [(t.word, t.row), (np.full(n, START), np.arange(n))]
+                for key, row in [*parts, *((key, t.row) for key, _ in sequences(t, longest))]:
+                    at, there = _look_up(table, key)
+                    at = np.where(there, at, len(table))
+                    for total, value in zip(sums, values, strict=True):
+                        total += np.bincount(row, value[at], n)
+                    left = ~there & passes(key)
+                    rest.append((key[left], row[left]))
+                key, row = (np.concatenate(c) for c in zip(*rest, strict=True))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))]).astype(np.int32)
                 part = batch.slice(t.first, n)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("row"),
-                        part.column("id"),
-                        part.column("training"),
+                        *(part.column(c) for c in ("row", "id", "training")),
                         pa.array(np.bincount(t.row, minlength=n)),
-                        pa.array(np.bincount(t.row, known, n).astype(np.int64)),
-                        pa.array(np.bincount(t.row, base, n)),
-                        pa.array(np.bincount(t.row, own, n)),
-                        lists,
+                        *map(pa.array, sums),
+                        pa.ListArray.from_arrays(ends, _signed(key[np.argsort(row, kind="stable")])),
                     ],
-                    names=["row", "id", "training", "n_tokens", "n_common", "base", "own", "rare"],
+                    names=["row", "id", "training", "n_tokens", "known", "base", "gain", "rest"],
                 )
 
     return docs.mapInArrow(
-        score, "row long, id long, training boolean, n_tokens long, n_common long, base double, own double, rare array<long>"
+        score, "row long, id long, training boolean, n_tokens long, known double, base double, gain double, rest array<long>"
     )
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 2, frequent_share: float = 1e-6
+) -> DataFrame:
     """Learn from the rows where ``training`` holds and score every row.
 
     Returns ``id, training, n_tokens, n_known, train_tokens, base_score,
@@ -293,31 +292,42 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     its end included. Words are compared with A-Z lower-cased. Null texts count
     as empty, a null ``training`` as false; repeated rows are scored each;
     other columns are ignored. Without training rows all counts are zero.
+
+    Contexts have up to ``depth`` words. Values of sequences that make up
+    ``frequent_share`` of the training text are shared with all tasks, the others
+    joined; the scores do not depend on it.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("t"))
     texts = chosen.where("t").select("text")
     counts = cut_lineage(count_words(texts))
-    tree = grow_tree(texts, counts)
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = tokens + distinct + 1
+    tree = grow_tree(texts, counts, size, depth)
+    words = counts.select(F.col("word").alias("key"), "n", F.lit(0.0).alias("gain"), F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"))
+    model = cut_lineage(
+        words.unionByName(tree.withColumns({"known": F.lit(0.0), "base": F.lit(0.0)}))
+        .groupBy("key")
+        .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")])
+    )
+    is_frequent = F.col("n") >= max(1.0, frequent_share * tokens)
+    others = model.where(~is_frequent).drop("n")
     numbered = chosen.select(F.monotonically_increasing_id().alias("row"), "id", F.col("t").alias("training"), "text")
-    scored = cut_lineage(_score_common(numbered, tree))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word", "left")
+    scored = cut_lineage(_score_frequent(numbered, model.where(is_frequent).toArrow(), key_filter(others), depth + 1))
+    sums = ("known", "base", "gain")
+    joined = (
+        scored.select("row", F.explode("rest").alias("key"))
+        .join(others, "key")
         .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("log_counts"), F.count("n").alias("n_rare"))
+        .agg(*[F.sum(c).alias(f"more_{c}") for c in sums])
     )
-    size = float(np.log10(tree.train_tokens + tree.distinct + 1))
-    return (
-        scored.drop("rare")
-        .join(rare, "row", "left")
-        .na.fill({"log_counts": 0.0, "n_rare": 0})
-        .select(
-            F.col("id").alias(id_col),
-            "training",
-            "n_tokens",
-            (F.col("n_common") + F.col("n_rare")).alias("n_known"),
-            F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
-            (F.col("base") + F.col("log_counts") - F.col("n_tokens") * size).alias("base_score"),
-            (F.col("own") + F.col("log_counts")).alias("score"),
-        )
+    known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)
+    base_score = base - F.col("n_tokens") * float(np.log10(size))
+    return scored.drop("rest").join(joined, "row", "left").select(
+        F.col("id").alias(id_col),
+        "training",
+        "n_tokens",
+        F.round(known).cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + gain).alias("score"),
     )

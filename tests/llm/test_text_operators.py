@@ -60,6 +60,29 @@ def test_scores(spark):
     assert all(r.score == pytest.approx(r.base_score) for r in score_texts(_docs(spark, texts[:3]), F.lit(False)).collect())
 
 
+def _mean_gain(rows):
+    return sum(r.score - r.base_score for r in rows) / len(rows)
+
+
+def test_repeated_sequences_count_in_a_large_corpus(spark):
+    # Made-up filler: the repeated sentence is a tiny part of the training words.
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(20_000)) for _ in range(40)]
+    texts += ["quartz lamps hum below"] * 6
+    scored = score_texts(_docs(spark, texts), F.col("doc_id") != 45).where("doc_id = 45").collect()
+    assert _mean_gain(scored) > 10
+
+
+def test_scores_do_not_depend_on_what_tasks_share(spark):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choice(["the cat sat", "a dog", f"w{rng.randrange(90)}"]) for _ in range(50)) for _ in range(60)]
+    joined, shared = (
+        {r.doc_id: r for r in score_texts(_docs(spark, texts), F.col("doc_id") > 9, frequent_share=share).collect()} for share in (1.0, 0.0)
+    )
+    for i, r in joined.items():
+        assert r.score == pytest.approx(shared[i].score) and r.n_known == shared[i].n_known
+
+
 def _plain_entities(t):
     digits = lambda s: re.sub("[^0-9]", "", s)
     out = [(0, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
