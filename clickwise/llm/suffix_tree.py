@@ -19,6 +19,7 @@ keeps a common word from filling one task of the join.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -66,11 +67,16 @@ def sequences(tokens: Tokens, longest: int) -> Iterator[tuple[np.ndarray, np.nda
     for length in range(2, longest + 1):
         context = np.concatenate([np.zeros(1, np.uint64), key[:-1]])
         context[tokens.start] = START if length == 2 else 0
-        key = mix(context * _NEXT + tokens.word)
+        key = sequence_keys(context, key)
         key[context == 0] = 0
         yield key, context
 
 
+def sequence_keys(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Hashes of sequences from those without their last and without their first token."""
+    return mix(context * _NEXT + lower)
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -131,40 +137,46 @@ def key_filter(keys: DataFrame) -> KeyFilter:
     return KeyFilter(bits)
 
 
-def _count_sequences(texts: DataFrame, length: int, grown: KeyFilter | None, least_count: int) -> DataFrame:
+def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, KeyFilter] | None, least_count: int) -> DataFrame:
     """``key, context, lower, n`` of repeated sequences; ``lower`` lacks the first token.
 
-    Rows with ``context`` 0 count the contexts themselves. Only contexts whose
-    shorter form is in ``grown`` are counted, and of their sequences those whose
-    shorter form is.
+    Rows with ``lower`` 0 count the contexts themselves. ``filters`` hold the
+    repeated pairs and what is to be lengthened: only contexts whose pairs are
+    all repeated and whose shorter form is to be lengthened are counted, and of
+    their sequences those of which the same holds.
     """
-    shared = None if grown is None else texts.sparkSession.sparkContext.broadcast(grown.bits)
+    shared = None if filters is None else texts.sparkSession.sparkContext.broadcast([f.bits for f in filters])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = None if shared is None else KeyFilter(shared.value).passes
+        pairs, grown = (None, None) if shared is None else map(KeyFilter, shared.value)
 
         def counted(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
             key, context, lower, repeated = (np.concatenate(c) for c in zip(*parts, strict=True))
-            none = np.zeros(len(key), np.uint64)
-            for keys, contexts, lowers in ((context, none, none), (key[repeated], context[repeated], lower[repeated])):
-                names, first, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*map(_signed, (names, contexts[first], lowers[first])), pa.array(n)], names=["key", "context", "lower", "n"]
-                )
+            names, n = np.unique(context, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_signed(names), _signed(np.zeros_like(names)), pa.array(n)], names=["context", "lower", "n"])
+            _, first, n = np.unique(key[repeated], return_index=True, return_counts=True)
+            context, lower = context[repeated][first], lower[repeated][first]
+            order = np.argsort(context)  # equal values side by side compress well
+            yield pa.RecordBatch.from_arrays(
+                [_signed(context[order]), _signed(lower[order]), pa.array(n[order])], names=["context", "lower", "n"]
+            )
 
         parts, size = [], 0
         for batch in batches:
             for tokens in text_tokens(batch.column(0)):
-                lower, shorter = tokens.word, None
-                for key, context in sequences(tokens, length):
-                    found = (key, context, lower, shorter)
+                lower, shorter, repeats = tokens.word, None, np.ones(len(tokens.word), bool)
+                for size_so_far, (key, context) in enumerate(sequences(tokens, length), 2):
+                    before = np.concatenate([[True], repeats[:-1]])
+                    if size_so_far == length:
+                        break
+                    repeats = pairs.passes(key) if size_so_far == 2 else repeats & before
                     lower, shorter = key, context
-                key, context, lower, shorter = found
-                kept = context != 0
-                if passes:
-                    kept &= passes(shorter)
-                key, context, lower = key[kept], context[kept], lower[kept]
-                parts.append((key, context, lower, passes(lower) if passes else np.ones(len(key), bool)))
+                kept = (context != 0) & before
+                if grown:
+                    kept &= grown.passes(shorter)
+                    repeats &= grown.passes(lower)
+                key, context, lower, repeats = key[kept], context[kept], lower[kept], repeats[kept]
+                parts.append((key, context, lower, repeats))
                 size += len(key)
                 if size >= _BLOCK_TOKENS:
                     yield from counted(parts)
@@ -172,15 +184,26 @@ def _count_sequences(texts: DataFrame, length: int, grown: KeyFilter | None, lea
         if parts:
             yield from counted(parts)
 
-    found = texts.mapInArrow(count, "key long, context long, lower long, n long")
-    return found.groupBy("key", "context", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, lower = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "lower"))
+            yield pa.RecordBatch.from_arrays([_signed(sequence_keys(context, lower)), *batch.columns], names=["key", *batch.schema.names])
+
+    found = texts.mapInArrow(count, "context long, lower long, n long").groupBy("context", "lower").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= least_count).mapInArrow(add_key, "key long, context long, lower long, n long")
+
+
+def _free_shuffles(df: DataFrame) -> None:
+    """Spark deletes the files of a shuffle once the JVM has collected the plans that made it."""
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
 
 
 def grow_tree(
     texts: DataFrame,
     counts: DataFrame,
     size: int,
-    depth: int = 2,
+    depth: int = 5,
     least_count: int = 2,
     least_gain: float = 20.0,
     discount: float = 0.75,
@@ -191,11 +214,11 @@ def grow_tree(
     occurrence of a sequence adds to a text's log10 probability under the root.
     """
     below = counts.select(F.col("word").alias("lower"), ((F.col("n") + 1) / F.lit(float(size))).alias("chance"))
-    grown, values = None, []
+    pairs, filters, values = None, None, []
     for length in range(2, depth + 2):
-        found = cut_lineage(_count_sequences(texts, length, grown, least_count))
-        repeated = found.where("context <> 0")
-        totals = found.where("context = 0").select(F.col("key").alias("context"), F.col("n").alias("total"))
+        found = cut_lineage(_count_sequences(texts, length, filters, least_count))
+        repeated = found.where("lower <> 0")
+        totals = found.where("lower = 0").select("context", F.col("n").alias("total"))
         shares = (
             repeated.groupBy("context")
             .agg(F.sum("n").alias("given"), F.count("*").alias("words"))
@@ -222,11 +245,14 @@ def grow_tree(
             states.where("kept").select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("share").alias("gain")),
             judged.where("kept").select("key", "n", (F.log10("better") - F.log10("chance") - F.log10("share")).alias("gain")),
         ]
+        _free_shuffles(texts)
         longer = judged.where("grows")
         if length > depth or longer.isEmpty():
             break
         below = longer.select(F.col("key").alias("lower"), F.when(F.col("kept"), F.col("better")).otherwise(F.col("chance")).alias("chance"))
+        pairs = pairs or key_filter(repeated.select("key"))
         grown = key_filter(longer.select("key").unionByName(states.where("grows").select(F.col("context").alias("key"))))
+        filters = pairs, grown
     table = values[0]
     for more in values[1:]:
         table = table.unionByName(more)
@@ -283,7 +309,7 @@ def _score_frequent(docs: DataFrame, frequent: pa.Table, others: KeyFilter, long
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 2, frequent_share: float = 1e-6
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 5, frequent_share: float = 1e-6
 ) -> DataFrame:
     """Learn from the rows where ``training`` holds and score every row.
 
@@ -309,6 +335,7 @@ def score_texts(
         .groupBy("key")
         .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")])
     )
+    _free_shuffles(docs)
     is_frequent = F.col("n") >= max(1.0, frequent_share * tokens)
     others = model.where(~is_frequent).drop("n")
     numbered = chosen.select(F.monotonically_increasing_id().alias("row"), "id", F.col("t").alias("training"), "text")

@@ -73,6 +73,18 @@ def test_repeated_sequences_count_in_a_large_corpus(spark):
     assert _mean_gain(scored) > 10
 
 
+def test_contexts_of_three_words(spark):
+    # Made-up words: only the three words before it together tell the last one.
+    rng = random.Random(9)
+    texts = []
+    for _ in range(3000):
+        bits = [rng.randrange(2) for _ in range(3)]
+        texts.append(" ".join([*(f"{'abc'[i]}{b}" for i, b in enumerate(bits)), f"z{sum(bits) % 2}"]))
+    docs = _docs(spark, texts)
+    deep, flat = (_mean_gain(score_texts(docs, F.col("doc_id") % 4 != 0, depth=d).where("not training").collect()) for d in (3, 2))
+    assert deep - flat == pytest.approx(math.log10(2), abs=0.03)
+
+
 def test_scores_do_not_depend_on_what_tasks_share(spark):
     rng = random.Random(10)
     texts = [" ".join(rng.choice(["the cat sat", "a dog", f"w{rng.randrange(90)}"]) for _ in range(50)) for _ in range(60)]
