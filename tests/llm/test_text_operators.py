@@ -123,6 +123,18 @@ def test_patterns_find_unseen_identifiers(spark):
     assert rows[21].spans == rows[22].spans == rows[23].spans == ""
 
 
+def test_patterns_find_spaced_numbers_and_addresses_without_digits(spark):
+    # Made-up numbers and addresses.
+    texts = [f"please call me at +1 (555) 010-{1000 + i} today" for i in range(20)]
+    texts += [f"or write to user{i}@example.org instead" for i in range(20)]
+    found = ["555 0199", "030) 1234 5678", "jane.doe(at)example.org"]
+    texts += ["please call me at 555 0199 today", "please call me at (030) 1234 5678 today", "or write to jane.doe(at)example.org instead"]
+    rows = {r.doc_id: r.spans for r in find_personal_data(_docs(spark, texts)).collect()}
+    for i, (kind, span) in enumerate(zip(("phone", "phone", "email"), found, strict=True), 40):
+        start = texts[i].index(span)
+        assert rows[i] == f"{kind}:{start}:{start + len(span)}"
+
+
 def test_toxicity_chain(spark):
     rng = random.Random(4)
     rows = []
