@@ -6,12 +6,14 @@ Every job takes ``(spark, folder)`` and reads ``<folder>/<table>.parquet`` whole
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from clickwise.llm.length_buckets import pack_batches, word_count
+from clickwise.llm.merkle_manifest import fold_proof, merkle_proofs, proof_digest, row_digest
 from clickwise.llm.near_duplicates import near_duplicates
 from clickwise.llm.near_vectors import near_vectors
 from clickwise.llm.personal_data import find_personal_data
@@ -91,6 +93,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return find_personal_data(_table(spark, folder, "documents"))
 
 
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a Merkle tree by source, tried on the document or on a changed copy.
+
+    A fifth of the documents, by a hash of the identifier, is presented with its
+    capital letters lowered; those that had any must fail.
+    """
+    docs = _table(spark, folder, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    head = ["doc_id", "source", "lang", "n_chars"]
+    leaf = row_digest([*head, "text"])
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(changed, row_digest([*head, lowered])).alias("presented"))
+    proofs = merkle_proofs(leaves, "doc_id", "source")
+    folded = fold_proof(F.coalesce("presented", "leaf"), F.col("path"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 # Stages of a corpus pipeline: ``docs`` is what the stage before kept.
 
 
