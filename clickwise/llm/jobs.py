@@ -21,6 +21,7 @@ from clickwise.llm.source_mixing import mix_sources
 from clickwise.llm.suffix_tree import score_texts
 from clickwise.llm.token_files import read_token_files, write_token_files
 from clickwise.llm.toxicity import predict_categories, train_toxicity_chain
+from clickwise.llm.whitening import fit_whitening, integer_vector, whiten
 from clickwise.workspace import new_run_dir
 
 
@@ -112,6 +113,30 @@ def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, in units of 1/256.
+
+    ``deviation`` is the exact squared distance from the mean, times ``n`` squared;
+    it is null where a long can't hold it.
+    """
+    vectors = _table(spark, folder, "embeddings").select("vec_id", integer_vector("embedding", 256).alias("x")).where("x is not null")
+    fitted = fit_whitening(vectors, "x")
+    total = F.lit([int(s) for s in fitted.sums]).cast("array<long>")
+    apart = F.zip_with("x", total, lambda x, s: F.try_subtract(F.try_multiply(F.lit(fitted.n), F.coalesce(x, F.lit(0))), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda sum_, d: F.try_add(sum_, F.try_multiply(d, d)))
+    explained = F.lit([float(e) for e in fitted.explained]).cast("array<double>")
+    rows = whiten(vectors.withColumn("deviation", deviation), fitted, "x")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
 # Stages of a corpus pipeline: ``docs`` is what the stage before kept.
 
 
