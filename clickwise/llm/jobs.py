@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from clickwise.llm.exact_search import build_index, search_index
 from clickwise.llm.length_buckets import pack_batches, word_count
 from clickwise.llm.merkle_manifest import fold_proof, merkle_proofs, proof_digest, row_digest
 from clickwise.llm.near_duplicates import near_duplicates
@@ -137,6 +138,13 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others, in units of 1/64 a component."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", integer_vector("embedding", 64).alias("x"))
+    found = search_index(build_index(vectors, "vec_id", "x"), vectors.where("vec_id % 20 = 0"), "vec_id", "x", k=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 # Stages of a corpus pipeline: ``docs`` is what the stage before kept.
 
 
