@@ -11,6 +11,7 @@ and two more counts certify which number the eigenvalue has.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from clickwise.workspace import cut_lineage
 
+_ADDERS = 8  # tasks that add up the sums of all others
+
 
 class Whitening(NamedTuple):
     """Fitted whitening: ``n`` distinct vectors, their ``sums``, and unit ``axes`` (columns) by falling eigenvalue."""
@@ -127,23 +130,26 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _total(vectors: DataFrame, column: str, width: int, shape: tuple[int, ...], number: str, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``part(rows)``, an array of ``shape``, over all rows; each task adds up its own first."""
+def _total(vectors: DataFrame, column: str, width: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
+    """The sum of ``part(rows)``, an array, over all rows; 0 for no rows.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                found = part(_matrix(batch.column(0), width))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], names=["total"])
+    Each task adds up its own rows, and a few tasks add up those sums, so the
+    driver receives a fixed number of small arrays.
+    """
 
-    sums = vectors.select(column).mapInArrow(add, f"total array<{number}>").select(F.posexplode("total").alias("at", "value"))
-    collected = sums.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    out = np.zeros(shape, np.int64 if number == "long" else np.float64)
-    out.ravel()[collected["at"].to_numpy()] = collected["value"].to_numpy()
-    return out
+    def add(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = sum(arrays, 0)
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)], pa.binary())], names=["total"])
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(part(_matrix(b.column(0), width)) for b in batches if b.num_rows)
+
+    def of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(pickle.loads(total.as_py()) for b in batches for total in b.column(0))
+
+    sums = vectors.select(column).mapInArrow(of_rows, "total binary").repartition(_ADDERS).mapInArrow(of_sums, "total binary")
+    return sum((pickle.loads(r.total) for r in sums.collect()), 0)
 
 
 def integer_vector(column: str, scale: int) -> Column:
@@ -165,14 +171,14 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 4) -> White
     """
     distinct = cut_lineage(vectors.select(column).where(F.col(column).isNotNull()).distinct())
     n, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size(column)), F.lit(0))).first()
-    sums = _total(distinct, column, width, (width,), "long", lambda rows: rows.sum(axis=0))
+    sums = np.zeros(width, np.int64) + _total(distinct, column, width, lambda rows: rows.sum(axis=0))
     mean = sums / max(n, 1)
 
     def centred_square(rows: np.ndarray) -> np.ndarray:
         apart = rows - mean
         return apart.T @ apart
 
-    covariance = _total(distinct, column, width, (width, width), "double", centred_square) / max(n, 1)
+    covariance = np.zeros((width, width)) + _total(distinct, column, width, centred_square) / max(n, 1)
     trace = float(np.trace(covariance))
     values, axes = leading_eigenpairs(covariance, components) if trace > 0 else (np.zeros(0), np.zeros((width, 0)))
     if not len(values):
@@ -183,7 +189,7 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 4) -> White
         white = (rows - mean) @ scaled
         return white.T @ white
 
-    square = _total(distinct, column, width, (len(values),) * 2, "double", white_square) / n
+    square = _total(distinct, column, width, white_square) / n
     return Whitening(n, sums, axes, values, values / trace, float(np.abs(square - np.eye(len(values))).max()))
 
 
