@@ -99,7 +99,8 @@ def merkle_proofs(rows: DataFrame, id_col: str, group_col: str, leaf_col: str =
     kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in added])
     leaves = rows.select(kept.alias("row"), F.col(group_col).alias("group"), F.col(id_col).alias("id"), F.col(leaf_col).alias("digest"))
     order = [F.col("group").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("digest")]
-    numbered = with_row_index(leaves, order, "n").drop("id")
+    # Numbering reads its input twice; the digests should be computed once.
+    numbered = with_row_index(cut_lineage(leaves), order, "n").drop("id")
     groups = cut_lineage(numbered.groupBy("group").agg(F.min("n").alias("first"), F.count("*").alias("size")))
     count, most = groups.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
 
