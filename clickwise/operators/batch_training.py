@@ -5,36 +5,26 @@ as Parquet partitioned by ``batch_id`` so each batch is read by partition
 pruning rather than a scan of everything, and then runs ``fit`` per batch in
 order, carrying the model forward.
 
-With a ``model_dir``, the features that each finished batch changed are written
-as text (``id w z n``) to a fresh folder, which is then recorded in
-``model_dir/_progress``. Every ``WHOLE_MODEL_EVERY`` batches, and after the
-first one, the whole model is written instead, so that few versions have to be
-read together. A run that stops between the two steps leaves a folder that no
-reader sees. A restarted run loads the model of the last recorded batch and
-stages and trains only the later ones, so no batch is trained twice or skipped.
+The model is kept in layers (``model_store``): a batch reads the state of its own
+features and writes only those back. Every finished batch is a version under
+``model_dir``. A restarted run continues from the last one and stages and trains
+only the later batches, so no batch is trained twice or skipped.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.model_store import read_layers, starting_layers, touched_states, train_version, version_layers
 from clickwise.operators.ordering import numbered_by_partition
 from clickwise.operators.sizing import broadcast_if_small
-from clickwise.operators.training import changed_features, empty_model, fit
 from clickwise.params import FtrlParams
-from clickwise.sources.model_text import parse_model_lines, write_model
+from clickwise.streaming import epochs
 from clickwise.workspace import cut_lineage, new_run_dir
 
-PROGRESS = "_progress"
-PROGRESS_SCHEMA = "batch_id bigint, path string, whole boolean"
-WHOLE_MODEL_EVERY = 20
-
 
 def stage_ranked_batches(
     samples: DataFrame, order: Sequence[Column | str], path: str, batch_col: str = "batch_id"
@@ -67,44 +57,15 @@ def batch_ids(plan_or_samples: DataFrame, batch_col: str = "batch_id") -> list[i
     return [r[0] for r in plan_or_samples.select(batch_col).distinct().orderBy(batch_col).collect()]
 
 
-def save_version(model: DataFrame, model_dir: str, batch_id: int, whole: bool = True) -> None:
-    """Write the model after ``batch_id``, or what the batch changed in it, then record the batch as finished."""
-    path = os.path.join(model_dir, f"batch={int(batch_id)}", uuid.uuid4().hex)
-    write_model(model, path)
-    model.sparkSession.createDataFrame([(int(batch_id), path, whole)], PROGRESS_SCHEMA).write.mode("append").parquet(
-        os.path.join(model_dir, PROGRESS)
-    )
-
-
-def finished_batches(spark: SparkSession, model_dir: str) -> DataFrame:
-    """``(batch_id, path, whole)`` of every batch recorded as finished under ``model_dir``."""
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(model_dir, PROGRESS))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
-
-
 def last_finished_batch(spark: SparkSession, model_dir: str) -> int | None:
     """The highest batch recorded as finished under ``model_dir``, or None."""
-    return finished_batches(spark, model_dir).agg(F.max("batch_id")).collect()[0][0]
+    last = epochs.latest_commit(spark, model_dir)
+    return None if last is None else last[0]
 
 
 def load_version(spark: SparkSession, model_dir: str, batch_id: int) -> DataFrame:
-    """The model after ``batch_id``: the last whole one up to it, and the changes since."""
-    done = finished_batches(spark, model_dir).where(F.col("batch_id") <= F.lit(int(batch_id)))
-    start = done.where("whole").agg(F.max("batch_id")).collect()[0][0]
-    # At most WHOLE_MODEL_EVERY rows.
-    versions = done.where(F.col("batch_id") >= F.lit(start)).collect()
-    lines = None
-    for version in versions:
-        part = spark.read.text(version["path"]).select(
-            F.lit(version["batch_id"]).alias("batch_id"), F.col("value").alias("line")
-        )
-        lines = part if lines is None else lines.unionByName(part)
-    latest = parse_model_lines(lines).groupBy("feature_id").agg(F.max_by(F.struct("w", "z", "n"), "batch_id").alias("s"))
-    return latest.select("feature_id", "s.w", "s.z", "s.n")
+    """The model after ``batch_id``; empty if no batch up to it was finished."""
+    return read_layers(spark, version_layers(spark, model_dir, below=int(batch_id) + 1) or [])
 
 
 def fit_batches(
@@ -125,28 +86,27 @@ def fit_batches(
     the ``order`` columns. Each batch is ranked by ``order`` within itself,
     sharded by rank and trained for ``params.passes`` passes from the model of
     the previous batch (the first from ``init_model``, or empty). With
-    ``model_dir`` every finished batch is saved; ``stop_after`` ends the run
-    after that batch, and ``resume`` continues from the last saved one.
-    ``before_batch(batch_id, batch_samples, model)`` is called before each
-    batch trains, for progressive validation.
+    ``model_dir`` every finished batch can be restarted from: ``stop_after``
+    ends the run after that batch, and ``resume`` continues from the last saved
+    one. A folder with finished batches is refused unless ``resume`` is set.
+    ``before_batch(batch_id, batch_samples, states)`` is called before each
+    batch trains, with the model's states of the features in the batch.
     """
     spark = samples.sparkSession
-    model = init_model if init_model is not None else empty_model(spark)
-    if resume and model_dir is not None:
-        done = last_finished_batch(spark, model_dir)
-        if done is not None:
-            model = load_version(spark, model_dir, done)
-            samples = samples.where(F.col(batch_col) > F.lit(done))
+    root = model_dir or new_run_dir(spark, "model-layers")
+    done = last_finished_batch(spark, root) if model_dir is not None else None
+    if done is not None:
+        if not resume:
+            raise ValueError(f"{model_dir} holds batches up to {done}: set resume to continue, or name a new folder")
+        samples = samples.where(F.col(batch_col) > F.lit(done))
     if stop_after is not None:
         samples = samples.where(F.col(batch_col) <= F.lit(stop_after))
+    layers = starting_layers(spark, root, init_model)
     staged = stage_ranked_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
-    for number, b in enumerate(batch_ids(staged, batch_col)):
+    for b in batch_ids(staged, batch_col):
         batch = staged.where(F.col(batch_col) == F.lit(b))
+        start = touched_states(spark, layers, batch)
         if before_batch is not None:
-            before_batch(b, batch, model)
-        trained = fit(batch, params, model, rank_col="rank")
-        if model_dir is not None:
-            whole = number % WHOLE_MODEL_EVERY == 0
-            save_version(trained if whole else changed_features(model, trained), model_dir, b, whole)
-        model = trained
-    return model
+            before_batch(b, batch, start)
+        layers = train_version(batch, params, root, b, layers, start, rank_col="rank")
+    return read_layers(spark, layers)

@@ -192,17 +192,6 @@ def upsert_model(model: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def changed_features(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after`` whose feature is new or has another state than in ``before``."""
-    state = F.struct("w", "z", "n")
-    old = before.select("feature_id", state.alias("_cw_old"))
-    return (
-        after.join(old, "feature_id", "left")
-        .where(~F.col("_cw_old").eqNullSafe(state))
-        .select("feature_id", "w", "z", "n")
-    )
-
-
 def training_round(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> DataFrame:
     """Train shards, average, optionally reconcile, and upsert; the new model is checkpointed."""
     updates = average_states(train_shards(sharded, model, params)).select("feature_id", "w", "z", "n")
