@@ -18,9 +18,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.model_store import read_layers, starting_layers, touched_states, train_version, version_layers
+from clickwise.operators.model_store import read_layers, starting_layers, states_for, train_layers, version_layers
 from clickwise.operators.ordering import numbered_by_partition
 from clickwise.operators.sizing import broadcast_if_small
+from clickwise.operators.training import empty_model
 from clickwise.params import FtrlParams
 from clickwise.streaming import epochs
 from clickwise.workspace import cut_lineage, new_run_dir
@@ -93,20 +94,19 @@ def fit_batches(
     batch trains, with the model's states of the features in the batch.
     """
     spark = samples.sparkSession
-    root = model_dir or new_run_dir(spark, "model-layers")
-    done = last_finished_batch(spark, root) if model_dir is not None else None
+    init_model = empty_model(spark) if init_model is None else init_model
+    done = None if model_dir is None else last_finished_batch(spark, model_dir)
     if done is not None:
         if not resume:
             raise ValueError(f"{model_dir} holds batches up to {done}: set resume to continue, or name a new folder")
         samples = samples.where(F.col(batch_col) > F.lit(done))
     if stop_after is not None:
         samples = samples.where(F.col(batch_col) <= F.lit(stop_after))
-    layers = starting_layers(spark, root, init_model)
+    layers = starting_layers(init_model, model_dir)
     staged = stage_ranked_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
     for b in batch_ids(staged, batch_col):
         batch = staged.where(F.col(batch_col) == F.lit(b))
-        start = touched_states(spark, layers, batch)
         if before_batch is not None:
-            before_batch(b, batch, start)
-        layers = train_version(batch, params, root, b, layers, start, rank_col="rank")
+            before_batch(b, batch, states_for(spark, layers, batch))
+        layers = train_layers(batch, params, layers, root=model_dir, version=b)
     return read_layers(spark, layers)

@@ -192,13 +192,16 @@ def upsert_model(model: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def training_round(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> DataFrame:
-    """Train shards, average, optionally reconcile, and upsert; the new model is checkpointed."""
+def learn_updates(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> DataFrame:
+    """Train shards, average and optionally reconcile: the new states of all touched features."""
     updates = average_states(train_shards(sharded, model, params)).select("feature_id", "w", "z", "n")
-    if params.reconcile:
-        updates = reconcile_state(updates, params)
-    new_model = upsert_model(model, updates).repartition(model_partitions(model.sparkSession), "feature_id")
-    return cut_lineage(new_model)
+    return reconcile_state(updates, params) if params.reconcile else updates
+
+
+def training_round(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> DataFrame:
+    """Upsert what one pass over the shards learns; the new model is checkpointed."""
+    new_model = upsert_model(model, learn_updates(sharded, model, params))
+    return cut_lineage(new_model.repartition(model_partitions(model.sparkSession), "feature_id"))
 
 
 def fit_sharded(

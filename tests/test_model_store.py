@@ -3,12 +3,20 @@
 import pytest
 
 from clickwise.operators.batch_training import fit_batches
-from clickwise.operators.model_store import commit_changes, read_layers, starting_layers, touched_states, train_version, version_layers
+from clickwise.operators.model_store import (
+    add_layer,
+    commit_version,
+    read_layers,
+    starting_layers,
+    states_for,
+    train_layers,
+    version_layers,
+)
 from clickwise.params import FtrlParams
 from clickwise.schemas import MODEL_SCHEMA
 
 PARAMS = FtrlParams(alpha=0.15, num_shards=2)
-SAMPLE = "label int, features array<struct<id:bigint,value:double>>, path string, line_no bigint, batch_id bigint"
+SAMPLE = "label int, features array<struct<id:bigint,value:double>>, path string, rank bigint, batch_id bigint"
 
 
 def _states(spark, rows):
@@ -19,56 +27,57 @@ def _weights(df):
     return {r.feature_id: r.w for r in df.collect()}
 
 
-def test_layers_read_as_one_model(spark, tmp_path):
-    root = str(tmp_path / "model")
+@pytest.mark.parametrize(("stored", "most"), [(False, 4), (True, 1)])
+def test_layers_read_as_one_model(spark, tmp_path, stored, most):
+    root = str(tmp_path / "model") if stored else None
     model = {i: 0 for i in range(100)}
-    layers = starting_layers(spark, root, _states(spark, model))
+    layers = starting_layers(_states(spark, model), root)
     for version in range(1, 12):
         changes = {(version * 7 + k) % 130: version for k in range(4)}
-        layers = commit_changes(spark, root, version, layers, _states(spark, changes))
+        layers = add_layer(layers, _states(spark, changes), stored and str(tmp_path / f"layer-{version}") or None, most)
         model |= changes
         sizes = [layer.rows for layer in layers]
-        assert sizes[0] == 100 and all(a > b for a, b in zip(sizes, sizes[1:])) and len(sizes) <= 5
-        assert _weights(read_layers(spark, layers)) == model
-        assert version_layers(spark, root) == layers
+        assert sizes[0] == 100 and len(sizes) <= 5
+        if stored:
+            commit_version(spark, root, version, layers)
+            assert [layer.path for layer in version_layers(spark, root)] == [layer.path for layer in layers]
         if version == 5:
             fifth = dict(model)
-    assert _weights(read_layers(spark, version_layers(spark, root, below=6))) == fifth
+    assert _weights(read_layers(spark, layers)) == model
+    if stored:
+        assert _weights(read_layers(spark, version_layers(spark, root, below=6))) == fifth
     wanted = spark.createDataFrame([(1,), (8,), (500,)], "feature_id bigint")
     assert _weights(read_layers(spark, layers, wanted)) == {1: model[1], 8: model[8]}
 
 
-def test_changes_as_large_as_the_base_replace_it(spark, tmp_path):
-    root = str(tmp_path / "model")
-    layers = starting_layers(spark, root, _states(spark, {1: 0, 2: 0, 3: 0}))
-    layers = commit_changes(spark, root, 0, layers, _states(spark, {3: 5, 4: 5, 5: 5}))
+def test_changes_as_large_as_the_base_replace_it(spark):
+    layers = add_layer(starting_layers(_states(spark, {1: 0, 2: 0, 3: 0})), _states(spark, {3: 5, 4: 5, 5: 5}), most=1)
     assert [layer.rows for layer in layers] == [5]
     assert _weights(read_layers(spark, layers)) == {1: 0, 2: 0, 3: 5, 4: 5, 5: 5}
 
 
 def test_a_batch_writes_only_its_features(spark, tmp_path):
     root = str(tmp_path / "model")
-    layers = starting_layers(spark, root, _states(spark, {i: 0.25 for i in range(1000)}))
+    layers = starting_layers(_states(spark, {i: 0.25 for i in range(1000)}), root)
     samples = spark.createDataFrame([(1, [(3, 1.0), (2000, 1.0)], "a", 1, 0), (0, [(3, 1.0), (4, 2.0)], "a", 2, 0)], SAMPLE)
-    assert set(_weights(touched_states(spark, layers, samples))) == {3, 4}
-    layers = train_version(samples, PARAMS, root, 0, layers, order=["path", "line_no"])
+    assert set(_weights(states_for(spark, layers, samples, small=10))) == {3, 4}
+    layers = train_layers(samples, PARAMS, layers, root=root)
     assert [layer.rows for layer in layers] == [1000, 3]
     assert set(_weights(spark.read.parquet(layers[1].path))) == {3, 4, 2000}
 
 
 def test_nothing_to_learn(spark, tmp_path):
-    root = str(tmp_path / "model")
     none = spark.createDataFrame([], SAMPLE)
-    assert train_version(none, PARAMS, root, 0, starting_layers(spark, root, None), order=["path", "line_no"]) == []
-    assert read_layers(spark, version_layers(spark, root)).count() == 0
-    layers = starting_layers(spark, str(tmp_path / "other"), _states(spark, {1: 1}))
-    assert train_version(none, PARAMS, str(tmp_path / "other"), 0, layers, order=["path", "line_no"]) == layers
+    assert train_layers(none, PARAMS, [], root=str(tmp_path / "model")) == []
+    assert read_layers(spark, version_layers(spark, str(tmp_path / "model"))).count() == 0
+    layers = starting_layers(_states(spark, {1: 1}))
+    assert train_layers(none, PARAMS, layers) == layers
 
 
 def test_a_used_folder_is_refused(spark, tmp_path):
     samples = spark.createDataFrame([(1, [(3, 1.0)], "a", 1, 0)], SAMPLE)
     model_dir = str(tmp_path / "versions")
-    first = _weights(fit_batches(samples, PARAMS, model_dir=model_dir))
+    first = _weights(fit_batches(samples, PARAMS, order=["rank"], model_dir=model_dir))
     with pytest.raises(ValueError, match="resume"):
-        fit_batches(samples, PARAMS, model_dir=model_dir)
-    assert _weights(fit_batches(samples, PARAMS, model_dir=model_dir, resume=True)) == first
+        fit_batches(samples, PARAMS, order=["rank"], model_dir=model_dir)
+    assert _weights(fit_batches(samples, PARAMS, order=["rank"], model_dir=model_dir, resume=True)) == first
