@@ -65,9 +65,10 @@ def raw_named_features(json_col: Column | str) -> Column:
 
     The parser reads a prefix of bad text and wraps a bare object. Parsed as the
     first of two lists, of which the second is empty, only one whole list passes.
+    Texts in single quotes are not valid JSON and give null.
     """
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    lists = F.from_json(F.concat(F.lit("["), c, F.lit(",[]]")), T.ArrayType(_RAW_NAMED))
+    lists = F.from_json(F.concat(F.lit("["), c, F.lit(",[]]")), T.ArrayType(_RAW_NAMED), {"allowSingleQuotes": "false"})
     whole = F.filter(F.array(lists), lambda pair: (F.size(pair) == 2) & (F.size(F.get(pair, F.lit(1))) == 0))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 

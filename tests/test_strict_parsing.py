@@ -31,6 +31,7 @@ def test_only_one_whole_list_of_numbers_is_valid(spark):
         feature(1, 2), f"[{feature(1, 2)}] junk", f"[{feature(1, 2)}", f"[{feature(1, 2)}],[]", "", "null",
         f'[{feature(1, chr(34) + "NaN" + chr(34))}]', f'[{feature(1, chr(34) + "Infinity" + chr(34))}]',
         f'[{feature(1, chr(34) + "2d" + chr(34))}]', f'[{feature(chr(34) + "1.0000001" + chr(34), 1)}]', f"[{feature(1, '1e999')}]",
+        f"[{feature(1, 2)}]".replace('"', "'"), "[{'key':\"K\",\"id\":1,\"value\":2}]", '[{key:"K","id":1,"value":2}]',
     ]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)] + [(99, None)], "i int, t string")
     parsed = {r.i: r.p for r in rows.select("i", parse_named_features("t").alias("p")).collect()}
