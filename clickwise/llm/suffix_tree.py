@@ -19,7 +19,6 @@ keeps a common word from filling one task of the join.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -137,18 +136,61 @@ def key_filter(keys: DataFrame) -> KeyFilter:
     return KeyFilter(bits)
 
 
-def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, KeyFilter] | None, least_count: int) -> DataFrame:
+def repeated_pairs(texts: DataFrame, tokens: int) -> KeyFilter:
+    """A filter that every pair of words passes which occurs twice or more, and few others.
+
+    Most pairs occur once and can't become part of the tree, so they needn't be
+    shuffled. Tasks send two bytes for each of their pairs: its slot in the filter.
+    """
+    size = min(max((tokens * 8).bit_length(), 15), _MOST_FILTER_BITS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent(parts: list[np.ndarray]) -> pa.RecordBatch:
+            slot, n = np.unique(np.concatenate(parts) & np.uint64((1 << size) - 1), return_counts=True)
+            slot = np.repeat(slot.astype(np.int64), np.minimum(n, 2))
+            part, first = np.unique(slot >> 15, return_index=True)
+            ends = np.append(first, len(slot)) * 2
+            data = (slot & 0x7FFF).astype(np.uint16).tobytes()
+            slots = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            return pa.RecordBatch.from_arrays([pa.array(part), slots], names=["part", "slots"])
+
+        parts, held = [], 0
+        for batch in batches:
+            for t in text_tokens(batch.column(0)):
+                parts.extend(key for key, _ in sequences(t, 2))
+                held += len(t.word)
+                if held >= _BLOCK_TOKENS:
+                    yield sent(parts)
+                    parts, held = [], 0
+        if parts:
+            yield sent(parts)
+
+    def merge(found: pa.Table) -> pa.Table:
+        n = np.zeros(1 << 15, np.int64)
+        for slots in found["slots"]:
+            np.add.at(n, np.frombuffer(slots.as_py(), np.uint16), 1)
+        bits = np.packbits(n > 1, bitorder="little").tobytes()
+        return pa.table({"part": found["part"][:1], "bits": pa.array([bits], pa.binary())})
+
+    merged = texts.mapInArrow(read, "part long, slots binary").groupBy("part").applyInArrow(merge, "part long, bits binary").toArrow()
+    bits = np.zeros((1 << size) // 8, np.uint8)
+    for part, found in zip(merged["part"].to_pylist(), merged["bits"].to_pylist(), strict=True):
+        bits[part << 12 : (part + 1) << 12] = np.frombuffer(found, np.uint8)
+    return KeyFilter(bits)
+
+
+def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, ...], least_count: int) -> DataFrame:
     """``key, context, lower, n`` of repeated sequences; ``lower`` lacks the first token.
 
     Rows with ``lower`` 0 count the contexts themselves. ``filters`` hold the
-    repeated pairs and what is to be lengthened: only contexts whose pairs are
+    repeated pairs and, for longer sequences, what is to be lengthened: only contexts whose pairs are
     all repeated and whose shorter form is to be lengthened are counted, and of
     their sequences those of which the same holds.
     """
-    shared = None if filters is None else texts.sparkSession.sparkContext.broadcast([f.bits for f in filters])
+    shared = texts.sparkSession.sparkContext.broadcast([f.bits for f in filters])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, grown = (None, None) if shared is None else map(KeyFilter, shared.value)
+        pairs, *grown = map(KeyFilter, shared.value)
 
         def counted(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
             key, context, lower, repeated = (np.concatenate(c) for c in zip(*parts, strict=True))
@@ -173,8 +215,10 @@ def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, Ke
                     lower, shorter = key, context
                 kept = (context != 0) & before
                 if grown:
-                    kept &= grown.passes(shorter)
-                    repeats &= grown.passes(lower)
+                    kept &= grown[0].passes(shorter)
+                    repeats &= grown[0].passes(lower)
+                else:
+                    repeats &= pairs.passes(key)
                 key, context, lower, repeats = key[kept], context[kept], lower[kept], repeats[kept]
                 parts.append((key, context, lower, repeats))
                 size += len(key)
@@ -193,12 +237,6 @@ def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, Ke
     return found.where(F.col("n") >= least_count).mapInArrow(add_key, "key long, context long, lower long, n long")
 
 
-def _free_shuffles(df: DataFrame) -> None:
-    """Spark deletes the files of a shuffle once the JVM has collected the plans that made it."""
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def grow_tree(
     texts: DataFrame,
     counts: DataFrame,
@@ -214,7 +252,7 @@ def grow_tree(
     occurrence of a sequence adds to a text's log10 probability under the root.
     """
     below = counts.select(F.col("word").alias("lower"), ((F.col("n") + 1) / F.lit(float(size))).alias("chance"))
-    pairs, filters, values = None, None, []
+    filters, values = (repeated_pairs(texts, int(size)),), []
     for length in range(2, depth + 2):
         found = cut_lineage(_count_sequences(texts, length, filters, least_count))
         repeated = found.where("lower <> 0")
@@ -245,12 +283,11 @@ def grow_tree(
             states.where("kept").select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("share").alias("gain")),
             judged.where("kept").select("key", "n", (F.log10("better") - F.log10("chance") - F.log10("share")).alias("gain")),
         ]
-        _free_shuffles(texts)
         longer = judged.where("grows")
         if length > depth or longer.isEmpty():
             break
         below = longer.select(F.col("key").alias("lower"), F.when(F.col("kept"), F.col("better")).otherwise(F.col("chance")).alias("chance"))
-        pairs = pairs or key_filter(repeated.select("key"))
+        pairs = key_filter(repeated.select("key")) if length == 2 else filters[0]
         grown = key_filter(longer.select("key").unionByName(states.where("grows").select(F.col("context").alias("key"))))
         filters = pairs, grown
     table = values[0]
@@ -335,7 +372,6 @@ def score_texts(
         .groupBy("key")
         .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")])
     )
-    _free_shuffles(docs)
     is_frequent = F.col("n") >= max(1.0, frequent_share * tokens)
     others = model.where(~is_frequent).drop("n")
     numbered = chosen.select(F.monotonically_increasing_id().alias("row"), "id", F.col("t").alias("training"), "text")
