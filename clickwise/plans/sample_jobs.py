@@ -14,7 +14,6 @@ from clickwise.sources.sample_text import sample_line, store_samples, write_samp
 from clickwise.workspace import cut_lineage, new_run_dir
 
 KEYS = ["path", "line_no"]
-# Slot lists up to this size are broadcast.
 
 
 def parse_training_lines(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
