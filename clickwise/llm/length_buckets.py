@@ -8,7 +8,8 @@ budget.
 
 Lengths up to 512 have a histogram row each; longer ones share a row with
 lengths within 1/256 of theirs. That bounds the histogram at 512 rows plus 256
-per doubling of the longest length, whatever the size of the table.
+per doubling of the longest length, whatever the size of the table. The boundaries
+are optimal for these rounded lengths, and close to optimal for the exact ones.
 """
 
 from __future__ import annotations

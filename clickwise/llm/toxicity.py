@@ -155,7 +155,7 @@ def train_toxicity_chain(
 ) -> list[LinearModel]:
     """Fit the chain on labelled documents; ``labels`` has the identifier and a 0/1 column per category.
 
-    Rows with a null label are left out. Of more than ``max_labelled`` rows, a
+    Identifiers must be integers. Rows with a null label are left out. Of more than ``max_labelled`` rows, a
     sample by a hash of the identifier is used.
     """
     names = list(categories)
