@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.words import find_words, hash_ranges, mix, text_slices
-from clickwise.workspace import cut_lineage
+from clickwise.workspace import cut_lineage, new_run_dir
 
 END, START = np.uint64(1), np.uint64(2)
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -237,6 +237,13 @@ def _count_sequences(texts: DataFrame, length: int, filters: tuple[KeyFilter, ..
     return found.where(F.col("n") >= least_count).mapInArrow(add_key, "key long, context long, lower long, n long")
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder: compressed columns take a third of a checkpoint's space."""
+    path = new_run_dir(table.sparkSession, "suffix-tree")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def grow_tree(
     texts: DataFrame,
     counts: DataFrame,
@@ -253,43 +260,55 @@ def grow_tree(
     """
     below = counts.select(F.col("word").alias("lower"), ((F.col("n") + 1) / F.lit(float(size))).alias("chance"))
     filters, values = (repeated_pairs(texts, int(size)),), []
+    is_state = F.col("chance").isNull()
     for length in range(2, depth + 2):
-        found = cut_lineage(_count_sequences(texts, length, filters, least_count))
-        repeated = found.where("lower <> 0")
-        totals = found.where("lower = 0").select("context", F.col("n").alias("total"))
+        # A context's own row has no chance; all others are its repeated next words.
+        found = _stored(
+            _count_sequences(texts, length, filters, least_count)
+            .join(below, "lower", "left")
+            .where("lower = 0 or chance is not null")
+            .select(F.when(F.col("lower") != 0, F.col("key")).alias("key"), "context", "n", "chance")
+        )
         shares = (
-            repeated.groupBy("context")
-            .agg(F.sum("n").alias("given"), F.count("*").alias("words"))
-            .join(totals, "context")
+            found.groupBy("context")
+            .agg(
+                F.max(F.when(is_state, F.col("n"))).alias("total"),
+                F.sum(F.when(~is_state, F.col("n"))).alias("given"),
+                F.count("chance").alias("words"),
+            )
+            .where("total is not null and words > 0")
             .withColumn("share", 1 - (F.col("given") - discount * F.col("words")) / (F.col("total") + 1))
         )
-        followers = cut_lineage(
-            repeated.join(below, "lower")
-            .join(shares, "context")
-            .withColumn("better", (F.col("n") - discount) / (F.col("total") + 1) + F.col("share") * F.col("chance"))
-            .select("key", "context", "n", "total", "given", "share", "chance", "better")
-        )
+        better = (F.col("n") - discount) / (F.col("total") + 1) + F.col("share") * F.col("chance")
+        followers = found.join(shares, "context").withColumn("better", better)
         # Coding the repeated next words costs ``before`` nats without the state and ``after`` with it.
         states = (
-            followers.groupBy("context", "total", "given", "share")
-            .agg(F.sum(-F.col("n") * F.log("chance")).alias("before"), F.sum(-F.col("n") * F.log("better")).alias("after"))
+            followers.groupBy("context")
+            .agg(
+                *[F.first(c).alias(c) for c in ("total", "given", "share")],
+                F.sum(-F.col("n") * F.log("chance")).alias("before"),
+                F.sum(-F.col("n") * F.log("better")).alias("after"),
+            )
             .withColumn("kept", F.expr("before - after + (total - given) * ln(share)") >= least_gain)
             .withColumn("grows", F.when(F.col("kept"), F.col("after")).otherwise(F.col("before")) >= least_gain)
             .where("kept or grows")
+            .select("context", "kept", "grows")
+        )
+        judged = _stored(
+            followers.join(states, "context").select(
+                F.coalesce("key", "context").alias("key"), "n", "chance", "better", "share", "kept", "grows"
+            )
         )
-        states = cut_lineage(states.select("context", "total", "share", "kept", "grows"))
-        judged = cut_lineage(followers.drop("total", "share").join(states, "context"))
-        values += [
-            states.where("kept").select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("share").alias("gain")),
-            judged.where("kept").select("key", "n", (F.log10("better") - F.log10("chance") - F.log10("share")).alias("gain")),
-        ]
+        gain = F.when(is_state, F.log10("share")).otherwise(F.log10("better") - F.log10("chance") - F.log10("share"))
+        values.append(judged.where("kept").select("key", "n", gain.alias("gain")))
         longer = judged.where("grows")
         if length > depth or longer.isEmpty():
             break
-        below = longer.select(F.col("key").alias("lower"), F.when(F.col("kept"), F.col("better")).otherwise(F.col("chance")).alias("chance"))
-        pairs = key_filter(repeated.select("key")) if length == 2 else filters[0]
-        grown = key_filter(longer.select("key").unionByName(states.where("grows").select(F.col("context").alias("key"))))
-        filters = pairs, grown
+        below = longer.where(~is_state).select(
+            F.col("key").alias("lower"), F.when(F.col("kept"), F.col("better")).otherwise(F.col("chance")).alias("chance")
+        )
+        pairs = key_filter(found.where(~is_state).select("key")) if length == 2 else filters[0]
+        filters = pairs, key_filter(longer.select("key"))
     table = values[0]
     for more in values[1:]:
         table = table.unionByName(more)
