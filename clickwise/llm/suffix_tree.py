@@ -386,7 +386,7 @@ def score_texts(
     size = tokens + distinct + 1
     tree = grow_tree(texts, counts, size, depth)
     words = counts.select(F.col("word").alias("key"), "n", F.lit(0.0).alias("gain"), F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("base"))
-    model = cut_lineage(
+    model = _stored(
         words.unionByName(tree.withColumns({"known": F.lit(0.0), "base": F.lit(0.0)}))
         .groupBy("key")
         .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")])
@@ -394,7 +394,7 @@ def score_texts(
     is_frequent = F.col("n") >= max(1.0, frequent_share * tokens)
     others = model.where(~is_frequent).drop("n")
     numbered = chosen.select(F.monotonically_increasing_id().alias("row"), "id", F.col("t").alias("training"), "text")
-    scored = cut_lineage(_score_frequent(numbered, model.where(is_frequent).toArrow(), key_filter(others), depth + 1))
+    scored = _stored(_score_frequent(numbered, model.where(is_frequent).toArrow(), key_filter(others), depth + 1))
     sums = ("known", "base", "gain")
     joined = (
         scored.select("row", F.explode("rest").alias("key"))
