@@ -9,11 +9,11 @@ update is that of McMahan et al., "Ad Click Prediction: a View from the
 Trenches" (KDD 2013), with the weight ``w`` stored in the state rather than
 re-derived, because averaged states keep their averaged ``w``.
 
-Per sample with label ``y``::
+Per sample with label ``y`` and an importance ``weight`` (1 unless given)::
 
     m = clamp(sum(w[i] * x), -50, 50);  p = 1 / (1 + exp(-m))
     for each feature (i, x) in array order (a repeated id is updated twice):
-        g = (p - y) * x
+        g = weight * (p - y) * x
         z[i] += g - (sqrt(n[i] + g*g) - sqrt(n[i])) / alpha * w[i]
         n[i] += g*g
         w[i] = 0 if |z[i]| <= l1 else (sign(z[i]) * l1 - z[i]) / ((beta + sqrt(n[i])) / alpha + l2)
@@ -29,7 +29,7 @@ import pyarrow as pa
 OUTPUT_ROWS = 100_000
 
 
-def learn(lengths, labels, pos, vals, w, z, n, alpha: float, beta: float, l1: float, l2: float) -> None:
+def learn(lengths, labels, weights, pos, vals, w, z, n, alpha: float, beta: float, l1: float, l2: float) -> None:
     """Learn samples in order, updating the lists ``w``, ``z`` and ``n`` in place.
 
     Sample ``i`` has ``lengths[i]`` features; ``pos`` and ``vals`` hold the
@@ -37,7 +37,7 @@ def learn(lengths, labels, pos, vals, w, z, n, alpha: float, beta: float, l1: fl
     """
     sqrt, exp = math.sqrt, math.exp
     start = 0
-    for length, y in zip(lengths, labels):
+    for length, y, weight in zip(lengths, labels, weights):
         end = start + length
         m = 0.0
         for j in range(start, end):
@@ -46,7 +46,7 @@ def learn(lengths, labels, pos, vals, w, z, n, alpha: float, beta: float, l1: fl
             m = 50.0
         elif m < -50.0:
             m = -50.0
-        d = 1.0 / (1.0 + exp(-m)) - y
+        d = weight * (1.0 / (1.0 + exp(-m)) - y)
         for j in range(start, end):
             i = pos[j]
             g = d * vals[j]
@@ -90,7 +90,8 @@ class ShardState:
             raise ValueError("the state does not cover every feature of the shard")
         lengths = rows.column("ids").value_lengths().fill_null(0).to_pylist()
         local = [column[at].tolist() for column in state]
-        learn(lengths, rows.column("label").to_pylist(), pos.tolist(), rows.column("vals").flatten().to_pylist(), *local, *rates)
+        labels, weights = (rows.column(c).to_pylist() for c in ("label", "weight"))
+        learn(lengths, labels, weights, pos.tolist(), rows.column("vals").flatten().to_pylist(), *local, *rates)
         for column, values in zip(state, local):
             column[at] = values
 

@@ -180,6 +180,21 @@ def replicate_samples(
     return df.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn("copy", F.col("copy").cast("int"))
 
 
+def sample_negatives(samples: DataFrame, key_cols: Sequence[str], sixteenths: int = 4, seed: int = 1) -> DataFrame:
+    """All samples with label 1 and ``sixteenths`` / 16 of those with label 0, with a ``weight``.
+
+    A kept label 0 weighs as much as all it stands for, so predictions stay
+    calibrated. The choice follows from the MD5 of the seed and the sample's
+    keys (not null), joined by colons: it is the same on every run.
+    """
+    if not 1 <= sixteenths <= 16:
+        raise ValueError("sixteenths must be between 1 and 16")
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in key_cols]))
+    clicked = F.col("label") == 1
+    kept = samples.where(clicked | (F.conv(F.substring(digest, 1, 1), 16, 10).cast("int") < sixteenths))
+    return kept.withColumn("weight", F.when(clicked, 1.0).otherwise(16.0 / sixteenths))
+
+
 def add_bias(samples: DataFrame, features_col: str = "features") -> DataFrame:
     """Prepend the bias feature ``(0, 1.0)`` to every sample."""
     return samples.withColumn(features_col, with_bias(features_col))

@@ -86,6 +86,7 @@ def _learner_rows(sharded: DataFrame, model: DataFrame) -> DataFrame:
         F.col("ord").cast("bigint").alias("ord"),
         F.xxhash64("label", "features").alias("tie"),
         F.col("label").cast("double").alias("label"),
+        (F.col("weight").cast("double") if "weight" in sharded.columns else F.lit(1.0)).alias("weight"),
         F.transform("features", lambda f: f["id"]).alias("ids"),
         F.transform("features", lambda f: f["value"]).alias("vals"),
     )
@@ -140,7 +141,7 @@ def train_shards(sharded: DataFrame, model: DataFrame, params: FtrlParams) -> Da
     """One sequential pass per shard from the same starting model.
 
     ``sharded`` needs ``shard`` (``0 .. num_shards - 1``), ``ord``, ``label``
-    and ``features``. State and samples are partitioned into exactly one
+    and ``features``; a column ``weight`` scales each sample's gradient. State and samples are partitioned into exactly one
     partition per shard (an explicit repartition, which adaptive execution does
     not merge), so all learners run in parallel; the sort spills to disk, so a
     shard may hold more samples than fit in memory. Returns
@@ -204,6 +205,11 @@ def training_round(sharded: DataFrame, model: DataFrame, params: FtrlParams) ->
     return cut_lineage(new_model.repartition(model_partitions(model.sparkSession), "feature_id"))
 
 
+def sample_weight(samples: DataFrame) -> list[str]:
+    """The column of importance weights, if the samples have one."""
+    return [c for c in samples.columns if c == "weight"]
+
+
 def fit_sharded(
     sharded: DataFrame,
     params: FtrlParams,
@@ -217,7 +223,7 @@ def fit_sharded(
     in a reproducible order drawn from ``(seed, pass, rank_col)``.
     """
     model = init_model if init_model is not None else empty_model(sharded.sparkSession)
-    cols = ["shard", "ord", "label", "features"] + ([rank_col] if rank_col not in ("shard", "ord", "label", "features") else [])
+    cols = dict.fromkeys(["shard", "ord", "label", "features", rank_col, *sample_weight(sharded)])
     data = sharded.select(*cols)
     # Several passes reread the samples, so they are cached; one pass reads them once per branch.
     cached = params.passes > 1
@@ -243,8 +249,8 @@ def fit(
 ) -> DataFrame:
     """Train on one batch for ``params.passes`` passes and return the model.
 
-    ``samples`` needs ``label`` and ``features`` (bias already added) and
-    either a 1-based ``rank_col`` or an ``order`` to rank by. Rank ``r`` goes
+    ``samples`` needs ``label`` and ``features`` (bias already added), may have a
+    ``weight`` per sample (see ``sample_negatives``), and needs either a 1-based ``rank_col`` or an ``order`` to rank by. Rank ``r`` goes
     to shard ``(r - 1) mod k``, so membership is fixed for every pass; each
     pass learns in rank order, or in a fresh reproducible order per pass when
     ``shuffle_seed`` is given. The model holds every feature of
@@ -255,5 +261,5 @@ def fit(
         rank_col = "rank"
     if rank_col is None or rank_col not in samples.columns:
         raise ValueError("fit needs a rank column or an order to rank the samples by")
-    sharded = assign_shards(samples.select(rank_col, "label", "features"), params.num_shards, rank_col)
+    sharded = assign_shards(samples.select(rank_col, "label", "features", *sample_weight(samples)), params.num_shards, rank_col)
     return fit_sharded(sharded, params, init_model, shuffle_seed, rank_col)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import click_label, drop_city_rates, drop_key_prefixes, position_feature_id
+from clickwise.operators.drift import feature_drift
+from clickwise.operators.position_bias import separate_position_bias
 from clickwise.operators.samples import build_and_store_samples, parse_log_features, replicate_samples
 from clickwise.operators.selection import rows_where
 from clickwise.plans.tables import DEFAULT_DATE, read_table
@@ -170,3 +172,18 @@ SELECT date, pos, count(*) AS impressions,
        sum(CASE WHEN action_type IN ('2', '21', '3', '7', '18') THEN 1 ELSE 0 END) / count(*) AS rate
 FROM impression_log GROUP BY date, pos
 """
+
+
+def liked_items(spark: SparkSession, folder: str, positions_path: str | None = None) -> DataFrame:
+    """How much each item of the log is liked once seen; the positions' chances go to ``positions_path``."""
+    log = read_table(spark, folder, "impression_log").select("item_id", "pos", "action_type")
+    items, positions = separate_position_bias(log)
+    positions.write.parquet(positions_path or new_run_dir(spark, "positions"))
+    return items
+
+
+def daily_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slot, how the features of each day of the log differ from the day before."""
+    log = read_table(spark, folder, "impression_log")
+    samples, _ = build_and_store_samples(log, new_run_dir(spark, "drift-samples"), keep_cols=("date",))
+    return feature_drift(samples, log)

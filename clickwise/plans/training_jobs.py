@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import slot_of
+from clickwise.operators.admission import keep_frequent_features
 from clickwise.operators.batch_training import fit_batches
 from clickwise.operators.batches import plan_file_batches, tag_batches
-from clickwise.operators.metrics import evaluate_scored
-from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples, drop_slots
+from clickwise.operators.interactions import InteractionParams, fit_interactions, predict_interactions
+from clickwise.operators.metrics import evaluate, evaluate_scored
+from clickwise.operators.samples import add_bias, build_and_store_samples, build_samples, drop_slots, sample_negatives
 from clickwise.operators.scoring import predict
 from clickwise.operators.training import (
     assign_shards,
@@ -37,7 +39,7 @@ from clickwise.sources.impression_log import log_order
 from clickwise.sources.metrics_text import write_metrics
 from clickwise.sources.model_text import read_model, write_model
 from clickwise.sources.sample_text import lines_from_folder, list_files, store_samples
-from clickwise.workspace import new_run_dir
+from clickwise.workspace import cut_lineage, new_run_dir
 
 KEYS = ["path", "line_no"]
 SAMPLE_ORDER = ("path", "line_no")
@@ -357,3 +359,42 @@ def learn_click_model(
     test, _ = build_samples(test_rows, keep_cols=("request_id",))
     model = fit(rank_samples(with_bias_if(train, params), log_order()), params, empty_model(spark), rank_col="rank")
     return evaluate_scored(predict(with_bias_if(test, params), model)).select(*METRIC_COLUMNS)
+
+
+def train_on_sampled_negatives(spark: SparkSession, folder: str, sixteenths: int = 4, model_path: str | None = None) -> DataFrame:
+    """Train on all clicks and a quarter of the non-clicks, weighted, and evaluate on all test samples.
+
+    One row: the training samples kept, the features of the model, and its
+    metrics. Clicks are rare, so most of the training work goes while
+    predictions stay calibrated.
+    """
+    kept = sample_negatives(samples_of(spark, folder, bias=True), KEYS, sixteenths)
+    ranked = cut_lineage(rank_samples(kept, SAMPLE_ORDER))
+    model = fit(ranked, EXAMPLE_PARAMS, empty_model(spark))
+    write_model(model, model_path or new_run_dir(spark, "sampled-model"))
+    metrics = evaluate(samples_of(spark, folder, "test_lines", bias=True), model)
+    sizes = [F.lit(table.count()).cast("bigint").alias(name) for name, table in (("n_train", ranked), ("n_features", model))]
+    return metrics.select(*sizes, *METRIC_COLUMNS)
+
+
+def learn_interactions(
+    spark: SparkSession, folder: str, params: InteractionParams = InteractionParams(), model_path: str | None = None
+) -> DataFrame:
+    """Learn a click model with feature pairs from the training folder; its metrics on the test folder.
+
+    The model (``feature_id, weight, vector``) goes to ``model_path`` as Parquet.
+    """
+    model = fit_interactions(_ranked_training(spark, folder), params)
+    weights = model.select("feature_id", F.col("params")[0].alias("weight"), F.slice("params", 2, params.size).alias("vector"))
+    weights.write.parquet(model_path or new_run_dir(spark, "interaction-model"))
+    scored = predict_interactions(samples_of(spark, folder, "test_lines", bias=True), model, params.size)
+    return evaluate_scored(scored).select(*METRIC_COLUMNS)
+
+
+def train_without_rare_features(spark: SparkSession, folder: str, least_samples: int = 5, model_path: str | None = None) -> DataFrame:
+    """One pass of training in which features of fewer than ``least_samples`` samples never enter the model."""
+    samples = cut_lineage(samples_of(spark, folder))
+    admitted = add_bias(keep_frequent_features(samples, KEYS, least_samples))
+    model = fit(rank_samples(admitted, SAMPLE_ORDER), EXAMPLE_PARAMS, empty_model(spark))
+    write_model(model, model_path or new_run_dir(spark, "admitted-model"))
+    return model
