@@ -1,9 +1,9 @@
 """Training over ordered batches, with saved model versions and restarts.
 
-``fit_batches`` sorts all samples once by batch and in-batch order, stores them
-as Parquet partitioned by ``batch_id`` so each batch is read by partition
-pruning rather than a scan of everything, and then runs ``fit`` per batch in
-order, carrying the model forward.
+``fit_batches`` stores all samples once as Parquet partitioned by ``batch_id``, so
+each batch is read by partition pruning rather than a scan of everything, and then
+trains the batches in order, carrying the model forward. Small batches in a row learn
+in one job (``small_batches``).
 
 The model is kept in layers (``model_store``): a batch reads the state of its own
 features and writes only those back. Every finished batch is a version under
@@ -13,49 +13,26 @@ only the later batches, so no batch is trained twice or skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.operators.model_store import read_layers, starting_layers, states_for, train_layers, version_layers
-from clickwise.operators.ordering import numbered_by_partition
-from clickwise.operators.sizing import broadcast_if_small
+from clickwise.operators.model_store import read_layers, starting_layers, train_layers, version_layers
+from clickwise.operators.small_batches import plan_runs, sample_size
 from clickwise.operators.training import empty_model
 from clickwise.params import FtrlParams
 from clickwise.streaming import epochs
-from clickwise.workspace import cut_lineage, new_run_dir
+from clickwise.workspace import new_run_dir
 
 
-def stage_ranked_batches(
-    samples: DataFrame, order: Sequence[Column | str], path: str, batch_col: str = "batch_id"
-) -> DataFrame:
-    """Write ``label`` and ``features`` partitioned by batch; read them back with their ``rank``.
-
-    ``rank`` is the 1-based position of a sample within its batch in ``order``.
-    The rows are range-partitioned and numbered on their way to the files, and a
-    table with one row per batch and partition turns those numbers into ranks.
-    """
-    order_cols = [F.col(batch_col)] + [F.col(c) if isinstance(c, str) else c for c in order]
-    numbered = numbered_by_partition(samples.where(F.col(batch_col).isNotNull()), order_cols)
-    numbered.select(batch_col, "_cw_part", "_cw_local", "label", "features").write.mode("errorifexists").partitionBy(
-        batch_col
-    ).parquet(path)
-    staged = samples.sparkSession.read.schema(
-        numbered.select("_cw_part", "_cw_local", "label", "features", batch_col).schema
-    ).parquet(path)
-    runs = staged.groupBy(batch_col, "_cw_part").agg(F.min("_cw_local").alias("_cw_first"), F.count(F.lit(1)).alias("_cw_n"))
-    earlier = Window.partitionBy(batch_col).orderBy("_cw_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_cw_n").over(earlier), F.lit(0))
-    offsets = cut_lineage(runs.select(batch_col, "_cw_part", (before - F.col("_cw_first") + 1).alias("_cw_offset")))
-    return staged.join(broadcast_if_small(offsets), [batch_col, "_cw_part"]).select(
-        batch_col, (F.col("_cw_local") + F.col("_cw_offset")).alias("rank"), "label", "features"
-    )
-
-
-def batch_ids(plan_or_samples: DataFrame, batch_col: str = "batch_id") -> list[int]:
-    """The batch ids in order. One small row per batch (there are at most as many as files)."""
-    return [r[0] for r in plan_or_samples.select(batch_col).distinct().orderBy(batch_col).collect()]
+def stage_batches(samples: DataFrame, order: Sequence[Column | str], path: str, batch_col: str = "batch_id") -> DataFrame:
+    """Write ``label``, ``features`` and the ``order`` (``place0`` and so on) partitioned by batch, and read them back."""
+    places = [(F.col(c) if isinstance(c, str) else c).alias(f"place{i}") for i, c in enumerate(order)]
+    staged = samples.where(F.col(batch_col).isNotNull()).select("label", "features", *places, batch_col)
+    # Gathers a batch in few files, but divides a large one.
+    staged.hint("rebalance", batch_col).write.mode("errorifexists").partitionBy(batch_col).parquet(path)
+    return samples.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def last_finished_batch(spark: SparkSession, model_dir: str) -> int | None:
@@ -78,7 +55,7 @@ def fit_batches(
     model_dir: str | None = None,
     stop_after: int | None = None,
     resume: bool = False,
-    before_batch: Callable[[int, DataFrame, DataFrame], None] | None = None,
+    scores_path: str | None = None,
     staging_path: str | None = None,
 ) -> DataFrame:
     """Train batch by batch in ``batch_col`` order and return the final model.
@@ -90,8 +67,8 @@ def fit_batches(
     ``model_dir`` every finished batch can be restarted from: ``stop_after``
     ends the run after that batch, and ``resume`` continues from the last saved
     one. A folder with finished batches is refused unless ``resume`` is set.
-    ``before_batch(batch_id, batch_samples, states)`` is called before each
-    batch trains, with the model's states of the features in the batch.
+    With ``scores_path`` every sample is scored before its batch trains; the table
+    there gets ``batch_id, label, p``.
     """
     spark = samples.sparkSession
     init_model = empty_model(spark) if init_model is None else init_model
@@ -103,10 +80,14 @@ def fit_batches(
     if stop_after is not None:
         samples = samples.where(F.col(batch_col) <= F.lit(stop_after))
     layers = starting_layers(init_model, model_dir)
-    staged = stage_ranked_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
-    for b in batch_ids(staged, batch_col):
-        batch = staged.where(F.col(batch_col) == F.lit(b))
-        if before_batch is not None:
-            before_batch(b, batch, states_for(spark, layers, batch))
-        layers = train_layers(batch, params, layers, root=model_dir, version=b)
+    staged = stage_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
+    sizes = staged.groupBy(batch_col).agg(sample_size()).orderBy(batch_col).collect()
+    # A saved version belongs to one batch, so these batches train one by one.
+    runs = plan_runs(sizes) if model_dir is None else [([b], size) for b, size in sizes]
+    places = [c for c in staged.columns if c.startswith("place")]
+    for batches, size in runs:
+        run = staged.where(F.col(batch_col).between(batches[0], batches[-1]))
+        layers = train_layers(
+            run, params, layers, places, root=model_dir, version=batches[-1], size=size, batch_col=batch_col, scores_path=scores_path
+        )
     return read_layers(spark, layers)

@@ -160,27 +160,18 @@ def resumed_warm_start(spark: SparkSession, folder: str, stop_after: int = 1, mo
 def progressive_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Score each batch with the model learned before it, then train on it.
 
-    Each batch's metrics are appended to a table as soon as they are known.
+    The scores are kept in a table, which gives the metrics of all batches at once.
     """
     samples = _batched_training(spark, folder, 1)
     plan = plan_file_batches(read_table(spark, folder, "train_files"), 1)
-    target = new_run_dir(spark, "batch-metrics")
-    schema = "batch_id bigint, auc double, oe double, mae double, oe_compat double, mae_compat double, n_pos bigint, n_neg bigint"
+    target = new_run_dir(spark, "batch-scores")
+    schema = "batch_id bigint, label int, p double"
     spark.createDataFrame([], schema).write.parquet(target)
-
-    def evaluate_batch(batch_id: int, batch: DataFrame, model: DataFrame) -> None:
-        metrics = evaluate_scored(predict(batch.select("label", "features"), model))
-        row = metrics.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), *METRIC_COLUMNS)
-        row.write.mode("append").parquet(target)
-
-    fit_batches(samples, EXAMPLE_PARAMS, saved_model(spark, folder), SAMPLE_ORDER, before_batch=evaluate_batch)
+    fit_batches(samples, EXAMPLE_PARAMS, saved_model(spark, folder), SAMPLE_ORDER, scores_path=target)
+    metrics = evaluate_scored(spark.read.schema(schema).parquet(target), ["batch_id"])
     files = plan.groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     # A batch without valid samples has no metrics, but keeps its row.
-    return (
-        files.join(spark.read.schema(schema).parquet(target), "batch_id", "left")
-        .na.fill(0, ["n_pos", "n_neg"])
-        .select("batch_id", "n_files", *METRIC_COLUMNS)
-    )
+    return files.join(metrics, "batch_id", "left").na.fill(0, ["n_pos", "n_neg"]).select("batch_id", "n_files", *METRIC_COLUMNS)
 
 
 def model_changes(spark: SparkSession, folder: str, tol: float = 1e-9) -> DataFrame:

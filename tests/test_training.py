@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.operators import batch_training, model_store, small_batches
 from clickwise.operators.batch_training import fit_batches, last_finished_batch, load_version
 from clickwise.operators.samples import add_bias
 from clickwise.operators.training import (
@@ -23,6 +24,7 @@ from clickwise.params import FtrlParams
 from clickwise.schemas import MODEL_SCHEMA
 from clickwise.sources.model_text import write_model
 from clickwise.sources.sample_text import read_samples
+from clickwise.workspace import new_run_dir
 from helpers import ftrl_sequential, ftrl_sharded
 
 LINES_SCHEMA = "path string, line_no bigint, line string"
@@ -222,3 +224,34 @@ def test_shard_and_order_laws(spark):
         assert len(ords) == len(set(ords))
     ranks = sorted(r["rank"] for r in ranked.collect())
     assert ranks == list(range(1, 54))
+
+
+def test_small_batches_learn_together_as_one_by_one(spark, monkeypatch):
+    """Made-up samples: batches that share a task give the model, and the scores, of distributed training."""
+    rng = random.Random(5)
+    rows = [
+        (rng.randint(0, 1), [(rng.randint(1, 9), rng.choice([1.0, 0.5])) for _ in range(rng.randint(0, 5))], "a", i, i // 15)
+        for i in range(60)
+    ]
+    schema = "label int, features array<struct<id:bigint,value:double>>, path string, line_no bigint, batch_id bigint"
+    samples = spark.createDataFrame(rows, schema)
+    params = FtrlParams(alpha=0.15, num_shards=4, passes=2, reconcile=True)
+    start = spark.createDataFrame([(3, 0.5, -2.0, 1.5), (99, 1.0, -3.0, 2.0)], MODEL_SCHEMA)
+    calls = []
+    monkeypatch.setattr(batch_training, "train_layers", lambda *a, **k: calls.append(k["size"]) or model_store.train_layers(*a, **k))
+
+    def run(name):
+        path = new_run_dir(spark, name)
+        model = _model(fit_batches(samples, params, start, scores_path=path))
+        scores = spark.read.parquet(path).select("batch_id", "label", F.round("p", 12)).collect()
+        return model, sorted(map(tuple, scores))
+
+    together = run("together")
+    assert len(calls) == 1
+    monkeypatch.setattr(batch_training, "plan_runs", lambda sizes: small_batches.plan_runs(sizes, 1))
+    monkeypatch.setattr(model_store, "MAX_RUN_FEATURES", 1)
+    apart = run("apart")
+    assert len(calls) == 5
+    _close(together[0], apart[0])
+    assert together[1] == apart[1]
+    assert small_batches.plan_runs([(0, 4), (1, 5), (2, 2), (3, 11), (4, 1)], 10) == [([0, 1], 9), ([2], 2), ([3], 11), ([4], 1)]
