@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 
 OUTPUT_ROWS = 100_000
+LEARNED_FEATURES = 200_000
 
 
 def learn(lengths, labels, weights, pos, vals, w, z, n, alpha: float, beta: float, l1: float, l2: float) -> None:
@@ -81,7 +82,17 @@ class ShardState:
         return self.columns
 
     def learn(self, rows: pa.RecordBatch, rates: tuple[float, float, float, float]) -> None:
-        """Learn a run of samples; only the features they use become Python numbers."""
+        """Learn a run of samples, a bounded number of features at a time: as Python numbers they take much memory."""
+        ends = np.cumsum(rows.column("ids").value_lengths().fill_null(0).to_numpy())
+        start = 0
+        while start < len(ends):
+            taken = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, taken + LEARNED_FEATURES, "right")))
+            self.learn_piece(rows.slice(start, end - start), rates)
+            start = end
+
+    def learn_piece(self, rows: pa.RecordBatch, rates: tuple[float, float, float, float]) -> None:
+        """Learn some samples; only the features they use become Python numbers."""
         ids, *state = self.arrays()
         used, pos = np.unique(rows.column("ids").flatten().to_numpy(), return_inverse=True)
         at = np.searchsorted(ids, used)

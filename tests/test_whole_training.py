@@ -3,8 +3,11 @@
 import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from clickwise.operators import ftrl_kernel
 from clickwise.params import FtrlParams
 from clickwise.plans import model_jobs, training_jobs
 from clickwise.plans.tables import samples_of, saved_model
@@ -60,3 +63,29 @@ def test_shuffled_passes_match_python(spark, sf0001):
 
 def test_saved_text_keeps_every_double(spark, sf0001):
     assert _model(model_jobs.saved_model_round_trip(spark, sf0001)) == _model(saved_model(spark, sf0001))
+
+
+def test_a_learner_turns_few_features_at_a_time_into_python_numbers(monkeypatch):
+    """Made-up samples with many features each, as texts have: pieces give the state of one whole batch."""
+    n, size = 40, 300
+    ids = np.random.default_rng(3).integers(0, 500, n * size)
+    lists = [pa.ListArray.from_arrays(np.arange(0, n * size + 1, size, dtype=np.int32), pa.array(v)) for v in (ids, np.ones(n * size))]
+    samples = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(n) % 2.0), pa.array(np.ones(n)), *lists], names=["label", "weight", "ids", "vals"]
+    )
+    none = pa.array(np.zeros(500))
+    state = pa.RecordBatch.from_arrays([pa.array(np.arange(500)), none, none, none], names=["ord", "w", "z", "n"])
+    held, learn = [], ftrl_kernel.learn
+    monkeypatch.setattr(ftrl_kernel, "learn", lambda *a: held.append(len(a[3])) or learn(*a))
+
+    def learned(most):
+        monkeypatch.setattr(ftrl_kernel, "LEARNED_FEATURES", most)
+        held.clear()
+        shard = ftrl_kernel.ShardState(0)
+        shard.add(state)
+        shard.learn(samples, (0.15, 1.0, 1.0, 1.0))
+        return pa.Table.from_batches(shard.output()), max(held), sum(held)
+
+    whole, pieces, single = learned(n * size), learned(1000), learned(1)
+    assert whole[1:] == (n * size, n * size) and pieces[1:] == (900, n * size) and single[1:] == (size, n * size)
+    assert whole[0] == pieces[0] == single[0]
