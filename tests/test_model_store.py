@@ -14,6 +14,7 @@ from clickwise.operators.model_store import (
 )
 from clickwise.params import FtrlParams
 from clickwise.schemas import MODEL_SCHEMA
+from clickwise.streaming import epochs
 
 PARAMS = FtrlParams(alpha=0.15, num_shards=2)
 SAMPLE = "label int, features array<struct<id:bigint,value:double>>, path string, rank bigint, batch_id bigint"
@@ -81,3 +82,13 @@ def test_a_used_folder_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="resume"):
         fit_batches(samples, PARAMS, order=["rank"], model_dir=model_dir)
     assert _weights(fit_batches(samples, PARAMS, order=["rank"], model_dir=model_dir, resume=True)) == first
+
+
+def test_the_last_version_is_found_in_one_job(spark, tmp_path):
+    root = str(tmp_path / "versions")
+    for epoch, path in [(1, "a"), (2, "b"), (2, "replayed")]:
+        epochs.commit(spark, root, epoch, path)
+    spark.sparkContext.setJobGroup("last-version", "")
+    assert epochs.latest_commit(spark, root) == (2, "b")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("last-version")) == 1
+    assert epochs.latest_commit(spark, root, below=2) == (1, "a")
