@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators import batch_training, model_store, small_batches
+from clickwise.operators import batch_training, ftrl_kernel, model_store, small_batches
 from clickwise.operators.batch_training import fit_batches, last_finished_batch, load_version
 from clickwise.operators.samples import add_bias
 from clickwise.operators.training import (
@@ -201,6 +202,23 @@ def test_resume_equals_unbroken_run(spark, tmp_path):
     _close(again, unbroken, tol=0)
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+def test_shards_in_step_learn_as_one_by_one(shards):
+    """Made-up samples, some empty and some with an id twice, learn to the state of the sequential learner."""
+    rng = np.random.default_rng(8)
+    sizes, features, rates = rng.integers(0, 6, 50), 7, (0.15, 1.0, 0.1, 1.0)
+    labels, ids, values = rng.integers(0, 2, 50), rng.integers(0, features, sizes.sum()), rng.random(sizes.sum())
+    shard = np.repeat(np.arange(50) % shards, sizes)
+    rows = np.append(labels, np.zeros(-50 % shards)).reshape(-1, shards)
+    ends = np.cumsum(sizes)[np.minimum(np.arange(1, len(rows) + 1) * shards, 50) - 1]
+    state = np.zeros((3, shards * features))
+    ftrl_kernel.learn_in_step(ends, rows, shard, shard * features + ids, values, state, *rates)
+    for s in range(shards):
+        alone, mine = [[0.0] * features for _ in range(3)], shard == s
+        ftrl_kernel.learn(sizes[s::shards], labels[s::shards], np.ones(50), ids[mine].tolist(), values[mine].tolist(), *alone, *rates)
+        np.testing.assert_allclose(state[:, s * features : (s + 1) * features], alone, rtol=1e-9, atol=1e-12)
+
+
 def test_upsert_keeps_replaces_and_inserts(spark):
     model = spark.createDataFrame([(1, 0.0, 1.0, 1.0), (2, 0.2, 2.0, 2.0)], "feature_id bigint, w double, z double, n double")
     updates = spark.createDataFrame([(2, 0.3, 3.0, 3.0), (3, 0.4, 4.0, 4.0)], "feature_id bigint, w double, z double, n double")
