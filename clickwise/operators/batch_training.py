@@ -7,7 +7,7 @@ in one job (``small_batches``).
 
 The model is kept in layers (``model_store``): a batch reads the state of its own
 features and writes only those back. Every finished batch is a version under
-``model_dir``. A restarted run continues from the last one and stages and trains
+``model_dir``; those of batches that learn in one job are recorded together after it. A restarted run continues from the last one and stages and trains
 only the later batches, so no batch is trained twice or skipped.
 """
 
@@ -82,12 +82,19 @@ def fit_batches(
     layers = starting_layers(init_model, model_dir)
     staged = stage_batches(samples, order, staging_path or new_run_dir(spark, "staged-batches"), batch_col)
     sizes = staged.groupBy(batch_col).agg(sample_size()).orderBy(batch_col).collect()
-    # A saved version belongs to one batch, so these batches train one by one.
-    runs = plan_runs(sizes) if model_dir is None else [([b], size) for b, size in sizes]
     places = [c for c in staged.columns if c.startswith("place")]
-    for batches, size in runs:
+    for batches, size in plan_runs(sizes):
         run = staged.where(F.col(batch_col).between(batches[0], batches[-1]))
         layers = train_layers(
-            run, params, layers, places, root=model_dir, version=batches[-1], size=size, batch_col=batch_col, scores_path=scores_path
+            run,
+            params,
+            layers,
+            places,
+            root=model_dir,
+            version=batches[-1],
+            size=size,
+            batch_col=batch_col,
+            scores_path=scores_path,
+            earlier=batches[:-1],
         )
     return read_layers(spark, layers)

@@ -202,6 +202,20 @@ def test_resume_equals_unbroken_run(spark, tmp_path):
     _close(again, unbroken, tol=0)
 
 
+def test_batches_of_one_job_are_versions_each(spark, tmp_path, monkeypatch):
+    """Made-up samples: the saved model after any batch is that of a run which ends there."""
+    samples = _samples(spark, _random_rows(60, seed=4)).withColumn("batch_id", F.pmod(F.col("line_no"), F.lit(4)).cast("bigint"))
+    params = FtrlParams(alpha=0.15, num_shards=3)
+    start = spark.createDataFrame([(1, 0.5, -2.0, 1.5), (99, 1.0, -3.0, 2.0)], MODEL_SCHEMA)
+    calls = []
+    monkeypatch.setattr(batch_training, "train_layers", lambda *a, **k: calls.append(k["version"]) or model_store.train_layers(*a, **k))
+    model_dir = str(tmp_path / "versions")
+    fit_batches(samples, params, start, model_dir=model_dir)
+    assert calls == [3]
+    for batch in range(4):
+        _close(_model(load_version(spark, model_dir, batch)), _model(fit_batches(samples, params, start, stop_after=batch)), tol=0)
+
+
 @pytest.mark.parametrize("shards", [1, 3])
 def test_shards_in_step_learn_as_one_by_one(shards):
     """Made-up samples, some empty and some with an id twice, learn to the state of the sequential learner."""
