@@ -21,12 +21,5 @@ def scan_log(log: DataFrame, date: str | None = None) -> DataFrame:
 
 
 def log_order() -> list[Column]:
-    """The order that makes log rows a reproducible learning sequence (strings by code point)."""
-    return [
-        F.col("log_time").asc(),
-        F.col("request_id").asc(),
-        F.col("pos").asc_nulls_first(),
-        F.col("item_feat").asc(),
-        F.col("user_feat").asc(),
-        F.col("action_type").asc(),
-    ]
+    """The order that makes log rows a reproducible learning sequence (strings by code point, nulls first)."""
+    return [F.col(c) for c in ("log_time", "request_id", "pos", "item_feat", "user_feat", "action_type")]
