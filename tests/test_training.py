@@ -287,3 +287,9 @@ def test_small_batches_learn_together_as_one_by_one(spark, monkeypatch):
     _close(together[0], apart[0])
     assert together[1] == apart[1]
     assert small_batches.plan_runs([(0, 4), (1, 5), (2, 2), (3, 11), (4, 1)], 10) == [([0, 1], 9), ([2], 2), ([3], 11), ([4], 1)]
+
+
+def test_many_batches_share_a_job_but_large_ones_learn_alone():
+    million = 1_000_000
+    sizes = [(0, 3 * million), (1, 3 * million), (2, 3 * million), (3, 5 * million), (4, million)]
+    assert small_batches.plan_runs(sizes) == [([0, 1, 2], 9 * million), ([3], 5 * million), ([4], million)]
