@@ -1,10 +1,12 @@
 """Token files, scoring, personal data, classifiers, mixing and packing. All texts and identifiers are made up."""
 
+import glob
 import itertools
 import math
 import os
 import random
 import re
+import tempfile
 import zlib
 from collections import Counter
 
@@ -95,6 +97,19 @@ def test_scores_do_not_depend_on_what_tasks_share(spark):
         assert r.score == pytest.approx(shared[i].score) and r.n_known == shared[i].n_known
 
 
+def test_learning_leaves_no_shuffle_files(spark):
+    def shuffled():
+        root = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{root}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+    texts = [f"the cat sat on mat {i % 7} and the dog ran" for i in range(60)]
+    before = shuffled()
+    scored = score_texts(_docs(spark, texts), F.col("doc_id") % 4 != 0)
+    left = len(shuffled() - before)
+    assert scored.count() == 60
+    assert left <= 3  # of the look at frequent sequences; each length of sequences takes several shuffles
+
+
 def _plain_entities(t):
     digits = lambda s: re.sub("[^0-9]", "", s)
     out = [(0, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
